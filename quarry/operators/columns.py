@@ -1,0 +1,71 @@
+"""Projections, derived columns, filters and missing-value handling."""
+
+from __future__ import annotations
+
+from collections.abc import Iterable, Mapping, Sequence
+from functools import reduce
+
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+
+def select_rename(df: DataFrame, mapping: Mapping[str, str] | Sequence[str]) -> DataFrame:
+    """Keep, order and rename columns: ``{"old": "new", ...}`` or a list of names to keep."""
+    if isinstance(mapping, Mapping):
+        return df.select(*[F.col(old).alias(new) for old, new in mapping.items()])
+    return df.select(*mapping)
+
+
+def derive_columns(df: DataFrame, **exprs: Column) -> DataFrame:
+    """Add or overwrite columns in one projection."""
+    return df.withColumns(exprs)
+
+
+def filter_compare(df: DataFrame, cond: Column | str) -> DataFrame:
+    """Keep rows where the condition (comparisons joined by AND and OR) is true."""
+    return df.filter(cond)
+
+
+def filter_range(df: DataFrame, col: str, lo=None, hi=None) -> DataFrame:
+    """Keep ``lo <= col <= hi``; a missing bound is open. Pushed down to Parquet scans."""
+    cond = F.lit(True)
+    if lo is not None:
+        cond = cond & (F.col(col) >= F.lit(lo))
+    if hi is not None:
+        cond = cond & (F.col(col) <= F.lit(hi))
+    return df.filter(cond)
+
+
+def filter_in(df: DataFrame, col: str, values: Iterable) -> DataFrame:
+    """Keep rows whose ``col`` is one of a literal list."""
+    return df.filter(F.col(col).isin(list(values)))
+
+
+def drop_missing(df: DataFrame, cols: Sequence[str] | None = None,
+                 empty_is_missing: bool = False) -> DataFrame:
+    """Drop rows missing any of ``cols`` (all columns by default).
+
+    NaN counts as missing in floating columns; with ``empty_is_missing`` so does ``''``
+    in text columns.
+    """
+    cols = list(cols or df.columns)
+    types = dict(df.dtypes)
+    conds = []
+    for c in cols:
+        cond = F.col(c).isNotNull()
+        if types[c] in ("double", "float"):
+            cond = cond & ~F.isnan(F.col(c))
+        if empty_is_missing and types[c] == "string":
+            cond = cond & (F.col(c) != F.lit(""))
+        conds.append(cond)
+    return df.filter(reduce(lambda a, b: a & b, conds, F.lit(True)))
+
+
+def fill_missing(df: DataFrame, values: Mapping[str, object]) -> DataFrame:
+    """Replace NULL in the named columns with constants."""
+    return df.withColumns({c: F.coalesce(F.col(c), F.lit(v)) for c, v in values.items()})
+
+
+def distinct_rows(df: DataFrame, cols: Sequence[str] | None = None) -> DataFrame:
+    """Remove duplicate rows, over ``cols`` only when given (those columns are kept)."""
+    return (df.select(*cols) if cols else df).distinct()

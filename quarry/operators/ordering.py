@@ -1,0 +1,48 @@
+"""Sorting, top-k and category-order helpers."""
+
+from __future__ import annotations
+
+from collections.abc import Sequence
+
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+
+def sort_key(col: str, descending: bool = False, nulls: str = "sql") -> Column:
+    """A sort key with explicit NULL placement.
+
+    ``nulls="sql"`` puts NULLs first ascending and last descending; ``"first"`` and
+    ``"last"`` force a side (``"last"`` is the data-frame convention).
+    """
+    c = F.col(col)
+    if nulls == "first":
+        return c.desc_nulls_first() if descending else c.asc_nulls_first()
+    if nulls == "last":
+        return c.desc_nulls_last() if descending else c.asc_nulls_last()
+    return c.desc_nulls_last() if descending else c.asc_nulls_first()
+
+
+def sort_rows(df: DataFrame, keys: Sequence[Column | str]) -> DataFrame:
+    """Sort on several keys (use ``sort_key`` for direction and NULL placement)."""
+    return df.orderBy(*keys)
+
+
+def top_k(df: DataFrame, order: Sequence[Column | str], k: int) -> DataFrame:
+    """First ``k`` rows of a sort; planned as a per-partition top-k plus a final merge."""
+    return df.orderBy(*order).limit(k)
+
+
+def head_rows(df: DataFrame, n: int, order: Sequence[Column | str]) -> DataFrame:
+    """A repeatable preview: the first ``n`` rows by a key."""
+    return df.orderBy(*order).limit(n)
+
+
+def level_position(col: str | Column, levels: Sequence[str]) -> Column:
+    """1-based position of the value in ``levels``; NULL for values not listed."""
+    c = F.col(col) if isinstance(col, str) else col
+    return F.nullif(F.array_position(F.array(*[F.lit(v) for v in levels]), c), F.lit(0))
+
+
+def sort_by_levels(df: DataFrame, col: str, levels: Sequence[str]) -> DataFrame:
+    """Sort by a given category order; unknown values sort last."""
+    return df.orderBy(level_position(col, levels).asc_nulls_last())

@@ -1,0 +1,51 @@
+"""Shared fixtures: one local Spark session and the folder of scaled test tables.
+
+``TEST_DATA_DIR`` names the folder holding ``sf0.001``, ``sf0.01`` and ``sf0.1``.
+"""
+
+from __future__ import annotations
+
+import os
+import tempfile
+
+import pytest
+
+from quarry.session import build_session
+
+
+@pytest.fixture(scope="session")
+def scratch():
+    return tempfile.mkdtemp(prefix="run-", dir="/tmp")
+
+
+@pytest.fixture(scope="session")
+def spark(scratch):
+    session = build_session("quarry-tests", master="local[8]", conf={
+        "spark.sql.shuffle.partitions": "8",
+        "spark.default.parallelism": "8",
+        "spark.driver.memory": "8g",
+        "spark.sql.warehouse.dir": f"{scratch}/warehouse",
+        "spark.checkpoint.dir": f"{scratch}/checkpoints",
+    })
+    session.sparkContext.setLogLevel("ERROR")
+    yield session
+    session.stop()
+
+
+@pytest.fixture(scope="session")
+def data_root():
+    root = os.environ.get("TEST_DATA_DIR")
+    if not root:
+        pytest.skip("TEST_DATA_DIR is not set")
+    return root
+
+
+@pytest.fixture(scope="session")
+def sf001(data_root):
+    return os.path.join(data_root, "sf0.01")
+
+
+@pytest.fixture(scope="session")
+def odd_dir(data_root):
+    return os.path.join(data_root, "..", "odd") if not os.path.isdir(
+        os.path.join(data_root, "odd")) else os.path.join(data_root, "odd")
