@@ -34,8 +34,7 @@ def parse_date(c: Column | str, fmt: str | None = None) -> Column:
     """Text to date; text that is not a date (such as ``NULL``) gives NULL."""
     if fmt is None:
         return col_of(c).try_cast("date")
-    return F.try_to_date(col_of(c), F.lit(fmt)) if hasattr(F, "try_to_date") else \
-        F.to_date(col_of(c), fmt)
+    return F.try_to_date(col_of(c), fmt)
 
 
 def parse_timestamp(c: Column | str) -> Column:

@@ -25,10 +25,14 @@ def top_per_group(df: DataFrame, keys: Sequence[str], col: str) -> DataFrame:
     of a full sort of each group, and a hot group is reduced before the shuffle.
     """
     keys = list(keys)
-    best = df.groupBy(*keys).agg(F.max(col).alias("_best"))
-    joined = df.join(best, [df[k].eqNullSafe(best[k]) for k in keys]) if keys else df.crossJoin(best)
-    out = joined.filter(F.col(col) == F.col("_best"))
-    return out.select(*[df[c] for c in df.columns])
+    best = df.groupBy(*[F.col(k).alias(f"_k{i}") for i, k in enumerate(keys)]).agg(
+        F.max(col).alias("_best"))
+    if keys:
+        cond = [F.col(k).eqNullSafe(F.col(f"_k{i}")) for i, k in enumerate(keys)]
+        joined = df.join(best, cond)
+    else:
+        joined = df.crossJoin(best)
+    return joined.filter(F.col(col) == F.col("_best")).select(*df.columns)
 
 
 def share_of_group(df: DataFrame, keys: Sequence[str], col: str, name: str = "percent") -> DataFrame:
