@@ -77,3 +77,33 @@ def counter_deltas(df: DataFrame, keys: Sequence[str], order: Sequence[str | Col
     w = Window.partitionBy(*keys).orderBy(*_order_cols(order))
     names = list(names or cols)
     return df.withColumns({n: F.col(c) - F.lag(c, 1, 0).over(w) for c, n in zip(cols, names)})
+
+
+def neighbour_values(df: DataFrame, keys: Sequence[str], order_col: str, cols: Sequence[str],
+                     chunk: Column, direction: str = "next", prefix: str = "next_") -> DataFrame:
+    """Values of ``cols`` from the next (or previous) row of the same key, by ``order_col``.
+
+    Same result as ``lead``/``lag`` over ``Window.partitionBy(keys)``, but the window runs
+    per (key, ``chunk``) -- for example per player and day -- so one key with a huge
+    share of the rows is spread over many tasks. Rows at a chunk edge take their
+    neighbour from the adjacent chunk's first (or last) row, found with a per-chunk
+    aggregate and a window over chunks only. Adds ``<prefix>missing``: true when the
+    row has no neighbour at all. ``order_col`` must be unique within a key.
+    """
+    keys = list(keys)
+    shift = F.lead if direction == "next" else F.lag
+    pick = F.min_by if direction == "next" else F.max_by
+    tagged = df.withColumn("_chunk", chunk)
+    w = Window.partitionBy(*keys, "_chunk").orderBy(order_col)
+    inner = tagged.withColumns({**{f"_in_{c}": shift(c).over(w) for c in cols},
+                                "_edge": shift(F.lit(1)).over(w).isNull()})
+    ends = tagged.groupBy(*keys, "_chunk").agg(
+        pick(F.struct(*[F.col(c) for c in cols]), F.col(order_col)).alias("_end"))
+    ends = ends.select(*keys, "_chunk",
+                       shift("_end").over(Window.partitionBy(*keys).orderBy("_chunk")).alias("_nb"))
+    joined = inner.join(ends, [*keys, "_chunk"])
+    return joined.select(
+        *df.columns,
+        *[F.when(F.col("_edge"), F.col(f"_nb.{c}")).otherwise(F.col(f"_in_{c}")).alias(prefix + c)
+          for c in cols],
+        (F.col("_edge") & F.col("_nb").isNull()).alias(prefix + "missing"))
