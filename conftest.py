@@ -1,4 +1,4 @@
-"""Shared fixtures: one local Spark session and the folder of scaled test tables.
+"""Shared test fixtures: one local Spark session and the folder of scaled test tables.
 
 ``TEST_DATA_DIR`` names the folder holding ``sf0.001``, ``sf0.01`` and ``sf0.1``.
 """
