@@ -89,7 +89,7 @@ def fit_logistic(train: DataFrame, cols: Sequence[str], c: float = 1.0) -> tuple
     n = train.count()
     lr = LogisticRegression(featuresCol="vec", labelCol="label", regParam=1.0 / (c * n),
                             elasticNetParam=0.0, standardization=False, fitIntercept=True,
-                            maxIter=1000, tol=1e-12)
+                            maxIter=300, tol=1e-10)
     model = lr.fit(as_vector(train, cols))
     return float(model.intercept), [float(x) for x in model.coefficients]
 

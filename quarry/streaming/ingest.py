@@ -34,12 +34,22 @@ def append_new_rows(batch: DataFrame, path: str, keys: Sequence[str], part_col:
     try:
         n = rows.count()
         if n:
-            rows.write.mode("append").partitionBy(part_col).parquet(path)
+            # One file per touched partition and batch keeps the table from filling
+            # with small files.
+            (rows.repartition(part_col).write.mode("append").partitionBy(part_col)
+             .parquet(path))
         return n
     finally:
         rows.unpersist()
 
 
+def _is_file(spark: SparkSession, path: str) -> bool:
+    jvm = spark.sparkContext._jvm
+    hpath = jvm.org.apache.hadoop.fs.Path(path)
+    fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    return fs.exists(hpath) and fs.getFileStatus(hpath).isFile()
+
+
 def run_stream(spark: SparkSession, source: str, schema: StructType, sink: Callable[[DataFrame, int], None],
                checkpoint: str, prepare: Callable[[DataFrame], DataFrame] | None = None,
                max_files_per_trigger: int | None = None, stop_after_batches: int | None = None) -> None:
@@ -52,6 +62,11 @@ def run_stream(spark: SparkSession, source: str, schema: StructType, sink: Calla
     reader = spark.readStream.schema(schema)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
+    if _is_file(spark, source):
+        # A file source watches folders: watch the file's folder, limited to that name.
+        folder, _, name = source.rstrip("/").rpartition("/")
+        reader = reader.option("pathGlobFilter", name)
+        source = folder
     stream = reader.parquet(source)
     if prepare is not None:
         stream = prepare(stream)
