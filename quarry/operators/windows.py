@@ -68,7 +68,8 @@ def run_ends(df: DataFrame, keys: Sequence[str], order: Sequence[str | Column],
     w = Window.partitionBy(*keys).orderBy(*_order_cols(order))
     nxt = F.lead(state).over(w)
     is_last = F.lead(F.lit(1)).over(w).isNull()
-    return df.filter(is_last | F.coalesce(nxt != F.col(state), F.lit(False)))
+    ends = df.withColumn("_end", is_last | F.coalesce(nxt != F.col(state), F.lit(False)))
+    return ends.filter(F.col("_end")).drop("_end")
 
 
 def counter_deltas(df: DataFrame, keys: Sequence[str], order: Sequence[str | Column],
