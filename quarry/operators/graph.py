@@ -1,10 +1,11 @@
 """Connected components of an edge list, by iterated minimum-label propagation.
 
-Each round every node takes the smallest label among itself and its neighbours;
-the loop stops when no label changes. Rounds grow with the component diameter,
-not with the data size. Every round is checkpointed (reliable checkpoint in the
-session's checkpoint folder) so the lineage stays short and a lost executor only
-repeats the current round.
+Each round every node takes the smallest label among itself and its neighbours,
+then the label of that label (a shortcut); the loop stops when no label changes.
+Rounds grow with the logarithm of the component diameter, not with the data size.
+Every round's labels are written as a table under the session's checkpoint folder
+and read back, so the lineage stays one round long, each round is computed once,
+and a lost executor only repeats the current round.
 """
 
 from __future__ import annotations
@@ -12,7 +13,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from quarry.session import checkpoint_root
+from quarry.session import new_run_dir
 
 
 def connected_components(edges: DataFrame, src: str, dst: str, max_rounds: int = 200) -> DataFrame:
@@ -21,20 +22,28 @@ def connected_components(edges: DataFrame, src: str, dst: str, max_rounds: int =
     Direction, repeated edges and self-loops do not matter. Raises if the labels do
     not settle within ``max_rounds`` rounds.
     """
-    checkpoint_root(edges.sparkSession)
+    spark = edges.sparkSession
+    run = new_run_dir(spark, "components")
     pairs = edges.select(F.col(src).alias("a"), F.col(dst).alias("b"))
     both = (pairs.unionByName(pairs.select(F.col("b").alias("a"), F.col("a").alias("b")))
-            .filter(F.col("a") != F.col("b")).distinct().checkpoint(eager=True))
+            .filter(F.col("a") != F.col("b")).distinct())
+    both.write.parquet(f"{run}/edges")
+    both = spark.read.parquet(f"{run}/edges")
     nodes = pairs.select(F.col("a").alias("node")).unionByName(pairs.select(F.col("b").alias("node")))
-    labels = nodes.distinct().withColumn("component", F.col("node")).checkpoint(eager=True)
-    for _ in range(max_rounds):
+    nodes.distinct().select("node", F.col("node").alias("component")).write.parquet(f"{run}/round-0")
+    labels = spark.read.parquet(f"{run}/round-0")
+    for i in range(1, max_rounds + 1):
         offers = (both.join(labels, both["a"] == labels["node"])
-                  .select(F.col("b").alias("node"), F.col("component")))
-        updated = (labels.unionByName(offers).groupBy("node")
-                   .agg(F.min("component").alias("component")).checkpoint(eager=True))
-        changed = (updated.join(labels.withColumnRenamed("component", "_old"), "node")
-                   .filter(F.col("component") != F.col("_old")).limit(1).count())
-        labels = updated
-        if changed == 0:
-            return labels
+                  .select(F.col("b").alias("node"), "component", F.lit(None).cast("long").alias("_old")))
+        mine = labels.select("node", "component", F.col("component").cast("long").alias("_old"))
+        spread = (mine.unionByName(offers).groupBy("node")
+                  .agg(F.min("component").alias("component"), F.max("_old").alias("_old")))
+        parents = spread.select(F.col("node").alias("component"), F.col("component").alias("_up"))
+        updated = spread.join(parents, "component", "left").select(
+            "node", F.least("component", F.coalesce("_up", "component")).alias("component"), "_old")
+        updated.write.parquet(f"{run}/round-{i}")
+        labels = spark.read.parquet(f"{run}/round-{i}")
+        if labels.filter(F.col("component") != F.col("_old")).limit(1).count() == 0:
+            return labels.select("node", "component")
+        labels = labels.select("node", "component")
     raise RuntimeError(f"components did not settle in {max_rounds} rounds")

@@ -306,3 +306,18 @@ SELECT t.Id AS id, t.Title AS title, t.Score AS score, d.best AS max_score_dupli
 FROM d JOIN forum_posts t ON t.Id = d.tid WHERE t.PostTypeId IN (1, 2)
 ORDER BY d.n DESC, t.Id
 """
+
+NULL_PROFILE_SQL = """
+WITH c AS (SELECT column_name, CAST(ordinal_position AS INTEGER) AS position,
+                  CASE data_type WHEN 'BIGINT' THEN 'bigint' WHEN 'INTEGER' THEN 'int'
+                                 WHEN 'VARCHAR' THEN 'string' WHEN 'TIMESTAMP' THEN 'timestamp_ntz'
+                                 WHEN 'DOUBLE' THEN 'double' ELSE lower(data_type) END AS type
+           FROM information_schema.columns WHERE table_name = 'forum_posts'),
+t AS (SELECT COLUMNS(*)::VARCHAR FROM forum_posts),
+u AS (UNPIVOT t ON COLUMNS(*) INTO NAME col VALUE v),
+n AS (SELECT col, count(*) AS non_null FROM u GROUP BY col)
+SELECT c.position, c.column_name AS "column", c.type,
+       CAST(coalesce(n.non_null, 0) AS BIGINT) AS non_null,
+       CAST((SELECT count(*) FROM forum_posts) - coalesce(n.non_null, 0) AS BIGINT) AS nulls
+FROM c LEFT JOIN n ON n.col = c.column_name
+"""

@@ -279,3 +279,29 @@ SELECT l.col_a, l.col_b,
 FROM l LEFT JOIN p ON p.col_a = l.col_a AND p.col_b = l.col_b
 GROUP BY l.col_a, l.col_b
 """
+
+DESCRIBE_COLUMNS_SQL = """
+WITH u AS (UNPIVOT (SELECT COLUMNS(* EXCLUDE (date))::DOUBLE FROM house_sales)
+           ON COLUMNS(*) INTO NAME "column" VALUE v)
+SELECT "column", count(v) AS count, avg(v) AS mean, stddev_samp(v) AS std, min(v) AS min,
+       quantile_cont(v, 0.25) AS q25, quantile_cont(v, 0.5) AS q50, quantile_cont(v, 0.75) AS q75,
+       max(v) AS max
+FROM u GROUP BY "column"
+"""
+
+PRICE_HISTOGRAM_SQL = """
+WITH x AS (SELECT price AS v FROM house_sales WHERE price IS NOT NULL),
+s AS (SELECT count(*) AS n, min(v) AS mn, max(v) AS mx, quantile_cont(v, 0.25) AS q1,
+             quantile_cont(v, 0.75) AS q3 FROM x),
+w AS (SELECT *, mx - mn AS rng, (mx - mn) / (log2(n) + 1) AS sturges,
+             2 * (q3 - q1) * pow(n, -1.0 / 3) AS fd FROM s),
+b AS (SELECT *, CASE WHEN rng > 0 THEN greatest(1, CAST(ceil(rng / CASE WHEN q3 - q1 > 0
+                     THEN least(sturges, fd) ELSE sturges END) AS INTEGER)) ELSE 1 END AS bins FROM w),
+g AS (SELECT unnest(range(1, bins + 1)) AS i, mn, mx, rng, bins FROM b),
+c AS (SELECT CASE WHEN b.rng > 0 THEN least(CAST(floor((x.v - b.mn) / (b.rng / b.bins)) AS INTEGER) + 1, b.bins)
+                  ELSE 1 END AS bin, count(*) AS n FROM x, b GROUP BY 1)
+SELECT CAST(g.i AS INTEGER) AS bin, g.mn + (g.i - 1) * (g.rng / g.bins) AS lo,
+       CASE WHEN g.i = g.bins THEN g.mx ELSE g.mn + g.i * (g.rng / g.bins) END AS hi,
+       CAST(coalesce(c.n, 0) AS BIGINT) AS count
+FROM g LEFT JOIN c ON c.bin = g.i
+"""

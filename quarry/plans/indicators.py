@@ -198,3 +198,19 @@ SELECT country_or_region AS country, score, gdp_per_capita AS gdp,
        freedom_to_make_life_choices AS freedom, generosity
 FROM country_scores ORDER BY wellbeing_index DESC NULLS LAST, country LIMIT 10
 """
+
+INDICATOR_CORRELATIONS_SQL = """
+WITH names AS (SELECT unnest(['score', 'gdp_per_capita', 'social_support', 'healthy_life_expectancy',
+                              'freedom_to_make_life_choices', 'generosity',
+                              'perceptions_of_corruption']) AS col),
+l AS (SELECT a.col AS col_a, b.col AS col_b FROM names a CROSS JOIN names b),
+v AS (SELECT row_number() OVER () AS rid, score, gdp_per_capita, social_support, healthy_life_expectancy,
+             freedom_to_make_life_choices, generosity, perceptions_of_corruption FROM country_scores),
+u AS (UNPIVOT v ON COLUMNS(* EXCLUDE (rid)) INTO NAME col VALUE val),
+p AS (SELECT a.col AS col_a, b.col AS col_b, a.val AS x, b.val AS y FROM u a JOIN u b ON a.rid = b.rid)
+SELECT l.col_a, l.col_b,
+       CASE WHEN l.col_a = l.col_b THEN CASE WHEN var_pop(p.x) > 0 THEN 1.0 END
+            WHEN var_pop(p.x) > 0 AND var_pop(p.y) > 0 THEN corr(p.y, p.x) END AS corr
+FROM l LEFT JOIN p ON p.col_a = l.col_a AND p.col_b = l.col_b
+GROUP BY l.col_a, l.col_b
+"""

@@ -13,6 +13,8 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from quarry.session import checkpoint_root
+
 BUCKET = "_bucket"
 
 
@@ -46,6 +48,7 @@ def merge_by_key(spark: SparkSession, batch: DataFrame, path: str, keys: Sequenc
     with no ``order`` the rows of one key must be identical, and any is kept. Rerunning
     a batch leaves the table unchanged.
     """
+    checkpoint_root(spark)
     bucket = F.pmod(F.xxhash64(*[F.col(k) for k in keys]), F.lit(buckets)).cast("int")
     incoming = batch.withColumn(BUCKET, bucket)
     if _path_exists(spark, path):
@@ -55,9 +58,13 @@ def merge_by_key(spark: SparkSession, batch: DataFrame, path: str, keys: Sequenc
         candidates = current.unionByName(incoming)
     else:
         candidates = incoming
-    merged = keep_one_per_key(candidates, list(keys) + [BUCKET], order)
-    # Cut the lineage: the rows are about to replace files this plan reads.
-    merged = merged.checkpoint(eager=True)
-    (merged.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-     .partitionBy(BUCKET).parquet(path))
+    merged = keep_one_per_key(candidates, list(keys) + [BUCKET], order).persist()
+    try:
+        # Cut the lineage: the rows are about to replace files this plan reads. The
+        # persisted copy lets the checkpoint write without computing the merge twice.
+        frozen = merged.checkpoint(eager=True)
+        (frozen.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+         .partitionBy(BUCKET).parquet(path))
+    finally:
+        merged.unpersist()
     return spark.read.parquet(path).drop(BUCKET)

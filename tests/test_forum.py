@@ -95,3 +95,7 @@ def test_null_profile_counts_match_pandas(spark, sf001):
         assert r.nulls == int(pdf[r.column].isna().sum())
         assert r.non_null + r.nulls == len(pdf)
     assert {r.type for r in rows} <= {"bigint", "int", "string", "timestamp_ntz"}
+
+
+def test_null_profile_matches_sql(spark, sf001):
+    assert assert_same_rows(forum.run_null_profile(spark, sf001), forum.NULL_PROFILE_SQL, sf001) == 20

@@ -15,6 +15,8 @@ SQL_CASES = [
     ("run_price_range_by_year_built", "PRICE_RANGE_BY_YEAR_BUILT_SQL", False),
     ("run_house_price_ranks", "HOUSE_PRICE_RANKS_SQL", False),
     ("run_house_feature_correlations", "HOUSE_FEATURE_CORRELATIONS_SQL", False),
+    ("run_describe_columns", "DESCRIBE_COLUMNS_SQL", False),
+    ("run_price_histogram", "PRICE_HISTOGRAM_SQL", False),
 ]
 
 

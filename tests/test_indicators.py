@@ -12,6 +12,7 @@ SQL_CASES = [
     ("run_score_extremes", "SCORE_EXTREMES_SQL", True),
     ("run_rich_but_unhappy", "RICH_BUT_UNHAPPY_SQL", False),
     ("run_wellbeing_ranking", "WELLBEING_RANKING_SQL", True),
+    ("run_indicator_correlations", "INDICATOR_CORRELATIONS_SQL", False),
 ]
 
 
