@@ -86,23 +86,27 @@ def neighbour_values(df: DataFrame, keys: Sequence[str], order_col: str, cols: S
 
     Same result as ``lead``/``lag`` over ``Window.partitionBy(keys)``, but the window runs
     per (key, ``chunk``) -- for example per player and day -- so one key with a huge
-    share of the rows is spread over many tasks. Rows at a chunk edge take their
-    neighbour from the adjacent chunk's first (or last) row, found with a per-chunk
-    aggregate and a window over chunks only. Adds ``<prefix>missing``: true when the
-    row has no neighbour at all. ``order_col`` must be unique within a key.
+    share of the rows is spread over many tasks. A row at a chunk edge takes its
+    neighbour from the adjacent chunk's first (or last) row; those rows, one per chunk,
+    are lined up with a window over chunks only. Both branches read the same windowed
+    rows, so the input is scanned and shuffled once. Adds ``<prefix>missing``: true
+    when the row has no neighbour at all. ``order_col`` must be unique within a key.
     """
     keys = list(keys)
-    shift = F.lead if direction == "next" else F.lag
-    pick = F.min_by if direction == "next" else F.max_by
+    shift, back = (F.lead, F.lag) if direction == "next" else (F.lag, F.lead)
     tagged = df.withColumn("_chunk", chunk)
     w = Window.partitionBy(*keys, "_chunk").orderBy(order_col)
     inner = tagged.withColumns({**{f"_in_{c}": shift(c).over(w) for c in cols},
-                                "_edge": shift(F.lit(1)).over(w).isNull()})
-    ends = tagged.groupBy(*keys, "_chunk").agg(
-        pick(F.struct(*[F.col(c) for c in cols]), F.col(order_col)).alias("_end"))
-    ends = ends.select(*keys, "_chunk",
-                       shift("_end").over(Window.partitionBy(*keys).orderBy("_chunk")).alias("_nb"))
-    joined = inner.join(ends, [*keys, "_chunk"])
+                                "_edge": shift(F.lit(1)).over(w).isNull(),
+                                "_head": back(F.lit(1)).over(w).isNull()})
+    heads = inner.filter(F.col("_head")).select(*keys, "_chunk",
+                                                F.struct(*[F.col(c) for c in cols]).alias("_end"))
+    ends = heads.select(*[F.col(k).alias(f"_e_{k}") for k in [*keys, "_chunk"]],
+                        shift("_end").over(Window.partitionBy(*keys).orderBy("_chunk")).alias("_nb"))
+    # Null-safe keys keep the optimizer from adding different not-null filters to the
+    # two branches, so both share one scan and one shuffle of the windowed rows.
+    cond = [F.col(k).eqNullSafe(F.col(f"_e_{k}")) for k in [*keys, "_chunk"]]
+    joined = inner.join(ends, cond)
     return joined.select(
         *df.columns,
         *[F.when(F.col("_edge"), F.col(f"_nb.{c}")).otherwise(F.col(f"_in_{c}")).alias(prefix + c)

@@ -32,14 +32,22 @@ def day_chunk() -> F.Column:
     return F.to_date("date")
 
 
-def snapshots(raw: DataFrame, lo: int | None = None, hi: int | None = None) -> DataFrame:
-    """Distinct (player_tag, date) snapshots, optionally with battleCount in [lo, hi]."""
+def snapshots(raw: DataFrame, lo: int | None = None, hi: int | None = None,
+              cols: Sequence[str] | None = None) -> DataFrame:
+    """Distinct (player_tag, date) snapshots, optionally with battleCount in [lo, hi].
+
+    Stored copies of a snapshot are identical, so the needed columns are selected and
+    made distinct: a hash aggregate on those columns, cheaper than picking a first row.
+    """
     df = raw
     if lo is not None:
         df = df.filter(F.col("battleCount") >= lo)
     if hi is not None:
         df = df.filter(F.col("battleCount") <= hi)
-    return df.dropDuplicates(["player_tag", "date"])
+    if cols is None:
+        return df.dropDuplicates(["player_tag", "date"])
+    wanted = ["player_tag", "date"] + [c for c in cols if c not in ("player_tag", "date")]
+    return df.select(*wanted).distinct()
 
 
 def arena_name(c: str = "arena") -> F.Column:
@@ -54,7 +62,7 @@ def battle_range(raw: DataFrame) -> DataFrame:
 
 def snapshot_deck_cost(raw: DataFrame, lo=None, hi=None) -> DataFrame:
     """Arena name and mean card cost per snapshot; snapshots without a cost are dropped."""
-    s = snapshots(raw, lo, hi).select(
+    s = snapshots(raw, lo, hi, ["name", "arena", "currentDeck"]).select(
         "player_tag", F.col("name").alias("player_name"), "date", arena_name().alias("arena_name"),
         record_field("arena", "id", "bigint").alias("arena_id"),
         record_list_mean("currentDeck", "elixirCost").alias("average_deck_cost"))
@@ -73,7 +81,7 @@ def arena_deck_cost(raw: DataFrame, lo=None, hi=None) -> DataFrame:
 
 def card_frequency(raw: DataFrame, cards: DataFrame, lo=None, hi=None) -> DataFrame:
     """Appearances of each catalogued card in each player's decks, with rarity and cost."""
-    names = snapshots(raw, lo, hi).select(
+    names = snapshots(raw, lo, hi, ["currentDeck"]).select(
         "player_tag", F.explode(record_list_field("currentDeck", "name")).alias("card"))
     counts = names.groupBy("player_tag", "card").agg(F.count(F.lit(1)).alias("count"))
     catalog = broadcast_if_small(cards.select(F.col("deck_cards").alias("card"), "rarity", "cost")
@@ -91,7 +99,7 @@ def arena_wins_losses(raw: DataFrame, lo=None, hi=None) -> DataFrame:
     counters keep only the earliest; deltas are taken between kept stays, starting
     from 0, and stays without an arena name are dropped last.
     """
-    s = snapshots(raw, lo, hi).select("player_tag", "date", "arena", *COUNTERS)
+    s = snapshots(raw, lo, hi, ["arena", *COUNTERS])
     nxt = neighbour_values(s, ["player_tag"], "date", ["arena", *COUNTERS], day_chunk(), "next", "next_")
     changes = F.coalesce(F.col("next_arena") != F.col("arena"), F.lit(False))
     ends = nxt.filter(F.col("next_missing") | changes).select(
@@ -117,7 +125,7 @@ def arena_wins_losses(raw: DataFrame, lo=None, hi=None) -> DataFrame:
 def trophy_progress(raw: DataFrame, lo=None, hi=None, marks: Sequence[int] = TROPHY_MARKS,
                     pad: int = 500) -> DataFrame:
     """Trophies by battle count per snapshot, plus the milestones near each player's range."""
-    s = snapshots(raw, lo, hi)
+    s = snapshots(raw, lo, hi, ["battleCount", "trophies"])
     points = s.select("player_tag", F.lit("point").alias("kind"),
                       F.col("battleCount").alias("battle_count"), "trophies")
     spark = raw.sparkSession
@@ -130,7 +138,8 @@ def trophy_progress(raw: DataFrame, lo=None, hi=None, marks: Sequence[int] = TRO
 
 def win_rate_curves(raw: DataFrame) -> DataFrame:
     """Win rate (wins / battles) at each snapshot for all players; NULL with no battles."""
-    return snapshots(raw).select("player_tag", F.col("battleCount").alias("battle_count"),
+    return snapshots(raw, cols=["battleCount", "wins"]).select(
+        "player_tag", F.col("battleCount").alias("battle_count"),
                                  safe_ratio("wins", "battleCount").alias("win_rate"))
 
 
@@ -142,7 +151,7 @@ def card_image_paths(cards: DataFrame) -> DataFrame:
 
 def snapshot_counter_deltas(raw: DataFrame) -> DataFrame:
     """Per snapshot, counter increments since the player's previous snapshot (first from 0)."""
-    s = snapshots(raw).select("player_tag", "date", "battleCount", *COUNTERS, "trophies")
+    s = snapshots(raw, cols=["battleCount", *COUNTERS, "trophies"])
     cols = ["battleCount", *COUNTERS, "trophies"]
     prev = neighbour_values(s, ["player_tag"], "date", cols, day_chunk(), "previous", "prev_")
     d = lambda c: F.col(c) - F.coalesce(F.col(f"prev_{c}"), F.lit(0))
