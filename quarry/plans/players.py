@@ -32,6 +32,15 @@ def day_chunk() -> F.Column:
     return F.to_date("date")
 
 
+def _in_range(raw: DataFrame, lo: int | None, hi: int | None) -> DataFrame:
+    df = raw
+    if lo is not None:
+        df = df.filter(F.col("battleCount") >= lo)
+    if hi is not None:
+        df = df.filter(F.col("battleCount") <= hi)
+    return df
+
+
 def snapshots(raw: DataFrame, lo: int | None = None, hi: int | None = None,
               cols: Sequence[str] | None = None) -> DataFrame:
     """Distinct (player_tag, date) snapshots, optionally with battleCount in [lo, hi].
@@ -39,11 +48,7 @@ def snapshots(raw: DataFrame, lo: int | None = None, hi: int | None = None,
     Stored copies of a snapshot are identical, so the needed columns are selected and
     made distinct: a hash aggregate on those columns, cheaper than picking a first row.
     """
-    df = raw
-    if lo is not None:
-        df = df.filter(F.col("battleCount") >= lo)
-    if hi is not None:
-        df = df.filter(F.col("battleCount") <= hi)
+    df = _in_range(raw, lo, hi)
     if cols is None:
         return df.dropDuplicates(["player_tag", "date"])
     wanted = ["player_tag", "date"] + [c for c in cols if c not in ("player_tag", "date")]
@@ -62,11 +67,12 @@ def battle_range(raw: DataFrame) -> DataFrame:
 
 def snapshot_deck_cost(raw: DataFrame, lo=None, hi=None) -> DataFrame:
     """Arena name and mean card cost per snapshot; snapshots without a cost are dropped."""
-    s = snapshots(raw, lo, hi, ["name", "arena", "currentDeck"]).select(
+    # Parse first, then de-duplicate the few parsed columns instead of the deck text.
+    parsed = _in_range(raw, lo, hi).select(
         "player_tag", F.col("name").alias("player_name"), "date", arena_name().alias("arena_name"),
         record_field("arena", "id", "bigint").alias("arena_id"),
         record_list_mean("currentDeck", "elixirCost").alias("average_deck_cost"))
-    return s.filter(F.col("average_deck_cost").isNotNull())
+    return parsed.filter(F.col("average_deck_cost").isNotNull()).distinct()
 
 
 def arena_deck_cost(raw: DataFrame, lo=None, hi=None) -> DataFrame:
@@ -81,8 +87,9 @@ def arena_deck_cost(raw: DataFrame, lo=None, hi=None) -> DataFrame:
 
 def card_frequency(raw: DataFrame, cards: DataFrame, lo=None, hi=None) -> DataFrame:
     """Appearances of each catalogued card in each player's decks, with rarity and cost."""
-    names = snapshots(raw, lo, hi, ["currentDeck"]).select(
-        "player_tag", F.explode(record_list_field("currentDeck", "name")).alias("card"))
+    decks = _in_range(raw, lo, hi).select(
+        "player_tag", "date", record_list_field("currentDeck", "name").alias("cards")).distinct()
+    names = decks.select("player_tag", F.explode("cards").alias("card"))
     counts = names.groupBy("player_tag", "card").agg(F.count(F.lit(1)).alias("count"))
     catalog = broadcast_if_small(cards.select(F.col("deck_cards").alias("card"), "rarity", "cost")
                                  .distinct())
