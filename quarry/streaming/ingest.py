@@ -34,9 +34,9 @@ def append_new_rows(batch: DataFrame, path: str, keys: Sequence[str], part_col:
     try:
         n = rows.count()
         if n:
-            # One file per touched partition and batch keeps the table from filling
-            # with small files.
-            (rows.repartition(part_col).write.mode("append").partitionBy(part_col)
+            # Rebalancing by the partition column gives few files per touched partition;
+            # adaptive execution splits a partition that holds a large share of the batch.
+            (rows.hint("rebalance", part_col).write.mode("append").partitionBy(part_col)
              .parquet(path))
         return n
     finally:

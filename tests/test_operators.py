@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from quarry import functions as qf
 from quarry.operators import columns, joins, metrics, ordering, reshape, stats, windows
 from quarry.operators.ordered import exact_quantiles
-from quarry.sources import csv_scan, inline_lookup, save_results, sql_over_frames
+from quarry.sources import csv_gzip_scan, csv_scan, inline_lookup, save_results, sql_over_frames
 
 
 def test_csv_scan_reads_doubled_quotes_crlf_and_null_text(spark, scratch):
@@ -22,6 +22,15 @@ def test_csv_scan_reads_doubled_quotes_crlf_and_null_text(spark, scratch):
     assert [(r.id, r.name, r.shipped) for r in rows] == [(1, 'Trek "Pro" 9', "2018-01-02"), (2, "plain", None)]
 
 
+def test_csv_gzip_scan_reads_multiline_text(spark, scratch):
+    import gzip
+    path = os.path.join(scratch, f"{uuid.uuid4().hex}.csv.gz")
+    with gzip.open(path, "wb") as fh:
+        fh.write(b'Id,Body\n1,"line one\nline two"\n2,short\n')
+    rows = csv_gzip_scan(spark, path, schema="Id long, Body string").orderBy("Id").collect()
+    assert [(r.Id, r.Body) for r in rows] == [(1, "line one\nline two"), (2, "short")]
+
+
 def test_inline_lookup_types(spark):
     df = inline_lookup(spark, "Ember Hound\tRare\t4\nMud Wisp\tCommon\t2\n",
                        "deck_cards string, rarity string, cost int")
