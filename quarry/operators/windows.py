@@ -112,3 +112,23 @@ def neighbour_values(df: DataFrame, keys: Sequence[str], order_col: str, cols: S
         *[F.when(F.col("_edge"), F.col(f"_nb.{c}")).otherwise(F.col(f"_in_{c}")).alias(prefix + c)
           for c in cols],
         (F.col("_edge") & F.col("_nb").isNull()).alias(prefix + "missing"))
+
+
+def chunked_row_number(df: DataFrame, keys: Sequence[str], order_col: str, chunk: Column,
+                       name: str = "row_number") -> DataFrame:
+    """``row_number()`` over ``Window.partitionBy(keys).orderBy(order_col)``, computed per
+    (key, ``chunk``) plus the row count of the key's earlier chunks.
+
+    A key holding a large share of the rows is thereby numbered by many tasks; the
+    per-chunk counts (one row per chunk) are the only thing ordered per key.
+    """
+    keys = list(keys)
+    tagged = df.withColumn("_chunk", chunk)
+    inner = tagged.withColumn(
+        "_rn", F.row_number().over(Window.partitionBy(*keys, "_chunk").orderBy(order_col)))
+    counts = inner.groupBy(*keys, "_chunk").agg(F.max("_rn").alias("_cnt"))
+    before = Window.partitionBy(*keys).orderBy("_chunk").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = counts.select(*[F.col(k).alias(f"_e_{k}") for k in [*keys, "_chunk"]],
+                            F.coalesce(F.sum("_cnt").over(before), F.lit(0)).alias("_off"))
+    cond = [F.col(k).eqNullSafe(F.col(f"_e_{k}")) for k in [*keys, "_chunk"]]
+    return inner.join(offsets, cond).select(*df.columns, (F.col("_off") + F.col("_rn")).alias(name))

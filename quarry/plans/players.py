@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 
 from quarry.functions import record_field, record_list_field, record_list_mean, safe_ratio, slug_path
 from quarry.operators.joins import broadcast_if_small, join_band
-from quarry.operators.windows import neighbour_values
+from quarry.operators.windows import chunked_row_number, neighbour_values
 from quarry.sources.catalog import save_table, stored_row_counts
 from quarry.sources.files import read_table
 
@@ -116,9 +116,9 @@ def arena_wins_losses(raw: DataFrame, lo=None, hi=None) -> DataFrame:
             .agg(F.min("date").alias("date")))
     prev = neighbour_values(kept, ["player_tag"], "date", [f"close_{c}" for c in COUNTERS],
                             day_chunk(), "previous", "prev_")
-    w = Window.partitionBy("player_tag").orderBy("date")
-    stays = prev.select(
-        "player_tag", F.row_number().over(w).alias("stay"), arena_name().alias("arena_name"),
+    numbered = chunked_row_number(prev, ["player_tag"], "date", day_chunk(), "stay")
+    stays = numbered.select(
+        "player_tag", "stay", arena_name().alias("arena_name"),
         *[(F.col(f"close_{c}") - F.coalesce(F.col(f"prev_close_{c}"), F.lit(0))).alias(c)
           for c in COUNTERS])
     long = stays.filter(F.col("arena_name").isNotNull()).unpivot(

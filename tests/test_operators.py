@@ -213,3 +213,12 @@ def test_drop_and_fill_missing(spark):
     assert columns.drop_missing(df).count() == 2
     assert columns.drop_missing(df, empty_is_missing=True).count() == 1
     assert columns.fill_missing(df, {"s": "?"}).filter(F.col("s") == "?").count() == 1
+
+
+def test_chunked_row_number_matches_row_number(spark):
+    rows = [("p", dt.datetime(2024, 1, 1 + i // 4, i % 4), i) for i in range(13)] + [
+        ("q", dt.datetime(2024, 2, 1), 0)]
+    df = spark.createDataFrame(rows, "k string, date timestamp_ntz, v int")
+    got = windows.chunked_row_number(df, ["k"], "date", F.to_date("date"), "rn")
+    assert sorted((r.k, r.v, r.rn) for r in got.collect()) == sorted(
+        [("p", i, i + 1) for i in range(13)] + [("q", 0, 1)])
