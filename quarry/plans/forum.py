@@ -250,7 +250,7 @@ def run_null_profile(spark: SparkSession, source_dir: str) -> DataFrame:
     return null_profile(read_table(spark, source_dir, "forum_posts"))
 
 
-# Reference SQL (DuckDB dialect) for the forum analyses, over views named like the tables.
+# The same results stated as SQL (DuckDB dialect) for the forum analyses, over views named like the tables.
 MONTHLY_SIGNUPS_SQL = """
 SELECT strftime(CreationDate, '%Y') AS year, strftime(CreationDate, '%m') AS month,
        CAST(count(*) AS BIGINT) AS total_accounts_count,

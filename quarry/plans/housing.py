@@ -191,7 +191,7 @@ def run_zip_price_quantiles_approx(spark, source_dir):
     return zip_price_quantiles_approx(_houses(spark, source_dir))
 
 
-# Reference SQL (DuckDB dialect) for the housing analyses, over the view house_sales.
+# The same results stated as SQL (DuckDB dialect) for the housing analyses, over the view house_sales.
 ZIP_PRICE_BY_YEAR_SQL = """
 WITH h AS (SELECT *, CAST(substr(date, 1, 4) AS INTEGER) AS year FROM house_sales),
 z AS (SELECT zipcode FROM h GROUP BY zipcode HAVING count(*) > 280)

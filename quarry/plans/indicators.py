@@ -134,7 +134,7 @@ def run_wellbeing_ranking(spark, source_dir):
     return wellbeing_ranking(_scores(spark, source_dir))
 
 
-# Reference SQL (DuckDB dialect) over the view country_scores.
+# The same results stated as SQL (DuckDB dialect) over the view country_scores.
 INDICATOR_SUMMARY_SQL = """
 UNPIVOT (SELECT gdp_per_capita, social_support, healthy_life_expectancy,
                 freedom_to_make_life_choices, generosity, perceptions_of_corruption FROM country_scores)

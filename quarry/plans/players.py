@@ -227,7 +227,7 @@ def run_snapshot_counter_deltas(spark, source_dir):
     return snapshot_counter_deltas(_inputs(spark, source_dir)[0])
 
 
-# Reference SQL (DuckDB dialect) over the views player_snapshots and card_catalog.
+# The same results stated as SQL (DuckDB dialect) over the views player_snapshots and card_catalog.
 BATTLE_RANGE_SQL = """
 SELECT player_tag, min(battleCount) AS min_battles, max(battleCount) AS max_battles
 FROM player_snapshots GROUP BY player_tag

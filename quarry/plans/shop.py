@@ -255,7 +255,7 @@ def run_customer_category_matrix(spark, source_dir):
     return customer_category_matrix(orders, items, products, customers)
 
 
-# Reference SQL (DuckDB dialect) over the shop_* views.
+# The same results stated as SQL (DuckDB dialect) over the shop_* views.
 BIKE_ORDERS_CLEAN_SQL = """
 SELECT order_id, customer_id, order_status, order_date, required_date,
        CAST(CASE WHEN shipped_date = 'NULL' THEN NULL ELSE try_strptime(shipped_date, '%Y-%m-%d') END AS DATE)
