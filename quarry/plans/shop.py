@@ -173,16 +173,14 @@ def customer_category_matrix(orders: DataFrame, items: DataFrame, products: Data
     if categories is None:
         categories = sorted(r.category_name for r in p.select("category_name").distinct().collect())
     levels = list(categories) + ["unknown"]
-    wide = pivot_wide(lines.filter(F.col("quantity").isNotNull() | F.col("customer_id").isNotNull()),
-                      ["customer_id"], "category_name",
-                      F.sum("quantity"), levels=levels, null_name="unknown")
-    wide = wide.fillna(0, subset=levels)
-    newest = (lines.groupBy("customer_id")
-              .agg(F.coalesce(F.sum(F.when(F.col("model_year") == F.year("order_date"),
-                                           F.col("quantity"))), F.lit(0)).alias("newest")))
-    return wide.join(newest, [wide["customer_id"].eqNullSafe(newest["customer_id"])]) \
-        .select(wide["customer_id"], *[F.col(f"`{c}`").cast("bigint").alias(c) for c in levels],
-                F.col("newest").cast("bigint"))
+    category = F.coalesce(F.col("category_name"), F.lit("unknown"))
+    units = {c: F.coalesce(F.sum(F.when(category == c, F.col("quantity"))), F.lit(0)).cast("bigint")
+             for c in levels}
+    newest = F.coalesce(F.sum(F.when(F.col("model_year") == F.year("order_date"), F.col("quantity"))),
+                        F.lit(0)).cast("bigint")
+    # One aggregation computes every category column and ``newest`` in a single pass.
+    return lines.groupBy("customer_id").agg(*[u.alias(c) for c, u in units.items()],
+                                            newest.alias("newest"))
 
 
 def _shop(spark, source_dir):

@@ -72,3 +72,18 @@ def test_customer_category_matrix_shape(spark, sf001):
     total = items.agg(F.sum("quantity")).first()[0]
     assert sum(sum(r[c] for c in cats) for r in rows) == total
     assert len({r.customer_id for r in rows}) == len(rows)
+
+
+def test_category_matrix_keeps_unsold_products_and_idle_customers(spark):
+    customers = spark.createDataFrame([(1,), (2,)], "customer_id long")
+    orders = spark.createDataFrame([(10, 1, dt.date(2017, 3, 1))], "order_id long, customer_id long, order_date date")
+    items = spark.createDataFrame([(10, 5, 2, "10.00"), (10, 6, 1, "7.00")],
+                                  "order_id long, product_id long, quantity int, list_price string") \
+        .withColumn("list_price", F.col("list_price").cast("decimal(10,2)"))
+    products = spark.createDataFrame([(5, "10.00", "Road", 2017), (7, "3.00", "Kids", 2016)],
+                                     "product_id long, list_price string, category_name string, model_year int") \
+        .withColumn("list_price", F.col("list_price").cast("decimal(10,2)"))
+    got = {r.customer_id: r.asDict() for r in shop.customer_category_matrix(orders, items, products, customers).collect()}
+    assert got[1] == {"customer_id": 1, "Kids": 0, "Road": 2, "unknown": 1, "newest": 2}
+    assert got[2] == {"customer_id": 2, "Kids": 0, "Road": 0, "unknown": 0, "newest": 0}
+    assert got[None] == {"customer_id": None, "Kids": 0, "Road": 0, "unknown": 0, "newest": 0}
