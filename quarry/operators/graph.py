@@ -13,7 +13,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from quarry.session import new_run_dir
+from quarry.session import new_run_dir, remove_own_folder
 
 
 def connected_components(edges: DataFrame, src: str, dst: str, max_rounds: int = 200) -> DataFrame:
@@ -42,8 +42,10 @@ def connected_components(edges: DataFrame, src: str, dst: str, max_rounds: int =
         updated = spread.join(parents, "component", "left").select(
             "node", F.least("component", F.coalesce("_up", "component")).alias("component"), "_old")
         updated.write.parquet(f"{run}/round-{i}")
+        remove_own_folder(spark, f"{run}/round-{i - 1}")
         labels = spark.read.parquet(f"{run}/round-{i}")
         if labels.filter(F.col("component") != F.col("_old")).limit(1).count() == 0:
+            remove_own_folder(spark, f"{run}/edges")
             return labels.select("node", "component")
         labels = labels.select("node", "component")
     raise RuntimeError(f"components did not settle in {max_rounds} rounds")

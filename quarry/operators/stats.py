@@ -27,9 +27,15 @@ def conditional_rate(df: DataFrame, keys: Sequence[str | Column], cond: Column,
 
 
 def group_median_sd(df: DataFrame, keys: Sequence[str], col: str,
-                    names: tuple[str, str] = ("median", "sd")) -> DataFrame:
-    """Exact interpolated median and sample standard deviation per group (NULLs skipped)."""
-    med = exact_quantiles(df, col, [0.5], keys, names=[names[0]])
+                    names: tuple[str, str] = ("median", "sd"), approximate: bool = False) -> DataFrame:
+    """Interpolated median and sample standard deviation per group (NULLs skipped).
+
+    Exact by default; ``approximate`` uses a bounded-memory sketch for the median.
+    """
+    if approximate:
+        med = approx_quantiles(df, col, [0.5], keys, [names[0]])
+    else:
+        med = exact_quantiles(df, col, [0.5], keys, names=[names[0]])
     sd = df.groupBy(*keys).agg(F.stddev_samp(col).alias(names[1]))
     return sd.join(med.drop("n"), list(keys), "left").select(*keys, names[0], names[1])
 
@@ -200,12 +206,15 @@ _INV_SQRT_2PI = 1.0 / math.sqrt(2.0 * math.pi)
 
 
 def kernel_density(df: DataFrame, col: str, keys: Sequence[str] = (), grid: int = 200,
-                   span: float = 3.0) -> DataFrame:
+                   span: float = 3.0, bin_width: float | None = None) -> DataFrame:
     """Gaussian kernel density per group on ``grid`` points from min - span*h to max + span*h.
 
     Bandwidth ``h = s * n^(-1/5)`` with s the sample deviation. Groups with n < 2 or
     s = 0 give no rows. Rows are first reduced to distinct values with their counts,
-    so the cost is (distinct values x grid points), not rows x grid points.
+    so the cost is (distinct values x grid points), not rows x grid points. With
+    ``bin_width`` the values are first rounded to that width, which bounds the number
+    of distinct values (an approximation; the bandwidth and grid still use exact
+    statistics).
     """
     keys = list(keys)
     x = F.col(col).cast("double")
@@ -221,7 +230,10 @@ def kernel_density(df: DataFrame, col: str, keys: Sequence[str] = (), grid: int
     points = points.select(*keys, "_n", "_h", "point",
                            (F.col("_lo") + (F.col("point") - 1) * (F.col("_hi") - F.col("_lo"))
                             / F.lit(grid - 1)).alias("value"))
-    counts = value_counts(df, col, keys, "_c").withColumn("_x", F.col(col).cast("double"))
+    source = df
+    if bin_width:
+        source = df.withColumn(col, F.round(x / F.lit(float(bin_width))) * F.lit(float(bin_width)))
+    counts = value_counts(source, col, keys, "_c").withColumn("_x", F.col(col).cast("double"))
     pts = broadcast_if_small(points)
     z = (F.col("value") - F.col("_x")) / F.col("_h")
     contrib = counts.join(pts, keys) if keys else counts.crossJoin(pts)

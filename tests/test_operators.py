@@ -222,3 +222,10 @@ def test_chunked_row_number_matches_row_number(spark):
     got = windows.chunked_row_number(df, ["k"], "date", F.to_date("date"), "rn")
     assert sorted((r.k, r.v, r.rn) for r in got.collect()) == sorted(
         [("p", i, i + 1) for i in range(13)] + [("q", 0, 1)])
+
+
+def test_density_with_bins_is_close_to_exact(spark):
+    df = spark.range(2000).select((F.col("id") % 997 * 1.37).alias("x"))
+    exact = {r.point: r.density for r in stats.kernel_density(df, "x").collect()}
+    binned = {r.point: r.density for r in stats.kernel_density(df, "x", bin_width=0.5).collect()}
+    assert max(abs(exact[p] - binned[p]) for p in exact) < 0.02 * max(exact.values())
