@@ -321,3 +321,13 @@ SELECT c.position, c.column_name AS "column", c.type,
        CAST((SELECT count(*) FROM forum_posts) - coalesce(n.non_null, 0) AS BIGINT) AS nulls
 FROM c LEFT JOIN n ON n.col = c.column_name
 """
+
+DUPLICATE_CLUSTERS_SQL = """
+WITH RECURSIVE e AS (
+  SELECT PostId AS a, RelatedPostId AS b FROM post_links WHERE LinkTypeId = 3
+  UNION SELECT RelatedPostId, PostId FROM post_links WHERE LinkTypeId = 3),
+reach(n, c) AS (SELECT DISTINCT a, a FROM e
+                UNION SELECT e.b, reach.c FROM reach JOIN e ON e.a = reach.n),
+comp AS (SELECT n, min(c) AS cluster_id FROM reach GROUP BY n)
+SELECT n AS post_id, cluster_id, count(*) OVER (PARTITION BY cluster_id) AS cluster_size FROM comp
+"""

@@ -99,3 +99,7 @@ def test_null_profile_counts_match_pandas(spark, sf001):
 
 def test_null_profile_matches_sql(spark, sf001):
     assert assert_same_rows(forum.run_null_profile(spark, sf001), forum.NULL_PROFILE_SQL, sf001) == 20
+
+
+def test_duplicate_clusters_match_sql(spark, sf001):
+    assert assert_same_rows(forum.run_duplicate_clusters(spark, sf001), forum.DUPLICATE_CLUSTERS_SQL, sf001) > 0
