@@ -266,3 +266,28 @@ UNION ALL
 SELECT b.player_tag, 'milestone', CAST(NULL AS BIGINT), m.mark FROM b JOIN m
   ON m.mark BETWEEN b.lo - 500 AND b.hi + 500
 """
+
+_PARSED_SNAPSHOTS = r"""
+WITH s AS (SELECT DISTINCT ON (player_tag, date) * FROM player_snapshots),
+p AS (SELECT player_tag, name AS player_name, date,
+             coalesce(nullif(regexp_extract(arena, '''name'': ''([^'']*)''', 1), ''),
+                      nullif(regexp_extract(arena, '''name'': "([^"]*)"', 1), '')) AS arena_name,
+             CAST(nullif(regexp_extract(arena, '''id'': (\d+)', 1), '') AS BIGINT) AS arena_id,
+             CASE WHEN currentDeck LIKE '[%]' THEN
+               list_avg(CAST(regexp_extract_all(currentDeck, '''elixirCost'': (\d+)', 1) AS DOUBLE[]))
+             END AS average_deck_cost
+      FROM s)
+"""
+
+SNAPSHOT_DECK_COST_SQL = _PARSED_SNAPSHOTS + """
+SELECT player_tag, player_name, date, arena_name, average_deck_cost FROM p
+WHERE average_deck_cost IS NOT NULL
+"""
+
+ARENA_DECK_COST_SQL = _PARSED_SNAPSHOTS + """
+, a AS (SELECT player_tag, arena_name, max(arena_id) AS arena_id, avg(average_deck_cost) AS avg_deck_cost
+        FROM p WHERE average_deck_cost IS NOT NULL GROUP BY player_tag, arena_name)
+SELECT player_tag, CASE WHEN arena_name IS NOT NULL THEN arena_id END AS arena_id, arena_name, avg_deck_cost,
+       avg(avg_deck_cost) OVER (PARTITION BY player_tag) AS overall_mean
+FROM a ORDER BY player_tag, arena_id NULLS LAST, arena_name
+"""

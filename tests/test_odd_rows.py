@@ -18,6 +18,9 @@ CASES = [
     (indicators, "run_score_box_by_gdp_class", "SCORE_BOX_BY_GDP_CLASS_SQL"),
     (players, "run_snapshot_counter_deltas", "SNAPSHOT_COUNTER_DELTAS_SQL"),
     (players, "run_trophy_progress", "TROPHY_PROGRESS_SQL"),
+    (players, "run_snapshot_deck_cost", "SNAPSHOT_DECK_COST_SQL"),
+    (players, "run_arena_deck_cost", "ARENA_DECK_COST_SQL"),
+    (forum, "run_duplicate_clusters", "DUPLICATE_CLUSTERS_SQL"),
     (shop, "run_quarterly_best_sellers", "QUARTERLY_BEST_SELLERS_SQL"),
     (shop, "run_top_revenue_product", "TOP_REVENUE_PRODUCT_SQL"),
     (shop, "run_top_email_domain", "TOP_EMAIL_DOMAIN_SQL"),

@@ -13,6 +13,8 @@ SQL_CASES = [
     ("run_card_image_paths", "CARD_IMAGE_PATHS_SQL"),
     ("run_snapshot_counter_deltas", "SNAPSHOT_COUNTER_DELTAS_SQL"),
     ("run_trophy_progress", "TROPHY_PROGRESS_SQL"),
+    ("run_snapshot_deck_cost", "SNAPSHOT_DECK_COST_SQL"),
+    ("run_arena_deck_cost", "ARENA_DECK_COST_SQL"),
 ]
 
 
