@@ -291,3 +291,26 @@ SELECT player_tag, CASE WHEN arena_name IS NOT NULL THEN arena_id END AS arena_i
        avg(avg_deck_cost) OVER (PARTITION BY player_tag) AS overall_mean
 FROM a ORDER BY player_tag, arena_id NULLS LAST, arena_name
 """
+
+ARENA_WINS_LOSSES_SQL = r"""
+WITH s AS (SELECT DISTINCT ON (player_tag, date) player_tag, date, arena, wins, losses, threeCrownWins
+           FROM player_snapshots),
+w AS (SELECT *, lead(arena) OVER o AS next_arena, lead(wins) OVER o AS next_wins,
+             lead(losses) OVER o AS next_losses, lead(threeCrownWins) OVER o AS next_three,
+             lead(1) OVER o AS more
+      FROM s WINDOW o AS (PARTITION BY player_tag ORDER BY date)),
+e AS (SELECT player_tag, date, arena, coalesce(next_wins, wins) AS cw, coalesce(next_losses, losses) AS cl,
+             coalesce(next_three, threeCrownWins) AS ct
+      FROM w WHERE more IS NULL OR coalesce(next_arena <> arena, false)),
+k AS (SELECT player_tag, arena, cw, cl, ct, min(date) AS date FROM e GROUP BY player_tag, arena, cw, cl, ct),
+d AS (SELECT player_tag, arena, CAST(row_number() OVER o AS INTEGER) AS stay,
+             cw - coalesce(lag(cw) OVER o, 0) AS dw, cl - coalesce(lag(cl) OVER o, 0) AS dl,
+             ct - coalesce(lag(ct) OVER o, 0) AS dt
+      FROM k WINDOW o AS (PARTITION BY player_tag ORDER BY date)),
+n AS (SELECT *, coalesce(nullif(regexp_extract(arena, '''name'': ''([^'']*)''', 1), ''),
+                         nullif(regexp_extract(arena, '''name'': "([^"]*)"', 1), '')) AS arena_name FROM d)
+SELECT player_tag, stay, arena_name, 'wins' AS game_type, dw AS games_played, dt AS three_crown_wins_played
+FROM n WHERE arena_name IS NOT NULL
+UNION ALL
+SELECT player_tag, stay, arena_name, 'losses', dl, dt FROM n WHERE arena_name IS NOT NULL
+"""

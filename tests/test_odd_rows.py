@@ -20,6 +20,7 @@ CASES = [
     (players, "run_trophy_progress", "TROPHY_PROGRESS_SQL"),
     (players, "run_snapshot_deck_cost", "SNAPSHOT_DECK_COST_SQL"),
     (players, "run_arena_deck_cost", "ARENA_DECK_COST_SQL"),
+    (players, "run_arena_wins_losses", "ARENA_WINS_LOSSES_SQL"),
     (forum, "run_duplicate_clusters", "DUPLICATE_CLUSTERS_SQL"),
     (shop, "run_quarterly_best_sellers", "QUARTERLY_BEST_SELLERS_SQL"),
     (shop, "run_top_revenue_product", "TOP_REVENUE_PRODUCT_SQL"),

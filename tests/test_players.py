@@ -15,6 +15,7 @@ SQL_CASES = [
     ("run_trophy_progress", "TROPHY_PROGRESS_SQL"),
     ("run_snapshot_deck_cost", "SNAPSHOT_DECK_COST_SQL"),
     ("run_arena_deck_cost", "ARENA_DECK_COST_SQL"),
+    ("run_arena_wins_losses", "ARENA_WINS_LOSSES_SQL"),
 ]
 
 
