@@ -314,3 +314,15 @@ FROM n WHERE arena_name IS NOT NULL
 UNION ALL
 SELECT player_tag, stay, arena_name, 'losses', dl, dt FROM n WHERE arena_name IS NOT NULL
 """
+
+CARD_FREQUENCY_SQL = r"""
+WITH s AS (SELECT DISTINCT ON (player_tag, date) player_tag, currentDeck FROM player_snapshots),
+n AS (SELECT player_tag, unnest(list_concat(
+        regexp_extract_all(currentDeck, '''name'': (?:''([^'']*)''|"([^"]*)")', 1),
+        regexp_extract_all(currentDeck, '''name'': (?:''([^'']*)''|"([^"]*)")', 2))) AS card
+      FROM s WHERE currentDeck LIKE '[%]'),
+c AS (SELECT player_tag, card, count(*) AS n FROM n WHERE card <> '' GROUP BY player_tag, card),
+k AS (SELECT DISTINCT deck_cards, rarity, cost FROM card_catalog)
+SELECT c.player_tag, c.card, CAST(c.n AS BIGINT) AS count, k.rarity, k.cost
+FROM c JOIN k ON k.deck_cards = c.card
+"""

@@ -21,6 +21,7 @@ CASES = [
     (players, "run_snapshot_deck_cost", "SNAPSHOT_DECK_COST_SQL"),
     (players, "run_arena_deck_cost", "ARENA_DECK_COST_SQL"),
     (players, "run_arena_wins_losses", "ARENA_WINS_LOSSES_SQL"),
+    (players, "run_card_frequency", "CARD_FREQUENCY_SQL"),
     (forum, "run_duplicate_clusters", "DUPLICATE_CLUSTERS_SQL"),
     (shop, "run_quarterly_best_sellers", "QUARTERLY_BEST_SELLERS_SQL"),
     (shop, "run_top_revenue_product", "TOP_REVENUE_PRODUCT_SQL"),

@@ -16,6 +16,7 @@ SQL_CASES = [
     ("run_snapshot_deck_cost", "SNAPSHOT_DECK_COST_SQL"),
     ("run_arena_deck_cost", "ARENA_DECK_COST_SQL"),
     ("run_arena_wins_losses", "ARENA_WINS_LOSSES_SQL"),
+    ("run_card_frequency", "CARD_FREQUENCY_SQL"),
 ]
 
 
