@@ -305,3 +305,17 @@ SELECT CAST(g.i AS INTEGER) AS bin, g.mn + (g.i - 1) * (g.rng / g.bins) AS lo,
        CAST(coalesce(c.n, 0) AS BIGINT) AS count
 FROM g LEFT JOIN c ON c.bin = g.i
 """
+
+PRICE_DENSITY_BY_GRADE_SQL = """
+WITH x AS (SELECT grade, price FROM house_sales WHERE price IS NOT NULL),
+s AS (SELECT grade, count(*) AS n, stddev_samp(price) AS sd, min(price) AS mn, max(price) AS mx
+      FROM x GROUP BY grade HAVING count(*) >= 2 AND stddev_samp(price) > 0),
+b AS (SELECT *, sd * pow(n, -0.2) AS h FROM s),
+g AS (SELECT grade, n, h, mn - 3 * h AS lo, mx + 3 * h AS hi, unnest(range(1, 201)) AS point FROM b),
+v AS (SELECT grade, n, h, point, lo + (point - 1) * (hi - lo) / 199 AS value FROM g)
+SELECT v.grade, CAST(v.point AS INTEGER) AS point, v.value,
+       sum(exp(-0.5 * ((v.value - x.price) / v.h) * ((v.value - x.price) / v.h)))
+         / sqrt(2 * pi()) / (v.n * v.h) AS density
+FROM v JOIN x ON x.grade = v.grade
+GROUP BY v.grade, v.point, v.value, v.n, v.h
+"""

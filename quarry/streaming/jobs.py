@@ -96,3 +96,27 @@ def run_forum_votes_upsert(spark: SparkSession, source_dir: str) -> DataFrame:
 def run_player_latest_upsert(spark: SparkSession, source_dir: str) -> DataFrame:
     run = new_run_dir(spark, "latest-snapshot")
     return latest_snapshot_upsert(spark, read_table(spark, source_dir, "player_snapshots"), f"{run}/table")
+
+
+# The same final results stated as SQL (DuckDB dialect), over views named like the tables.
+FORUM_VOTES_UPSERT_SQL = """
+SELECT DISTINCT Id AS id, PostId AS post_id, VoteTypeId AS vote_type_id, UserId AS user_id,
+       CreationDate AS creation_date, BountyAmount AS bounty_amount
+FROM forum_votes
+"""
+
+SPAM_POSTS_STREAM_SQL = """
+WITH v AS (SELECT DISTINCT Id, PostId FROM forum_votes WHERE VoteTypeId = 12)
+SELECT v.Id AS vote_id, p.Id AS post_id, p.PostTypeId AS post_type_id, p.Score AS score,
+       p.OwnerUserId AS owner_user_id, u.DisplayName AS display_name, u.Reputation AS reputation
+FROM v JOIN forum_posts p ON p.Id = v.PostId JOIN forum_users u ON u.Id = p.OwnerUserId
+"""
+
+SNAPSHOT_STREAM_INGEST_SQL = """
+SELECT DISTINCT ON (player_tag, date) * FROM player_snapshots
+"""
+
+PLAYER_LATEST_UPSERT_SQL = """
+SELECT player_tag, name, date, arena, battleCount, wins, losses, trophies
+FROM (SELECT DISTINCT ON (player_tag) * FROM player_snapshots ORDER BY player_tag, date DESC)
+"""

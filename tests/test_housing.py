@@ -17,6 +17,7 @@ SQL_CASES = [
     ("run_house_feature_correlations", "HOUSE_FEATURE_CORRELATIONS_SQL", False),
     ("run_describe_columns", "DESCRIBE_COLUMNS_SQL", False),
     ("run_price_histogram", "PRICE_HISTOGRAM_SQL", False),
+    ("run_price_density_by_grade", "PRICE_DENSITY_BY_GRADE_SQL", False),
 ]
 
 

@@ -2,11 +2,13 @@ import os
 import uuid
 
 import numpy as np
+import pytest
 import pyarrow.parquet as pq
 from pyspark.sql import functions as F
 
 from quarry.plans import forum
 from quarry.streaming import jobs
+from tests.oracle import assert_same_rows
 
 
 def _split_files(path, folder, parts, shuffle_seed):
@@ -69,3 +71,13 @@ def test_latest_snapshot_upsert_ignores_older_rows(spark, sf001, scratch):
     latest = snaps.groupBy("player_tag").agg(F.max("date").alias("date"))
     joined = got.join(latest, ["player_tag", "date"])
     assert got.count() == latest.count() == joined.count()
+
+
+@pytest.mark.parametrize("fn,sql", [
+    ("run_forum_votes_upsert", "FORUM_VOTES_UPSERT_SQL"),
+    ("run_spam_posts_stream", "SPAM_POSTS_STREAM_SQL"),
+    ("run_snapshot_stream_ingest", "SNAPSHOT_STREAM_INGEST_SQL"),
+    ("run_player_latest_upsert", "PLAYER_LATEST_UPSERT_SQL"),
+])
+def test_incremental_jobs_match_sql(spark, sf001, fn, sql):
+    assert assert_same_rows(getattr(jobs, fn)(spark, sf001), getattr(jobs, sql), sf001) > 0
