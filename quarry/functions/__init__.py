@@ -14,10 +14,12 @@ from quarry.functions.scalar import (
     substring_number,
     regex_capture,
     email_domain,
+    record,
     record_field,
     record_list,
     record_list_field,
     record_list_mean,
+    list_mean,
     slug_path,
     floor_to,
     safe_ratio,
@@ -41,10 +43,12 @@ __all__ = [
     "substring_number",
     "regex_capture",
     "email_domain",
+    "record",
     "record_field",
     "record_list",
     "record_list_field",
     "record_list_mean",
+    "list_mean",
     "slug_path",
     "floor_to",
     "safe_ratio",

@@ -14,8 +14,8 @@ from pyspark.sql import functions as F
 __all__ = [
     "col_of", "parse_money", "parse_date", "parse_timestamp", "format_date", "year_text",
     "month_text", "quarter_of", "weekday_name", "days_between", "substring_number",
-    "regex_capture", "email_domain", "record_field", "record_list", "record_list_field",
-    "record_list_mean", "slug_path", "floor_to", "safe_ratio", "weighted_index",
+    "regex_capture", "email_domain", "record", "record_field", "record_list", "record_list_field",
+    "record_list_mean", "list_mean", "slug_path", "floor_to", "safe_ratio", "weighted_index",
     "case_label", "cut", "recode",
 ]
 
@@ -97,6 +97,15 @@ def email_domain(c: Column | str) -> Column:
     return F.regexp_replace(col_of(c), r"^.*@(.*)\.com$", "$1")
 
 
+def record(c: Column | str, fields: Mapping[str, str]) -> Column:
+    """Parse record text with single or double quotes into a struct of ``fields``.
+
+    Junk and empty text give NULL fields.
+    """
+    ddl = ", ".join(f"`{k}` {v}" for k, v in fields.items())
+    return F.from_json(col_of(c), ddl, {"allowSingleQuotes": "true", "mode": "PERMISSIVE"})
+
+
 def record_field(c: Column | str, name: str, dtype: str = "string") -> Column:
     """One field of a record written as text with single or double quotes.
 
@@ -128,9 +137,14 @@ def record_list_mean(c: Column | str, name: str) -> Column:
 
     NULL for junk, an empty list, or a list where no record has the field.
     """
-    values = F.array_compact(record_list_field(c, name, "double"))
-    total = F.aggregate(values, F.lit(0.0), lambda acc, x: acc + x)
-    return F.try_divide(total, F.size(values).cast("double"))
+    return list_mean(F.array_compact(record_list_field(c, name, "double")))
+
+
+def list_mean(values: Column | str) -> Column:
+    """Mean of a numeric array without NULL elements; NULL for an empty or NULL array."""
+    arr = col_of(values)
+    total = F.aggregate(arr, F.lit(0.0), lambda acc, x: acc + x)
+    return F.try_divide(total, F.size(arr).cast("double"))
 
 
 def slug_path(c: Column | str, prefix: str = "", suffix: str = "") -> Column:

@@ -16,7 +16,8 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from quarry.functions import record_field, record_list_field, record_list_mean, safe_ratio, slug_path
+from quarry.functions import (list_mean, record, record_field, record_list_field, safe_ratio,
+                              slug_path)
 from quarry.operators.joins import broadcast_if_small, join_band
 from quarry.operators.windows import chunked_row_number, neighbour_values
 from quarry.sources.catalog import save_table, stored_row_counts
@@ -67,12 +68,18 @@ def battle_range(raw: DataFrame) -> DataFrame:
 
 def snapshot_deck_cost(raw: DataFrame, lo=None, hi=None) -> DataFrame:
     """Arena name and mean card cost per snapshot; snapshots without a cost are dropped."""
-    # Parse first, then de-duplicate the few parsed columns instead of the deck text.
+    # Each text is parsed once: the arena into (name, id), the deck into its costs. The
+    # parsed columns, not the deck text, are then de-duplicated.
     parsed = _in_range(raw, lo, hi).select(
-        "player_tag", F.col("name").alias("player_name"), "date", arena_name().alias("arena_name"),
-        record_field("arena", "id", "bigint").alias("arena_id"),
-        record_list_mean("currentDeck", "elixirCost").alias("average_deck_cost"))
-    return parsed.filter(F.col("average_deck_cost").isNotNull()).distinct()
+        "player_tag", F.col("name").alias("player_name"), "date",
+        record("arena", {"name": "string", "id": "bigint"}).alias("_arena"),
+        F.array_compact(record_list_field("currentDeck", "elixirCost", "double")).alias("_costs"))
+    # Snapshots without a mean are dropped by exploding a one-element array that is
+    # emptied when the mean is NULL. A filter here would be pushed below the parse and
+    # make it run again.
+    kept = F.explode(F.filter(F.array(list_mean("_costs")), lambda v: v.isNotNull()))
+    return parsed.select("player_tag", "player_name", "date", F.col("_arena.name").alias("arena_name"),
+                         F.col("_arena.id").alias("arena_id"), kept.alias("average_deck_cost")).distinct()
 
 
 def arena_deck_cost(raw: DataFrame, lo=None, hi=None) -> DataFrame:

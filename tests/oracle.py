@@ -42,15 +42,25 @@ def duckdb_rows(sql: str, table_dir: str) -> tuple[list[str], list[tuple]]:
     return cols, cur.fetchall()
 
 
-def assert_same_rows(df, sql: str, table_dir: str, digits: int = 6, ordered: bool = False):
-    """Same column names and the same multiset of rows (floats rounded); optionally same order."""
+def _close(a, b) -> bool:
+    if isinstance(a, float) and isinstance(b, float):
+        return math.isclose(a, b, rel_tol=1e-9, abs_tol=1e-9)
+    if isinstance(a, tuple) and isinstance(b, tuple):
+        return len(a) == len(b) and all(_close(x, y) for x, y in zip(a, b))
+    return a == b
+
+
+def assert_same_rows(df, sql: str, table_dir: str, digits: int = 12, ordered: bool = False):
+    """Same column names and the same multiset of rows (floats equal to about 1e-9); optionally
+    the same order."""
     cols, expected = duckdb_rows(sql, table_dir)
     assert df.columns == cols, (df.columns, cols)
     got = [tuple(_norm(v, digits) for v in r) for r in df.collect()]
     exp = [tuple(_norm(v, digits) for v in r) for r in expected]
     if not ordered:
-        got, exp = sorted(got, key=_key), sorted(exp, key=_key)
+        coarse = lambda row: _key(tuple(_norm(v, 4) for v in row))
+        got, exp = sorted(got, key=coarse), sorted(exp, key=coarse)
     assert len(got) == len(exp), (len(got), len(exp))
     for g, e in zip(got, exp):
-        assert g == e, (g, e)
+        assert _close(g, e), (g, e)
     return len(got)
