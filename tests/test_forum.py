@@ -103,3 +103,23 @@ def test_null_profile_matches_sql(spark, sf001):
 
 def test_duplicate_clusters_match_sql(spark, sf001):
     assert assert_same_rows(forum.run_duplicate_clusters(spark, sf001), forum.DUPLICATE_CLUSTERS_SQL, sf001) > 0
+
+
+def test_top_answerers_ignore_ownerless_answers_and_break_ties_by_id(spark):
+    posts = spark.createDataFrame([(1, 2, None, 50), (2, 2, 7, 5), (3, 2, 3, 5), (4, 1, 9, 99), (5, 2, 8, 1)],
+                                  "Id long, PostTypeId int, OwnerUserId long, CommentCount int")
+    users = spark.createDataFrame([(u, f"u{u}", None, 1, None) for u in (3, 7, 8, 9)],
+                                  "Id long, DisplayName string, Location string, Reputation int, "
+                                  "CreationDate timestamp_ntz")
+    got = [(r.display_name, r.total_comment_count) for r in forum.top_commented_answerers(posts, users, 2).collect()]
+    assert got == [("u3", 5), ("u7", 5)]
+
+
+def test_duplicate_authors_threshold_is_strict(spark):
+    links = spark.createDataFrame([(i, 100, 3) for i in range(3)] + [(i, 200, 3) for i in range(2)],
+                                  "PostId long, RelatedPostId long, LinkTypeId int")
+    posts = spark.createDataFrame([(100, 1), (200, 2)], "Id long, OwnerUserId long")
+    users = spark.createDataFrame([(1, "a", 0, 0, 1), (2, "b", 0, 0, 1)],
+                                  "Id long, DisplayName string, UpVotes int, DownVotes int, Reputation int")
+    got = [(r.id, r.duplicated_questions_count) for r in forum.most_duplicated_authors(links, posts, users, 2).collect()]
+    assert got == [(1, 3)]

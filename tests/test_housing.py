@@ -93,3 +93,10 @@ def test_average_rank_ties(spark):
     df = df.withColumn("date", df.id.cast("string"))
     got = {r.id: r.price_rank for r in housing.house_price_ranks(df).collect()}
     assert got == {1: 1.0, 2: 2.5, 3: 2.5, 4: 4.0, 5: None}
+
+
+def test_zip_threshold_is_strict(spark):
+    rows = [(1, "20140101T000000", 100.0 * i) for i in range(3)] + [(2, "20150101T000000", 5.0)] * 2
+    df = spark.createDataFrame(rows, "zipcode int, date string, price double")
+    got = {(r.zipcode, r.year): (r.median_price, r.sd_price) for r in housing.zip_price_by_year(df, 2).collect()}
+    assert got == {(1, 2014): (100.0, 100.0)}

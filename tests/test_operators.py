@@ -229,3 +229,13 @@ def test_density_with_bins_is_close_to_exact(spark):
     exact = {r.point: r.density for r in stats.kernel_density(df, "x").collect()}
     binned = {r.point: r.density for r in stats.kernel_density(df, "x", bin_width=0.5).collect()}
     assert max(abs(exact[p] - binned[p]) for p in exact) < 0.02 * max(exact.values())
+
+
+def test_standard_scale_uses_population_deviation_of_train_rows(spark):
+    from quarry.operators import classify
+    df = spark.createDataFrame([(1, 1.0, "train"), (2, 3.0, "train"), (3, 5.0, "test")],
+                               "k int, x double, split string")
+    got = {r.k: r.scaled for r in classify.standard_scale(df, "x").collect()}
+    assert got == {1: -1.0, 2: 1.0, 3: 3.0}
+    const = spark.createDataFrame([(1, 2.0, "train"), (2, 4.0, "test")], "k int, x double, split string")
+    assert {r.k: r.scaled for r in classify.standard_scale(const, "x").collect()} == {1: 0.0, 2: 2.0}
