@@ -7,7 +7,7 @@
 3. Inside each bucket documents are numbered and cut into batches of ``budget`` padded words.
 
 Null and empty texts have length 0 and fill batches of the smallest bucket. A document longer
-than the budget is a batch of its own. An empty input gives an empty result. Ids must be distinct.
+than the budget is a batch of its own. An empty input gives an empty result. Repeated ids are documents of their own.
 """
 
 from __future__ import annotations
@@ -47,14 +47,15 @@ def best_boundaries(lengths: np.ndarray, counts: np.ndarray, buckets: int) -> li
 
 
 def length_batches(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", buckets: int = 16,
-                   budget: int = 65_536) -> DataFrame:
-    """One row per document: id, ``length`` in words, ``bucket``, ``padded_length``, ``batch`` and ``slot``.
+                   budget: int = 65_536, keep: tuple[str, ...] = ()) -> DataFrame:
+    """One row per document: id, ``length`` in words, ``bucket``, ``padded_length``, ``batch``, ``slot``, ``keep``.
 
-    Batches are numbered from 0 in each bucket, slots from 0 in each batch.
+    Batches are numbered from 0 in each bucket, slots from 0 in each batch. ``keep`` names
+    columns of the documents to carry along.
     """
     spark = docs.sparkSession
     run = new_run_dir(spark, "length-batches")
-    docs.select(F.col(id_col).alias("_id"), word_count(F.col(text_col)).alias("length")).write.parquet(f"{run}/lengths")
+    docs.select(F.col(id_col).alias("_id"), word_count(F.col(text_col)).alias("length"), *keep).write.parquet(f"{run}/lengths")
     step = F.when(F.col("length") <= 256, F.lit(1)).otherwise(
         F.pow(F.lit(2.0), F.ceil(F.log2(F.greatest("length", F.lit(2)))) - 8)).cast("long")
     lengths = spark.read.parquet(f"{run}/lengths").withColumn("_up", F.ceil(F.col("length") / step) * step)
@@ -67,11 +68,11 @@ def length_batches(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
               .withColumn("padded_length", F.element_at(F.array(*[F.lit(b).cast("long") for b in bounds]), F.col("bucket") + 1)))
     earlier = placed.groupBy("bucket", "_run").agg(F.count("*").alias("_docs"))
     earlier = earlier.withColumn("_before", F.sum("_docs").over(Window.partitionBy("bucket").orderBy("_run")) - F.col("_docs"))
-    number = F.row_number().over(Window.partitionBy("bucket", "_run").orderBy("_id")) - 1 + F.col("_before")
+    number = F.row_number().over(Window.partitionBy("bucket", "_run").orderBy("_id", "length")) - 1 + F.col("_before")
     room = F.greatest(F.lit(1), F.floor(F.lit(budget) / F.greatest("padded_length", F.lit(1))))
     return (placed.join(earlier.drop("_docs"), ["bucket", "_run"]).withColumn("_number", number)
             .select(F.col("_id").alias(id_col), "length", "bucket", "padded_length",
-                    F.floor(F.col("_number") / room).alias("batch"), F.pmod("_number", room).alias("slot")))
+                    F.floor(F.col("_number") / room).alias("batch"), F.pmod("_number", room).alias("slot"), *keep))
 
 
 def run_length_batches(spark: SparkSession, source_dir: str) -> DataFrame:
