@@ -225,51 +225,56 @@ def repeated_spans(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
     return spans.unionByName(partly).unionByName(crowded)
 
 
-def _remove(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Turn (id, text, spans) into (id, kept bytes, length, removed, spans removed)."""
-    for batch in batches:
-        ids, spans, out = batch.column(0), batch.column(2).to_pylist(), []
-        for a, b, data, offsets in text_chunks(batch.column(1)):
-            raw = data.tobytes()
-            for i in range(a, b):
-                text, merged = raw[offsets[i - a]:offsets[i - a + 1]], []
-                for start, end in sorted((s["start"], s["end"]) for s in spans[i] or ()):
-                    if merged and start <= merged[-1][1]:
-                        merged[-1][1] = max(merged[-1][1], end)
-                    else:
-                        merged.append([start, end])
-                cuts = [0, *(x for span in merged for x in span), len(text)]
-                kept = b"".join(text[x:y] for x, y in zip(cuts[::2], cuts[1::2], strict=True))
-                out.append((kept, len(text), len(text) - len(kept), len(merged), hashlib.sha256(kept).hexdigest()))
-            kept, size, removed, count, digest = zip(*out, strict=True)
-            yield pa.RecordBatch.from_arrays(
-                [ids.slice(a, b - a), pa.array(kept, pa.binary()), pa.array(size, pa.int64()), pa.array(removed, pa.int64()),
-                 pa.array(count, pa.int64()), pa.array(digest)], ["id", "kept", "n_bytes", "n_removed", "n_spans", "kept_sha256"])
-            out = []
-
-
-def remove_repeated(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", **options) -> DataFrame:
-    """One row per document: id, ``kept`` (binary), ``n_bytes``, ``n_removed``, ``n_spans`` and ``kept_sha256``."""
+REPORT = "id long, n_bytes long, n_removed long, n_spans long, kept_sha256 string"
+
+
+def _remove(with_text: bool):
+    """Turn (id, text, spans) into the rows of ``REPORT``, with the kept text if asked for."""
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            spans = batch.column(2).to_pylist()
+            for a, b, data, offsets in text_chunks(batch.column(1)):
+                raw, out = data.tobytes(), []
+                for i in range(a, b):
+                    text, merged = raw[offsets[i - a]:offsets[i - a + 1]], []
+                    for start, end in sorted((s["start"], s["end"]) for s in spans[i] or ()):
+                        if merged and start <= merged[-1][1]:
+                            merged[-1][1] = max(merged[-1][1], end)
+                        else:
+                            merged.append([start, end])
+                    cuts = [0, *(x for span in merged for x in span), len(text)]
+                    kept = b"".join(text[x:y] for x, y in zip(cuts[::2], cuts[1::2], strict=True))
+                    row = (len(text), len(text) - len(kept), len(merged), hashlib.sha256(kept).hexdigest())
+                    out.append((*row, kept.decode("utf-8", "ignore")) if with_text else row)
+                columns = [batch.column(0).slice(a, b - a), *map(pa.array, zip(*out, strict=True))]
+                yield pa.RecordBatch.from_arrays(columns, ["id", "n_bytes", "n_removed", "n_spans", "kept_sha256", "kept"][:len(columns)])
+    return run
+
+
+def remove_repeated(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", with_text: bool = False,
+                    **options) -> DataFrame:
+    """One row per document: id, ``n_bytes``, ``n_removed``, ``n_spans``, ``kept_sha256`` and, if asked for, ``kept``.
+
+    The checksum is that of the remaining bytes; ``kept`` leaves out characters cut in half.
+    """
     spans = (repeated_spans(docs, id_col, text_col, **options).groupBy("id")
              .agg(F.collect_list(F.struct("start", "end")).alias("_spans")))
     texts = docs.select(F.col(id_col).cast("long").alias("id"), F.col(text_col).alias("text"))
     return (texts.join(spans, "id", "left").select("id", "text", "_spans")
-            .mapInArrow(_remove, "id long, kept binary, n_bytes long, n_removed long, n_spans long, kept_sha256 string")
-            .withColumnRenamed("id", id_col))
+            .mapInArrow(_remove(with_text), REPORT + ", kept string" * with_text).withColumnRenamed("id", id_col))
 
 
 def drop_repeated_passages(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", **options) -> DataFrame:
     """The documents without their repeated passages; those that lose all their words go.
 
-    Characters cut in half at the edge of a passage are dropped. Documents that had no words stay.
+    Documents that had no words before stay. Columns stay as they are.
     """
-    kept = remove_repeated(docs, id_col, text_col, **options).filter("n_removed > 0").select(
-        F.col(id_col), F.expr("replace(decode(kept, 'UTF-8'), '�', '')").alias("_kept"))
-    text = F.coalesce("_kept", text_col)
+    kept = (remove_repeated(docs, id_col, text_col, with_text=True, **options)
+            .select(F.col(id_col), F.when(F.col("n_removed") > 0, F.col("kept")).alias("_kept")))
     return (docs.join(kept, id_col, "left").filter(F.col("_kept").isNull() | F.col("_kept").rlike(r"[^\x20\x09-\x0D]"))
-            .withColumn(text_col, text).select(*docs.columns))
+            .withColumn(text_col, F.coalesce("_kept", text_col)).select(*docs.columns))
 
 
 def run_repeated_passages(spark: SparkSession, source_dir: str) -> DataFrame:
     """What is left of every document without strings of 200 bytes that occur more than once."""
-    return remove_repeated(read_table(spark, source_dir, "documents")).drop("kept")
+    return remove_repeated(read_table(spark, source_dir, "documents"))
