@@ -5,8 +5,8 @@
 2. A SuperMinHash signature is cut into bands; documents that share a band meet in a bucket.
 3. Every bucket member is compared with the bucket's smallest id on full shingle sets, so a
    bucket of n documents costs n comparisons, not n * n. Members that stay in another group
-   than that centre are then compared with all members of other groups, so no link between
-   groups that share a bucket is lost.
+   than that centre are then compared with all other members, block by block inside tasks, so
+   no link between groups that share a bucket is lost and only links leave the tasks.
 4. Confirmed links are grouped by union-find.
 
 Two texts at the threshold share no band with a probability below one in a million.
@@ -28,6 +28,7 @@ from quarry.session import new_run_dir
 from quarry.sources.files import read_table
 
 BANDS, ROWS = 25, 5
+BLOCK = 500
 PROFILE = "id long, n_shingles long, set_a long, set_b long, bands array<long>"
 
 
@@ -154,6 +155,66 @@ def _confirm(pairs: DataFrame, texts: DataFrame, width: int, percent: int) -> Da
             .mapInArrow(_compare(width, percent), "a long, b long"))
 
 
+def linked_pairs(left: list[np.ndarray], right: list[np.ndarray], percent: int) -> np.ndarray:
+    """Which sets of ``left`` (rows) and ``right`` (columns) are similar enough.
+
+    Intersections are counted as products of 0/1 matrices over the hashes that both sides hold.
+    """
+    one, two = np.concatenate(left), np.concatenate(right)
+    shared = np.intersect1d(one, two)
+    both = np.zeros((len(left), len(right)), dtype=np.float32)
+
+    def places(values: np.ndarray, sets: list[np.ndarray]) -> tuple[np.ndarray, np.ndarray]:
+        at = np.searchsorted(shared, values)
+        known = (at < len(shared)) & (shared[np.minimum(at, len(shared) - 1)] == values)
+        row = np.repeat(np.arange(len(sets)), [len(s) for s in sets])[known]
+        order = np.argsort(at[known], kind="stable")
+        return row[order], at[known][order]
+
+    if len(shared):
+        (row_a, at_a), (row_b, at_b) = places(one, left), places(two, right)
+        for start in range(0, len(shared), 4096):
+            flags = []
+            for rows, at, count in ((row_a, at_a, len(left)), (row_b, at_b, len(right))):
+                a, b = np.searchsorted(at, (start, start + 4096))
+                flag = np.zeros((count, min(4096, len(shared) - start)), dtype=np.float32)
+                flag[rows[a:b], at[a:b] - start] = 1
+                flags.append(flag)
+            both += flags[0] @ flags[1].T
+    sizes = np.add.outer([float(len(s)) for s in left], [float(len(s)) for s in right])
+    return 100 * both.astype(np.float64) >= percent * (sizes - both)
+
+
+def _compare_blocks(width: int, percent: int):
+    """Compare the rows of every block with ``apart`` set with its other rows; rows come in block order."""
+    def links(rows: pa.Table) -> pa.RecordBatch:
+        column, sets = rows.column("text"), []
+        for _, _, data, offsets in text_chunks(column):
+            values, bounds = shingle_sets(data, offsets, width)
+            sets += np.split(values, bounds[1:-1])
+        ids, group, apart = (rows.column(c).to_numpy() for c in ("id", "component", "apart"))
+        one, two = np.flatnonzero(apart), np.flatnonzero(~apart)
+        a = b = np.zeros(0, dtype=np.int64)
+        if len(one) and len(two):
+            a, b = np.nonzero(linked_pairs([sets[i] for i in one], [sets[i] for i in two], percent)
+                              & (group[one][:, None] != group[two]))
+        return pa.RecordBatch.from_arrays([pa.array(ids[one[a]]), pa.array(ids[two[b]])], ["a", "b"])
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        waiting = None
+        for batch in batches:
+            table = pa.Table.from_batches([batch])
+            table = pa.concat_tables([waiting, table]) if waiting else table
+            block = table.column("block").to_numpy()
+            cuts = [0, *(np.flatnonzero(block[1:] != block[:-1]) + 1).tolist()]
+            for a, b in zip(cuts[:-1], cuts[1:], strict=True):
+                yield links(table.slice(a, b - a))
+            waiting = table.slice(cuts[-1])
+        if waiting:
+            yield links(waiting)
+    return run
+
+
 def near_duplicate_groups(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
                           width: int = 5, percent: int = 80) -> DataFrame:
     """One row per document: id, ``n_shingles`` and ``component_id``, the smallest id of its group.
@@ -191,13 +252,17 @@ def near_duplicate_groups(docs: DataFrame, id_col: str = "doc_id", text_col: str
               .select("bucket", "id", F.coalesce("component", "id").alias("component"),
                       F.coalesce("_centre", "centre").alias("_centre"), "centre"))
     placed = stored(placed, "placed")
-    apart = placed.filter("component <> _centre").select(
-        "bucket", F.col("id").alias("a"), F.col("component").alias("_a"))
-    others = placed.filter("id <> centre").select("bucket", F.col("id").alias("b"), F.col("component").alias("_b"))
-    rest = (apart.join(others, "bucket").filter("_a <> _b")
-            .select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")).distinct()
-            .join(stars, ["a", "b"], "left_anti"))
-    late = stored(_confirm(rest, texts, width, percent), "late-links")
+    is_apart = F.col("component") != F.col("_centre")
+    blocks = (placed.groupBy("bucket").agg(F.count_if(is_apart).alias("_apart"), F.count("*").alias("_all"))
+              .filter("_apart > 0").select("bucket", F.ceil(F.col("_apart") / BLOCK).alias("_m"), F.ceil(F.col("_all") / BLOCK).alias("_n")))
+    inside = placed.join(blocks, "bucket")
+    own = lambda parts: F.pmod(F.xxhash64("id"), parts)
+    every = lambda parts: F.explode(F.sequence(F.lit(0).cast("long"), F.col(parts) - 1))
+    tested = (inside.filter(is_apart).select("bucket", "id", "component", F.lit(True).alias("apart"), own("_m").alias("_i"), every("_n").alias("_j"))
+              .unionByName(inside.filter("id <> centre").select("bucket", "id", "component", F.lit(False).alias("apart"), every("_m").alias("_i"), own("_n").alias("_j"))))
+    late = stored(tested.select(F.xxhash64("bucket", "_i", "_j").alias("block"), "id", "component", "apart").join(texts, "id")
+                  .repartition("block").sortWithinPartitions("block")
+                  .mapInArrow(_compare_blocks(width, percent), "a long, b long"), "late-links")
     if late.limit(1).count():
         groups = connected_components(links.unionByName(late), "a", "b")
 
