@@ -12,6 +12,7 @@ from __future__ import annotations
 import os
 import zlib
 from collections.abc import Iterator
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -24,14 +25,16 @@ from quarry.session import new_run_dir
 from quarry.sources.files import read_table
 
 CACHED_PIECES = 200_000
+STOP = np.isin(np.arange(256), list(b",.!?;:$%&*#|"))
 FILE_SCHEMA = "doc_id long, shard int, shard_start long, n_tokens long, ids array<int>"
 
 
 class PieceEncoder:
     """Encodes whole texts, handing each distinct piece of text to the tokenizer once.
 
-    Byte-level BPE never joins text across a single space that stands between two visible
-    characters, so texts are split before such spaces and the pieces' ids are joined again.
+    Byte-level BPE never joins text across a single space or line feed that stands between two
+    visible characters, nor a letter and a stop after it. Texts are split before such spaces and
+    stops and around such line feeds, and the pieces' ids are joined again.
     """
 
     def __init__(self, tokenizer_file: str):
@@ -53,19 +56,27 @@ class PieceEncoder:
             self.known.update(zip(new, range(len(self.ends) - 1, len(self.ends) - 1 + len(new)), strict=True))
             sizes = np.fromiter(map(len, coded), dtype=np.int64, count=len(coded))
             self.ends = np.concatenate((self.ends, self.ends[-1] + np.cumsum(sizes)))
-            self.ids = np.concatenate((self.ids, np.concatenate(coded).astype(np.int32)))
+            self.ids = np.concatenate((self.ids, np.fromiter(chain.from_iterable(coded), dtype=np.int32, count=int(sizes.sum()))))
         return np.fromiter(map(self.known.__getitem__, pieces), dtype=np.int64, count=len(pieces))
 
     def encode(self, data: np.ndarray, offsets: np.ndarray, end_id: int) -> tuple[np.ndarray, np.ndarray]:
         """Ids of all documents end to end, each closed by ``end_id``, and their offsets."""
-        cuts = np.flatnonzero((data[1:-1] == 0x20) & ~SPACE[data[:-2]] & ~SPACE[data[2:]]) + 1
-        cuts = np.union1d(cuts, offsets)
+        cut = np.zeros(len(data) + 1, dtype=bool)
+        if len(data) > 2:
+            alone = SPACE[data[1:-1]] & ~SPACE[data[:-2]] & ~SPACE[data[2:]]
+            line = alone & (data[1:-1] == 0x0A)
+            letter = (data[:-1] | 32) - np.uint8(97) < 26
+            cut[1:-2] = (alone & (data[1:-1] == 0x20)) | line
+            cut[2:-1] |= line
+            cut[1:-1] |= letter & STOP[data[1:]]
+        cut[offsets] = True
+        cuts = np.flatnonzero(cut)
         lengths = np.zeros(len(offsets) - 1, dtype=np.int64)
         if len(cuts) < 2:
             return np.full(len(lengths), end_id, dtype=np.int32), np.arange(len(offsets))
         pieces = pa.StringArray.from_buffers(len(cuts) - 1, pa.py_buffer(cuts.astype(np.int32)), pa.py_buffer(
             np.ascontiguousarray(data))).dictionary_encode()
-        number = self._numbers(pieces.dictionary.to_pylist())[pieces.indices.to_numpy()]
+        number = self._numbers(pieces.dictionary.to_numpy(zero_copy_only=False).tolist())[pieces.indices.to_numpy()]
         first, sizes = self.ends[number], self.ends[number + 1] - self.ends[number]
         done = np.concatenate(([0], np.cumsum(sizes)))
         tokens = self.ids[np.repeat(first - done[:-1], sizes) + np.arange(done[-1])]
