@@ -10,7 +10,8 @@
 4. Confirmed links are grouped by union-find.
 
 Two texts at the threshold share no band with a probability below one in a million.
-Null and empty texts have an empty set and are linked with nothing. Ids must be distinct.
+Null and empty texts have an empty set and are linked with nothing. Rows without an id are left out;
+other ids must be distinct.
 """
 
 from __future__ import annotations
@@ -229,12 +230,12 @@ def near_duplicate_groups(docs: DataFrame, id_col: str = "doc_id", text_col: str
         df.write.parquet(f"{run}/{name}")
         return spark.read.parquet(f"{run}/{name}")
 
-    texts = docs.select(F.col(id_col).cast("long").alias("id"), F.col(text_col).alias("text"))
+    texts = docs.filter(F.col(id_col).isNotNull()).select(F.col(id_col).cast("long").alias("id"), F.col(text_col).alias("text"))
     profiles = stored(texts.mapInArrow(_profiles(width), PROFILE), "profiles")
     filled = profiles.filter("n_shingles > 0")
     classes = filled.groupBy("set_a", "set_b", "n_shingles").agg(F.min("id").alias("rep"))
     members = stored(filled.select("id", "set_a", "set_b", "n_shingles")
-                     .join(classes, ["set_a", "set_b", "n_shingles"]).select("id", "rep"), "members")
+                     .join(classes, ["set_a", "set_b", "n_shingles"]).select("id", "n_shingles", "rep"), "members")
 
     heads = members.filter("id = rep").select("id")
     buckets = (filled.select("id", F.explode("bands").alias("bucket")).join(heads, "id", "left_semi"))
@@ -266,10 +267,11 @@ def near_duplicate_groups(docs: DataFrame, id_col: str = "doc_id", text_col: str
     if late.limit(1).count():
         groups = connected_components(links.unionByName(late), "a", "b")
 
-    return (profiles.select("id", "n_shingles").join(members, "id", "left")
+    empty = profiles.filter("n_shingles = 0").select("id", "n_shingles", F.col("id").alias("rep"))
+    return (members.unionByName(empty)
             .join(groups.withColumnRenamed("node", "rep"), "rep", "left")
             .select(F.col("id").alias(id_col), "n_shingles",
-                    F.coalesce("component", "rep", "id").alias("component_id")))
+                    F.coalesce("component", "rep").alias("component_id")))
 
 
 def drop_near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",

@@ -16,7 +16,7 @@ checkpoint folder and read in sequence. An anchor shared by more than ``crowd``
 is settled by grouped counts of its single strings instead, so no task holds an unbounded group.
 
 Null text is empty. Matches never cross documents, may overlap and may lie in one document.
-Ids must be distinct. An empty input gives an empty result.
+Rows without an id are left out; other ids must be distinct. An empty input gives an empty result.
 """
 
 from __future__ import annotations
@@ -200,7 +200,7 @@ def repeated_spans(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
         df.write.option("compression", "zstd").parquet(f"{run}/{name}")
         return spark.read.parquet(f"{run}/{name}")
 
-    texts = docs.select(F.col(id_col).cast("long").alias("id"), F.col(text_col).alias("text"))
+    texts = docs.filter(F.col(id_col).isNotNull()).select(F.col(id_col).cast("long").alias("id"), F.col(text_col).alias("text"))
     phrases = stored(texts.mapInArrow(_phrases(length), PHRASE), "phrases")
     seen = phrases.groupBy("core").agg(F.count("*").alias("_n")).filter("_n > 1").select("core")
     repeated = stored(phrases.join(seen, "core", "left_semi"), "repeated")
@@ -259,7 +259,7 @@ def remove_repeated(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
     """
     spans = (repeated_spans(docs, id_col, text_col, **options).groupBy("id")
              .agg(F.collect_list(F.struct("start", "end")).alias("_spans")))
-    texts = docs.select(F.col(id_col).cast("long").alias("id"), F.col(text_col).alias("text"))
+    texts = docs.filter(F.col(id_col).isNotNull()).select(F.col(id_col).cast("long").alias("id"), F.col(text_col).alias("text"))
     return (texts.join(spans, "id", "left").select("id", "text", "_spans")
             .mapInArrow(_remove(with_text), REPORT + ", kept string" * with_text).withColumnRenamed("id", id_col))
 

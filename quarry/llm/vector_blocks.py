@@ -17,10 +17,10 @@ FOUND = "query_id long, vec_id long, score {}"
 
 
 def usable_vectors(df: DataFrame, id_col: str, vector_col: str) -> DataFrame:
-    """Rows (id, vector of doubles) without null vectors and null or non-finite components."""
+    """Rows (id, vector of doubles) without null ids, null vectors and null or non-finite components."""
     vector = F.col(vector_col).cast("array<double>")
     finite = F.forall(vector, lambda x: x.isNotNull() & (F.abs(x) < float("inf")))
-    return df.filter(F.col(vector_col).isNotNull() & (F.size(vector_col) > 0) & finite).select(
+    return df.filter(F.col(id_col).isNotNull() & F.col(vector_col).isNotNull() & (F.size(vector_col) > 0) & finite).select(
         F.col(id_col).cast("long").alias("id"), vector.alias("vector"))
 
 

@@ -11,7 +11,8 @@ per frame (compressed size, plain size), then the number of frames, a zero byte
 magic 0x8F92EAB1; all little-endian.
 
 Of pages with equal payloads of at least ``min_revisit_bytes`` bytes the largest id is stored as
-a response and the others as revisits without payload. Null pages have an empty payload.
+a response and the others as revisits without payload. Null pages have an empty payload; rows without an id
+are left out.
 """
 
 from __future__ import annotations
@@ -144,7 +145,7 @@ def write_archives(pages: DataFrame, path: str, id_col: str = "page_id", url_col
     hadoop = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(f"{path}/bundles")
     hadoop.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).mkdirs(hadoop)
     payload = F.encode(F.coalesce(F.col(html_col), F.lit("")), "UTF-8")
-    rows = pages.select(F.col(id_col).cast("long").alias("page_id"), F.col(url_col).alias("url"),
+    rows = pages.filter(F.col(id_col).isNotNull()).select(F.col(id_col).cast("long").alias("page_id"), F.col(url_col).alias("url"),
                         F.col(html_col).alias("html"),
                         F.when(F.octet_length(payload) >= min_revisit_bytes, F.sha1(payload)).alias("_digest"))
     repeated = (rows.filter("_digest is not null").groupBy("_digest")
