@@ -83,13 +83,13 @@ def roc_curve(scored: DataFrame, label: str = "label", score: str = "score") ->
         F.try_divide((F.col("neg_before") + F.col("neg")).cast("double"), F.col("neg_total").cast("double")).alias("fpr"),
         F.try_divide((F.col("pos_before") + F.col("pos")).cast("double"), F.col("pos_total").cast("double")).alias("tpr"))
     origin = scored.sparkSession.createDataFrame([(None, 0.0, 0.0)], "threshold double, fpr double, tpr double")
-    return origin.unionByName(points)
+    return origin.unionByName(points).orderBy(F.col("threshold").desc_nulls_first())
 
 
 def roc_auc(scored: DataFrame, label: str = "label", score: str = "score") -> DataFrame:
     """Trapezoid area under the ROC curve; tied scores form one step. NULL without both classes."""
     groups = running_totals(_score_groups(scored, label, score), "score", ["pos"], descending=True)
-    agg = groups.agg(F.sum(F.col("neg") * (F.col("pos_before") + F.col("pos") / F.lit(2.0))).alias("_area"),
+    agg = groups.agg(F.sum(F.col("neg").cast("double") * (F.col("pos_before") + F.col("pos") / F.lit(2.0))).alias("_area"),
                      F.sum("pos").alias("_p"), F.sum("neg").alias("_n"))
-    return agg.select(F.try_divide(F.col("_area"), (F.col("_p") * F.col("_n")).cast("double"))
+    return agg.select(F.try_divide(F.col("_area"), F.col("_p").cast("double") * F.col("_n").cast("double"))
                       .alias("auc"))

@@ -8,7 +8,6 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from quarry.operators.joins import broadcast_if_small
 from quarry.operators.ordered import exact_quantiles, value_counts
 
 NUMERIC_TYPES = ("tinyint", "smallint", "int", "bigint", "float", "double")
@@ -234,9 +233,8 @@ def kernel_density(df: DataFrame, col: str, keys: Sequence[str] = (), grid: int
     if bin_width:
         source = df.withColumn(col, F.round(x / F.lit(float(bin_width))) * F.lit(float(bin_width)))
     counts = value_counts(source, col, keys, "_c").withColumn("_x", F.col(col).cast("double"))
-    pts = broadcast_if_small(points)
     z = (F.col("value") - F.col("_x")) / F.col("_h")
-    contrib = counts.join(pts, keys) if keys else counts.crossJoin(pts)
+    contrib = counts.join(points, keys) if keys else counts.crossJoin(points)
     dens = (contrib.groupBy(*keys, "point", "value", "_n", "_h")
             .agg(F.sum(F.col("_c") * F.exp(F.lit(-0.5) * z * z)).alias("_k")))
     return dens.select(*keys, F.col("point").cast("int"), "value",

@@ -14,7 +14,6 @@ from pyspark.sql.types import (IntegerType, LongType, StringType, StructField, S
 
 from quarry.functions import format_date
 from quarry.operators.graph import connected_components
-from quarry.operators.reshape import compare_tables
 from quarry.operators.stats import null_profile
 from quarry.sources.catalog import ingest_checked, save_table, stored_row_counts
 from quarry.sources.files import read_table
@@ -64,13 +63,10 @@ def _post_with_owner(posts: DataFrame, users: DataFrame) -> DataFrame:
 def spam_posts(votes: DataFrame, posts: DataFrame, users: DataFrame) -> DataFrame:
     """One row per spam vote with the post it hit and that post's author.
 
-    Spam votes pile onto a few posts, so they are counted per post first; the join
-    then sees one row per post and the count is expanded back to one row per vote.
+    Votes stream past the posts one by one, so adaptive execution can split the posts
+    that draw very many of them.
     """
-    per_post = spam_votes(votes).groupBy("PostId").agg(F.count(F.lit(1)).alias("_votes"))
-    joined = per_post.join(_post_with_owner(posts, users), per_post["PostId"] == F.col("post_id"))
-    return (joined.select("*", F.explode(F.sequence(F.lit(1), F.col("_votes").cast("int"))).alias("_i"))
-            .select("post_id", "post_type_id", "score", "owner_user_id", "display_name", "reputation"))
+    return spam_posts_by_vote(votes, posts, users).drop("vote_id")
 
 
 def spam_posts_by_vote(votes: DataFrame, posts: DataFrame, users: DataFrame) -> DataFrame:
@@ -82,9 +78,14 @@ def spam_posts_by_vote(votes: DataFrame, posts: DataFrame, users: DataFrame) ->
 
 
 def spam_posts_crosscheck(votes: DataFrame, posts: DataFrame, users: DataFrame) -> DataFrame:
-    """Rows by which ``spam_posts`` differs from its one-row-per-post variant."""
-    per_vote = spam_posts(votes, posts, users)
-    return compare_tables(per_vote, per_vote.distinct())
+    """Rows by which ``spam_posts`` differs from its one-row-per-post variant.
+
+    The variant keeps one vote of each post, so the difference is every other vote.
+    """
+    listed = spam_posts_by_vote(votes, posts, users)
+    first = listed.groupBy("post_id").agg(F.min("vote_id").alias("_first"))
+    return (listed.join(first, "post_id").filter(F.col("vote_id") != F.col("_first"))
+            .select(F.lit("left").alias("side"), *[c for c in listed.columns if c != "vote_id"]))
 
 
 def most_duplicated_authors(links: DataFrame, posts: DataFrame, users: DataFrame,

@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 
 from quarry.functions import (list_mean, record, record_field, record_list_field, safe_ratio,
                               slug_path)
-from quarry.operators.joins import broadcast_if_small, join_band
+from quarry.operators.joins import join_band
 from quarry.operators.windows import chunked_row_number, neighbour_values
 from quarry.sources.catalog import save_table, stored_row_counts
 from quarry.sources.files import read_table
@@ -98,8 +98,7 @@ def card_frequency(raw: DataFrame, cards: DataFrame, lo=None, hi=None) -> DataFr
         "player_tag", "date", record_list_field("currentDeck", "name").alias("cards")).distinct()
     names = decks.select("player_tag", F.explode("cards").alias("card"))
     counts = names.groupBy("player_tag", "card").agg(F.count(F.lit(1)).alias("count"))
-    catalog = broadcast_if_small(cards.select(F.col("deck_cards").alias("card"), "rarity", "cost")
-                                 .distinct())
+    catalog = cards.select(F.col("deck_cards").alias("card"), "rarity", "cost").distinct()
     return counts.join(catalog, "card").select("player_tag", "card", "count", "rarity", "cost")
 
 

@@ -13,13 +13,12 @@ from pyspark.sql import functions as F
 
 from quarry.functions import (days_between, email_domain, month_text, quarter_of, weekday_name,
                               year_text)
-from quarry.operators.joins import broadcast_if_small
 from quarry.operators.ordered import exact_quantiles
 from quarry.operators.reshape import pivot_wide
 from quarry.operators.windows import top_per_group
 from quarry.sources.catalog import save_results, save_table, stored_row_counts
 from quarry.sources.files import read_table
-from quarry.session import new_run_dir
+from quarry.session import job_dir
 
 NOT_SHIPPED = "NULL"
 DATE_TEXT = r"^\d{4}-\d{2}-\d{2}$"
@@ -62,7 +61,7 @@ def quarterly_best_sellers(items: DataFrame, orders: DataFrame, customers: DataF
     units = (lines.groupBy("year", "quarter", "state", "product_id")
              .agg(F.sum("quantity").cast("bigint").alias("units")))
     best = top_per_group(units, ["year", "quarter", "state"], "units")
-    p = broadcast_if_small(products.select("product_id", "product_name", "model_year"))
+    p = products.select("product_id", "product_name", "model_year")
     return best.join(p, "product_id", "left").select(
         "year", "quarter", "state", "product_id", "units", "product_name", "model_year")
 
@@ -89,7 +88,7 @@ def top_revenue_product(items: DataFrame, products: DataFrame, orders: DataFrame
     kept = top_per_group(totals, ["year"], "revenue").select("product_id", "year")
     kept_lines = lines.join(kept, [lines["product_id"] == kept["product_id"],
                                    lines["year"].eqNullSafe(kept["year"])], "left_semi")
-    names = broadcast_if_small(products.select("product_id", "list_price", "product_name"))
+    names = products.select("product_id", "list_price", "product_name")
     return (kept_lines.join(names, ["product_id", "list_price"], "left")
             .select("year", "product_name").distinct())
 
@@ -147,13 +146,13 @@ def shipping_days_by_state(orders: DataFrame, customers: DataFrame,
 def weekday_discount(items: DataFrame, orders: DataFrame) -> DataFrame:
     """Quantity-weighted mean discount percentage per product and order weekday."""
     joined = items.join(orders.select("order_id", "order_date"), "order_id", "full")
-    lp, d = F.col("list_price"), F.col("discount")
-    pct = F.try_divide(lp - lp * (F.lit(1) - d), lp) * F.lit(100)
+    lp, d = F.col("list_price").cast("double"), F.col("discount").cast("double")
+    pct = F.try_divide(lp - lp * (F.lit(1.0) - d), lp) * F.lit(100)
     return (joined.select("product_id", weekday_name("order_date").alias("day_of_week"),
                           pct.alias("pct"), "quantity")
             .groupBy("product_id", "day_of_week")
             .agg(F.try_divide(F.sum(F.col("pct") * F.col("quantity")), F.sum("quantity"))
-                 .cast("double").alias("average_discount")))
+                 .alias("average_discount")))
 
 
 def customer_category_matrix(orders: DataFrame, items: DataFrame, products: DataFrame,
@@ -171,7 +170,8 @@ def customer_category_matrix(orders: DataFrame, items: DataFrame, products: Data
              .join(items.select("order_id", "product_id", "quantity", "list_price"), "order_id", "full")
              .join(p, ["product_id", "list_price"], "full"))
     if categories is None:
-        categories = sorted(r.category_name for r in p.select("category_name").distinct().collect())
+        categories = sorted(r.category_name for r in p.select("category_name").distinct().collect()
+                            if r.category_name is not None)
     levels = list(categories) + ["unknown"]
     category = F.coalesce(F.col("category_name"), F.lit("unknown"))
     units = {c: F.coalesce(F.sum(F.when(category == c, F.col("quantity"))), F.lit(0)).cast("bigint")
@@ -204,9 +204,9 @@ def order_analyses(spark: SparkSession, source_dir: str) -> dict[str, DataFrame]
 
 
 def bike_results_bundle(spark: SparkSession, source_dir: str, output: str | None = None) -> DataFrame:
-    """Write the nine order analyses under ``output`` (a fresh folder under the checkpoint
-    root by default), one folder per result; return the rows written per result."""
-    output = output or new_run_dir(spark, "bike_results")
+    """Write the nine order analyses under ``output`` (by default one lasting
+    folder per source, whose earlier bundle is replaced), one folder per result; return the rows written per result."""
+    output = output or job_dir(spark, "bike-results", f"{source_dir.rstrip('/')}/shop_orders.parquet")
     folders = save_results(order_analyses(spark, source_dir), output)
     return stored_row_counts(spark, {n: spark.read.parquet(f) for n, f in folders.items()}, "result")
 

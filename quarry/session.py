@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import hashlib
+import re
 import uuid
 
 from pyspark.sql import SparkSession
@@ -33,24 +35,38 @@ def build_session(app_name: str = "quarry", master: str | None = None,
     return builder.getOrCreate()
 
 
+def _shared_folder(spark: SparkSession) -> str:
+    """``spark.checkpoint.dir``, or on a local master a folder under the warehouse directory."""
+    sc = spark.sparkContext
+    configured = spark.conf.get("spark.checkpoint.dir", None) or sc.getConf().get("spark.checkpoint.dir", None)
+    if configured:
+        return configured.rstrip("/")
+    warehouse = spark.conf.get("spark.sql.warehouse.dir")
+    if warehouse.startswith(("file:", "/")) and not re.fullmatch(r"local(\[.*\])?", sc.master):
+        raise ValueError("set spark.checkpoint.dir to a folder that all executors share")
+    return warehouse.rstrip("/") + "/_quarry_checkpoints"
+
+
 def checkpoint_root(spark: SparkSession) -> str:
-    """The shared folder for checkpoints and intermediate tables.
+    """The shared folder for checkpoints and intermediate tables of this session."""
+    sc = spark.sparkContext
+    if not sc.getCheckpointDir():
+        sc.setCheckpointDir(_shared_folder(spark))
+    return sc.getCheckpointDir().rstrip("/")
 
-    Uses ``spark.checkpoint.dir`` (or a directory already set on the context). When
-    neither is set, a folder under the session's warehouse directory -- the storage
-    the catalog already writes tables to -- is registered as the checkpoint dir.
+
+def job_dir(spark: SparkSession, job: str, source: str) -> str:
+    """The lasting folder of one job over one source, the same in every session.
+
+    A folder as source is known by its path, so files may be added to it. A single file is
+    known by its size and time as well: a replaced file is a new source.
     """
-    sc = spark.sparkContext
-    current = sc.getCheckpointDir()
-    if current:
-        return current.rstrip("/")
-    configured = spark.conf.get("spark.checkpoint.dir", None) or sc.getConf().get(
-        "spark.checkpoint.dir", None)
-    if not configured:
-        warehouse = spark.conf.get("spark.sql.warehouse.dir")
-        configured = warehouse.rstrip("/") + "/_quarry_checkpoints"
-    sc.setCheckpointDir(configured)
-    return (sc.getCheckpointDir() or configured).rstrip("/")
+    hpath = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(source)
+    status = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).getFileStatus(hpath)
+    known = str(status.getPath())
+    if status.isFile():
+        known += f" {status.getLen()} {status.getModificationTime()}"
+    return f"{_shared_folder(spark)}/jobs/{job}-{hashlib.sha256(known.encode()).hexdigest()[:16]}"
 
 
 def new_run_dir(spark: SparkSession, label: str) -> str:

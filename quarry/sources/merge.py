@@ -1,19 +1,19 @@
 """Key-based merge (upsert) of delivery batches into a stored Parquet table.
 
-The stored table is partitioned by a hash bucket of the key. A merge reads only
-the buckets the batch touches (dynamic partition pruning on the bucket column),
-keeps one row per key, and rewrites just those buckets with dynamic partition
-overwrite. The work per batch therefore grows with the batch, not the table.
+The stored table is partitioned by a function of the key. A merge lists the partitions its
+batch touches, reads and rewrites only those, and keeps one row per key. With a partition
+that follows the order in which keys are given out, such as a range of ids, new rows touch
+few partitions and the work per batch follows the batch, not the table.
 """
 
 from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from quarry.session import checkpoint_root
+from quarry.session import new_run_dir, remove_own_folder
 
 BUCKET = "_bucket"
 
@@ -40,31 +40,38 @@ def keep_one_per_key(df: DataFrame, keys: Sequence[str], order: Sequence[str] =
             .select(*df.columns))
 
 
+def touched_partitions(spark: SparkSession, path: str, batch: DataFrame, column: str) -> DataFrame | None:
+    """The stored rows in the partitions that ``batch`` touches; None without a stored table.
+
+    The partition values are named in the filter, so other partitions are not read.
+    """
+    if not _path_exists(spark, path):
+        return None
+    values = [r[0] for r in batch.select(column).distinct().collect()]
+    return spark.read.parquet(path).filter(F.col(column).isin(values))
+
+
 def merge_by_key(spark: SparkSession, batch: DataFrame, path: str, keys: Sequence[str],
-                 order: Sequence[str] = (), buckets: int = 64) -> DataFrame:
-    """Merge ``batch`` into the table at ``path``; return the stored table (bucket column dropped).
+                 order: Sequence[str] = (), part: Column | None = None) -> DataFrame:
+    """Merge ``batch`` into the table at ``path``; return the stored table (partition column dropped).
 
-    Per key the stored row is replaced only by a row with greater ``order`` values;
-    with no ``order`` the rows of one key must be identical, and any is kept. Rerunning
-    a batch leaves the table unchanged.
+    Per key the row with the greatest ``order`` values stays; between equal ones, and with no
+    ``order``, the incoming row wins. Rerunning a batch leaves the table unchanged. ``part`` is
+    the partition of a row, by default one of 64 hash buckets of the key.
     """
-    checkpoint_root(spark)
-    bucket = F.pmod(F.xxhash64(*[F.col(k) for k in keys]), F.lit(buckets)).cast("int")
-    incoming = batch.withColumn(BUCKET, bucket)
-    if _path_exists(spark, path):
-        stored = spark.read.parquet(path)
-        touched = incoming.select(BUCKET).distinct()
-        current = stored.join(touched, BUCKET, "left_semi").select(*incoming.columns)
-        candidates = current.unionByName(incoming)
-    else:
-        candidates = incoming
-    merged = keep_one_per_key(candidates, list(keys) + [BUCKET], order).persist()
+    part = F.pmod(F.xxhash64(*[F.col(k) for k in keys]), F.lit(64)) if part is None else part
+    incoming = batch.withColumn(BUCKET, F.coalesce(part.cast("int"), F.lit(-1))).persist()
+    staged = f"{new_run_dir(spark, 'merge')}/rows"
     try:
-        # Cut the lineage: the rows are about to replace files this plan reads. The
-        # persisted copy lets the checkpoint write without computing the merge twice.
-        frozen = merged.checkpoint(eager=True)
-        (frozen.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-         .partitionBy(BUCKET).parquet(path))
+        current = touched_partitions(spark, path, incoming, BUCKET)
+        rows = incoming.withColumn("_incoming", F.lit(1))
+        if current is not None:
+            rows = rows.unionByName(current.withColumn("_incoming", F.lit(0)))
+        # The merged rows replace files that this plan reads, so they are written aside first.
+        (keep_one_per_key(rows, [*keys, BUCKET], [*order, "_incoming"]).drop("_incoming").write.parquet(staged))
     finally:
-        merged.unpersist()
-    return spark.read.parquet(path).drop(BUCKET)
+        incoming.unpersist()
+    (spark.read.parquet(staged).hint("rebalance", BUCKET).write.mode("overwrite")
+     .option("partitionOverwriteMode", "dynamic").partitionBy(BUCKET).parquet(path))
+    remove_own_folder(spark, staged)
+    return spark.read.schema(incoming.schema).parquet(path).drop(BUCKET)

@@ -2,8 +2,8 @@
 
 Each micro-batch is written with ``foreachBatch``: its rows are reduced to one per
 key, rows whose key is already stored are removed with an anti-join, and the rest
-are appended. The stored table is partitioned (by day, or by a hash bucket of the
-key), and the anti-join reads only the partitions the batch touches, so the cost of
+are appended. The stored table is partitioned (by day, or by a range of ids), and the
+anti-join reads only the partitions the batch touches, named in its filter, so the cost of
 a batch follows the batch. Replaying a batch after a failure finds its rows already
 stored and appends nothing, so a stop and restart from the checkpoint neither loses
 nor repeats a row.
@@ -16,26 +16,22 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
-from quarry.sources.merge import _path_exists
+from quarry.sources.merge import touched_partitions
 
 
 def append_new_rows(batch: DataFrame, path: str, keys: Sequence[str], part_col: str,
                     part_expr: Column) -> int:
     """Append the rows of ``batch`` whose key is not yet stored at ``path``; return how many."""
     spark = batch.sparkSession
-    rows = batch.dropDuplicates(list(keys)).withColumn(part_col, part_expr)
-    if _path_exists(spark, path):
-        stored = spark.read.parquet(path)
-        parts = rows.select(part_col).distinct()
-        current = stored.join(parts, part_col, "left_semi").select(*keys, part_col)
-        rows = rows.join(current, [*keys, part_col], "left_anti")
-    rows = rows.persist()
+    rows = batch.dropDuplicates(list(keys)).withColumn(part_col, part_expr).persist()
     try:
-        n = rows.count()
+        current = touched_partitions(spark, path, rows, part_col)
+        new = rows if current is None else rows.join(current.select(*keys, part_col), [*keys, part_col], "left_anti")
+        n = new.count()
         if n:
             # Rebalancing by the partition column gives few files per touched partition;
             # adaptive execution splits a partition that holds a large share of the batch.
-            (rows.hint("rebalance", part_col).write.mode("append").partitionBy(part_col)
+            (new.hint("rebalance", part_col).write.mode("append").partitionBy(part_col)
              .parquet(path))
         return n
     finally:

@@ -8,7 +8,7 @@ from pyspark.sql.types import (IntegerType, LongType, StringType, StructField, S
                                TimestampNTZType)
 
 from quarry.plans.forum import VOTES_SCHEMA, SPAM_VOTE, spam_posts_by_vote
-from quarry.session import new_run_dir
+from quarry.session import job_dir
 from quarry.sources.files import read_table
 from quarry.sources.merge import merge_by_key
 from quarry.streaming.ingest import append_new_rows, run_stream
@@ -21,7 +21,8 @@ SNAPSHOT_SCHEMA = StructType([
     StructField("threeCrownWins", LongType()), StructField("trophies", LongType()),
     StructField("bestTrophies", LongType()), StructField("expLevel", IntegerType()),
     StructField("fetched_at", TimestampNTZType())])
-BUCKETS = 64
+IDS_PER_PARTITION = 1_000_000
+FILES_PER_BATCH = 200
 
 
 def spam_posts_stream(spark: SparkSession, votes_source: str, posts: DataFrame, users: DataFrame,
@@ -35,7 +36,7 @@ def spam_posts_stream(spark: SparkSession, votes_source: str, posts: DataFrame,
     def sink(batch: DataFrame, _batch_id: int) -> None:
         rows = spam_posts_by_vote(batch, posts, users)
         append_new_rows(rows, table, ["vote_id"], "_bucket",
-                        F.pmod(F.xxhash64("vote_id"), F.lit(BUCKETS)).cast("int"))
+                        F.floor(F.col("vote_id") / IDS_PER_PARTITION).cast("int"))
 
     run_stream(spark, votes_source, VOTES_SCHEMA, sink, checkpoint,
                prepare=lambda s: s.filter(F.col("VoteTypeId") == SPAM_VOTE), **stream_options)
@@ -61,7 +62,7 @@ def votes_upsert(spark: SparkSession, batch: DataFrame, table: str) -> DataFrame
                         F.col("VoteTypeId").alias("vote_type_id"), F.col("UserId").alias("user_id"),
                         F.col("CreationDate").alias("creation_date"),
                         F.col("BountyAmount").alias("bounty_amount"))
-    return merge_by_key(spark, rows, table, ["id"])
+    return merge_by_key(spark, rows, table, ["id"], part=F.floor(F.col("id") / IDS_PER_PARTITION))
 
 
 def latest_snapshot_upsert(spark: SparkSession, batch: DataFrame, table: str) -> DataFrame:
@@ -75,26 +76,26 @@ def _source(source_dir: str, name: str) -> str:
 
 
 def run_spam_posts_stream(spark: SparkSession, source_dir: str) -> DataFrame:
-    run = new_run_dir(spark, "spam-posts-stream")
+    run = job_dir(spark, "spam-posts-stream", _source(source_dir, "forum_votes"))
     return spam_posts_stream(spark, _source(source_dir, "forum_votes"),
                              read_table(spark, source_dir, "forum_posts"),
                              read_table(spark, source_dir, "forum_users"),
-                             f"{run}/table", f"{run}/checkpoint")
+                             f"{run}/table", f"{run}/checkpoint", max_files_per_trigger=FILES_PER_BATCH)
 
 
 def run_snapshot_stream_ingest(spark: SparkSession, source_dir: str) -> DataFrame:
-    run = new_run_dir(spark, "snapshot-stream")
+    run = job_dir(spark, "snapshot-stream", _source(source_dir, "player_snapshots"))
     return snapshot_stream_ingest(spark, _source(source_dir, "player_snapshots"), f"{run}/table",
-                                  f"{run}/checkpoint")
+                                  f"{run}/checkpoint", max_files_per_trigger=FILES_PER_BATCH)
 
 
 def run_forum_votes_upsert(spark: SparkSession, source_dir: str) -> DataFrame:
-    run = new_run_dir(spark, "votes-upsert")
+    run = job_dir(spark, "votes-upsert", _source(source_dir, "forum_votes"))
     return votes_upsert(spark, read_table(spark, source_dir, "forum_votes"), f"{run}/table")
 
 
 def run_player_latest_upsert(spark: SparkSession, source_dir: str) -> DataFrame:
-    run = new_run_dir(spark, "latest-snapshot")
+    run = job_dir(spark, "latest-snapshot", _source(source_dir, "player_snapshots"))
     return latest_snapshot_upsert(spark, read_table(spark, source_dir, "player_snapshots"), f"{run}/table")
 
 

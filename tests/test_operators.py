@@ -4,12 +4,15 @@ import datetime as dt
 import os
 import uuid
 
+import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
 from quarry import functions as qf
 from quarry.operators import columns, joins, metrics, ordering, reshape, stats, windows
+from quarry.operators.graph import connected_components
 from quarry.operators.ordered import exact_quantiles
+from quarry.plans import shop
 from quarry.sources import csv_gzip_scan, csv_scan, inline_lookup, save_results, sql_over_frames
 
 
@@ -239,3 +242,26 @@ def test_standard_scale_uses_population_deviation_of_train_rows(spark):
     assert got == {1: -1.0, 2: 1.0, 3: 3.0}
     const = spark.createDataFrame([(1, 2.0, "train"), (2, 4.0, "test")], "k int, x double, split string")
     assert {r.k: r.scaled for r in classify.standard_scale(const, "x").collect()} == {1: 0.0, 2: 2.0}
+
+
+def test_long_shuffled_chain_is_one_component(spark):
+    ids = np.random.default_rng(4).permutation(1500).tolist()
+    edges = spark.createDataFrame(list(zip(ids[:-1], ids[1:])), "a long, b long")
+    got = connected_components(edges, "a", "b").agg(F.count("*"), F.max("component")).first()
+    assert tuple(got) == (1500, 0)
+
+
+def test_roc_thresholds_descend_after_the_origin(spark):
+    rows = [(k % 2, k / 50) for k in range(50)]
+    got = [r.threshold for r in metrics.roc_curve(spark.createDataFrame(rows, "label int, score double")).collect()]
+    assert got == [None, *sorted((s for _, s in rows), reverse=True)]
+
+
+def test_weekday_discount_is_exact_to_the_last_digits(spark):
+    items = spark.createDataFrame([(1, 1, 1, "10.00", "0.10"), (1, 1, 2, "10.00", "0.15")],
+                                  "order_id long, product_id long, quantity int, list_price string, discount string")
+    items = items.withColumn("list_price", F.col("list_price").cast("decimal(10,2)")).withColumn(
+        "discount", F.col("discount").cast("decimal(4,2)"))
+    orders = spark.createDataFrame([(1, "2018-01-01")], "order_id long, day string").select(
+        "order_id", F.to_date("day").alias("order_date"))
+    assert abs(shop.weekday_discount(items, orders).first().average_discount - 40 / 3) < 1e-12

@@ -81,3 +81,25 @@ def test_latest_snapshot_upsert_ignores_older_rows(spark, sf001, scratch):
 ])
 def test_incremental_jobs_match_sql(spark, sf001, fn, sql):
     assert assert_same_rows(getattr(jobs, fn)(spark, sf001), getattr(jobs, sql), sf001) > 0
+
+
+def test_registered_jobs_resume_and_leave_the_table_unchanged(spark, sf001):
+    for run in (jobs.run_spam_posts_stream, jobs.run_forum_votes_upsert, jobs.run_player_latest_upsert):
+        first = run(spark, sf001)
+        rows = sorted(map(str, first.collect()))
+        assert sorted(map(str, run(spark, sf001).collect())) == rows
+
+
+def test_merge_takes_the_changed_vote_and_touches_one_partition(spark, scratch):
+    table = f"{scratch}/{uuid.uuid4().hex}"
+    schema = "Id long, PostId long, VoteTypeId int, UserId long, CreationDate timestamp_ntz, BountyAmount int"
+    votes = [(5, 9, 2, None, None, None), (7_000_000, 1, 2, None, None, None)]
+    jobs.votes_upsert(spark, spark.createDataFrame(votes, schema), table)
+    before = {f for f in _files(table) if "_bucket=7" in f}
+    got = jobs.votes_upsert(spark, spark.createDataFrame([(5, 3, 1, None, None, None)], schema), table)
+    assert {(r.id, r.post_id) for r in got.collect()} == {(5, 3), (7_000_000, 1)}
+    assert {f for f in _files(table) if "_bucket=7" in f} == before
+
+
+def _files(folder):
+    return {os.path.join(d, f) for d, _, names in os.walk(folder) for f in names if f.endswith(".parquet")}
