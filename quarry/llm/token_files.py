@@ -40,23 +40,45 @@ class PieceEncoder:
     def __init__(self, tokenizer_file: str):
         from tokenizers import Tokenizer
         self.tokenizer = Tokenizer.from_file(tokenizer_file)
-        self.tokenizer.encode_special_tokens = True
+        special = {t.content: k for k, t in self.tokenizer.get_added_tokens_decoder().items()}
+        # A divider that takes white space beside it would change the pieces.
+        plain = [t.content for t in self.tokenizer.get_added_tokens_decoder().values() if t.special and not (t.lstrip or t.rstrip or t.single_word)]
+        self.special, self.divider = list(special), (plain[0], special[plain[0]]) if plain else None
         self._forget()
 
     def _forget(self) -> None:
         self.known: dict[str, int] = {}
         self.ids, self.ends = np.zeros(0, dtype=np.int32), np.zeros(1, dtype=np.int64)
 
+    def _encode_pieces(self, pieces: list[str]) -> tuple[np.ndarray, np.ndarray]:
+        """Ids of all pieces end to end and how many each has.
+
+        Pieces are handed over a thousand at a time, with a special token as divider; where a
+        piece spells a special token itself, each is handed over alone.
+        """
+        whole = "\n".join(pieces)
+        alone = self.divider is None or any(t in whole for t in self.special)
+        self.tokenizer.encode_special_tokens = alone
+        if alone:
+            coded = [e.ids for e in self.tokenizer.encode_batch_fast(pieces, add_special_tokens=False)]
+            sizes = np.fromiter(map(len, coded), dtype=np.int64, count=len(coded))
+            return np.fromiter(chain.from_iterable(coded), dtype=np.int32, count=int(sizes.sum())), sizes
+        text, number = self.divider
+        joined = [text.join(pieces[k:k + 1000]) + text for k in range(0, len(pieces), 1000)]
+        ids = np.concatenate([np.array(e.ids, dtype=np.int32) for e in
+                              self.tokenizer.encode_batch_fast(joined, add_special_tokens=False)])
+        stops = np.flatnonzero(ids == number)
+        return np.delete(ids, stops), np.diff(stops, prepend=-1) - 1
+
     def _numbers(self, pieces: list[str]) -> np.ndarray:
         if len(self.known) > CACHED_PIECES:
             self._forget()
         new = [p for p in pieces if p not in self.known]
         if new:
-            coded = [e.ids for e in self.tokenizer.encode_batch_fast(new, add_special_tokens=False)]
+            ids, sizes = self._encode_pieces(new)
             self.known.update(zip(new, range(len(self.ends) - 1, len(self.ends) - 1 + len(new)), strict=True))
-            sizes = np.fromiter(map(len, coded), dtype=np.int64, count=len(coded))
             self.ends = np.concatenate((self.ends, self.ends[-1] + np.cumsum(sizes)))
-            self.ids = np.concatenate((self.ids, np.fromiter(chain.from_iterable(coded), dtype=np.int32, count=int(sizes.sum()))))
+            self.ids = np.concatenate((self.ids, ids))
         return np.fromiter(map(self.known.__getitem__, pieces), dtype=np.int64, count=len(pieces))
 
     def encode(self, data: np.ndarray, offsets: np.ndarray, end_id: int) -> tuple[np.ndarray, np.ndarray]:
