@@ -9,7 +9,8 @@
    no link between groups that share a bucket is lost and only links leave the tasks.
 4. Confirmed links are grouped by union-find.
 
-Two texts at the threshold share no band with a probability below one in a million.
+Two texts that share 85% of their shingles miss each other in all bands once in two million pairs;
+at 80% it is once in twenty thousand.
 Null and empty texts have an empty set and are linked with nothing. Rows without an id are left out;
 other ids must be distinct.
 """
