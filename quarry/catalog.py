@@ -10,7 +10,8 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 
-from quarry.plans import forum, housing, indicators, players, retail, shop
+from quarry.plans import (forum, forum_activity, forum_upkeep, housing, indicators, player_groups, players, retail, shop,
+                          shop_sales)
 from quarry.streaming import jobs as incremental
 
 Job = Callable[[SparkSession, str], DataFrame]
@@ -31,7 +32,7 @@ def jobs() -> dict[str, Job]:
         "forum_votes_upsert": incremental.run_forum_votes_upsert,
         "player_latest_upsert": incremental.run_player_latest_upsert,
     }
-    for module in (forum, housing, indicators, players, retail, shop):
+    for module in (forum, forum_activity, forum_upkeep, housing, indicators, player_groups, players, retail, shop, shop_sales):
         for attr in dir(module):
             if attr.startswith("run_"):
                 named.setdefault(attr[len("run_"):], getattr(module, attr))

@@ -8,6 +8,8 @@ Every row counts, repeated exports included; NULL prices are skipped by statisti
 
 from __future__ import annotations
 
+from pyspark.ml.feature import VectorAssembler
+from pyspark.ml.regression import LinearRegression
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -119,6 +121,23 @@ def zip_price_quantiles_approx(houses: DataFrame, accuracy: int = 10000) -> Data
                             accuracy=accuracy)
 
 
+def house_price_regression(houses: DataFrame) -> DataFrame:
+    """Least-squares model of price on size, quality and age, as (term, value) rows.
+
+    Besides the intercept and coefficients there are ``r_squared``, ``rmse`` and ``rows``. The
+    normal equations are summed in one pass; sales without a price are left out.
+    """
+    features = ["sqft_living", "bathrooms", "floors", "grade", "condition", "age"]
+    sales = (with_sale_year(houses).filter(F.col("price").isNotNull())
+             .withColumn("age", F.col("year") - F.col("yr_built")))
+    rows = VectorAssembler(inputCols=features, outputCol="features").transform(sales).select("features", "price")
+    model = LinearRegression(labelCol="price", solver="normal").fit(rows)
+    fit = model.summary
+    values = {"intercept": model.intercept, **dict(zip(features, model.coefficients.toArray())),
+              "r_squared": fit.r2, "rmse": fit.rootMeanSquaredError, "rows": fit.numInstances}
+    return houses.sparkSession.createDataFrame([(k, float(v)) for k, v in values.items()], "term string, value double")
+
+
 def house_report(spark: SparkSession, source_dir: str, threshold: int = 280) -> DataFrame:
     """Derive the sale year, run the seven housing analyses and store each as a table."""
     houses = with_sale_year(read_table(spark, source_dir, "house_sales"))
@@ -167,6 +186,10 @@ def run_price_range_by_year_built(spark, source_dir):
     return price_range_by_year_built(_houses(spark, source_dir))
 
 
+def run_house_price_regression(spark: SparkSession, source_dir: str) -> DataFrame:
+    return house_price_regression(_houses(spark, source_dir))
+
+
 def run_describe_columns(spark, source_dir):
     return describe_columns(_houses(spark, source_dir))
 

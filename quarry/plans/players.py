@@ -200,25 +200,25 @@ def run_battle_range(spark, source_dir):
     return battle_range(_inputs(spark, source_dir)[0])
 
 
-def run_snapshot_deck_cost(spark, source_dir):
-    return snapshot_deck_cost(_inputs(spark, source_dir)[0]).drop("arena_id")
+def run_snapshot_deck_cost(spark, source_dir, lo=None, hi=None):
+    return snapshot_deck_cost(_inputs(spark, source_dir)[0], lo, hi).drop("arena_id")
 
 
-def run_arena_deck_cost(spark, source_dir):
-    return arena_deck_cost(_inputs(spark, source_dir)[0])
+def run_arena_deck_cost(spark, source_dir, lo=None, hi=None):
+    return arena_deck_cost(_inputs(spark, source_dir)[0], lo, hi)
 
 
-def run_card_frequency(spark, source_dir):
+def run_card_frequency(spark, source_dir, lo=None, hi=None):
     raw, cards = _inputs(spark, source_dir)
-    return card_frequency(raw, cards)
+    return card_frequency(raw, cards, lo, hi)
 
 
-def run_arena_wins_losses(spark, source_dir):
-    return arena_wins_losses(_inputs(spark, source_dir)[0])
+def run_arena_wins_losses(spark, source_dir, lo=None, hi=None):
+    return arena_wins_losses(_inputs(spark, source_dir)[0], lo, hi)
 
 
-def run_trophy_progress(spark, source_dir):
-    return trophy_progress(_inputs(spark, source_dir)[0])
+def run_trophy_progress(spark, source_dir, lo=None, hi=None):
+    return trophy_progress(_inputs(spark, source_dir)[0], lo, hi)
 
 
 def run_win_rate_curves(spark, source_dir):

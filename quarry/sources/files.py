@@ -2,10 +2,15 @@
 
 from __future__ import annotations
 
+import re
+import uuid
 from collections.abc import Iterable
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.types import StructType
+from pyspark.sql import functions as F
+from pyspark.sql.types import StringType, StructType, TimestampNTZType, TimestampType
+
+TIMESTAMP_TEXT = "yyyy-MM-dd'T'HH:mm:ss.SSSSSS"
 
 
 def read_table(spark: SparkSession, source_dir: str, name: str,
@@ -53,12 +58,47 @@ def csv_gzip_scan(spark: SparkSession, path: str, schema: StructType | str | Non
     return csv_scan(spark, path, schema=schema, null_value=null_value, multi_line=True)
 
 
+def write_csv(df: DataFrame, path: str, compression: str = "none") -> None:
+    """Write CSV files that keep every value: NULL is an empty field, text is always quoted.
+
+    Each file starts with a header line. Records end with CR LF, quotes inside text are doubled
+    and line breaks inside text stay as they are. Fields hold text, numbers, booleans, dates or
+    timestamps; a table of a single column should hold no NULL, as readers skip empty lines.
+    """
+    quoted = lambda text: F.concat(F.lit('"'), F.replace(text, F.lit('"'), F.lit('""')), F.lit('"'))
+
+    def field(name, kind):
+        if isinstance(kind, StringType):
+            return quoted(F.col(name))
+        if isinstance(kind, (TimestampType, TimestampNTZType)):
+            return F.date_format(name, TIMESTAMP_TEXT)
+        return F.col(name).cast("string")
+
+    line = F.concat_ws(",", *[F.coalesce(field(f.name, f.dataType), F.lit("")) for f in df.schema.fields])
+    header = ",".join('"' + name.replace('"', '""') + '"' for name in df.columns) + "\r\n"
+    # The lower 33 bits number the rows of a partition, and each partition becomes one file.
+    first = F.monotonically_increasing_id().bitwiseAND(F.lit((1 << 33) - 1)) == 0
+    (df.select(F.concat(F.when(first, header).otherwise(""), line).alias("value"))
+     .write.option("lineSep", "\r\n").option("compression", compression).text(path))
+
+
+def read_csv_export(spark: SparkSession, path: str, schema: StructType | str) -> DataFrame:
+    """Read what ``write_csv`` wrote, plain or compressed, failing on any malformed record.
+
+    An unquoted empty field is NULL and a quoted one is empty text. Spark tells them apart only
+    when its NULL marker is some other text, so the marker is a random one that no value holds.
+    """
+    return (spark.read.schema(schema).option("header", True).option("quote", '"').option("escape", '"')
+            .option("multiLine", True).option("lineSep", "\r\n").option("mode", "FAILFAST")
+            .option("nullValue", uuid.uuid4().hex).option("timestampFormat", TIMESTAMP_TEXT).option("timestampNTZFormat", TIMESTAMP_TEXT).csv(path))
+
+
 def inline_lookup(spark: SparkSession, text: str, schema: StructType | str) -> DataFrame:
     """Turn headerless tab-separated text into a small DataFrame with ``schema``.
 
     Meant for fixed lookup lists kept in code (a few hundred lines at most).
     """
-    rows = [line.split("\t") for line in text.strip("\n").splitlines() if line.strip()]
+    rows = [line.split("\t") for line in re.split(r"\r?\n", text) if line.strip()]
     raw = spark.createDataFrame(rows, schema=_as_strings(spark, schema))
     target = _as_struct(spark, schema)
     return raw.select(*[raw[f.name].cast(f.dataType).alias(f.name) for f in target.fields])
