@@ -33,7 +33,7 @@ from quarry.llm.textbuf import mix, span_hashes, text_chunks
 from quarry.session import new_run_dir, remove_own_folder
 from quarry.sources.files import read_table
 
-PHRASE = "core long, full_a long, full_b long, id long, first int, before int, strings int"
+PHRASE = "core long, full_a long, full_b long, id long, first int, before int, strings int, starts array<int>"
 TEXT = "core long, id long, first int, before int, strings int, once boolean, crowded boolean, bytes binary"
 SPAN = "id long, start int, end int"
 ROWS_AT_ONCE = 100_000
@@ -72,6 +72,7 @@ def phrases_of(data: np.ndarray, offsets: np.ndarray, length: int) -> tuple[np.n
 
 
 def _phrases(length: int):
+    """One row per document and phrase; ``starts`` lists its places if the document repeats it."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             ids = batch.column(0).to_numpy(zero_copy_only=False)
@@ -79,13 +80,22 @@ def _phrases(length: int):
                 first, anchor, strings = phrases_of(data, offsets, length)
                 end, shape = first + strings - 1 + length, ((anchor - first) * 65_536 + strings).astype(np.uint64)
                 row = np.searchsorted(offsets, first, side="right") - 1
+                full_a = mix(span_hashes(data, first, end) + shape)
+                full_b = mix(span_hashes(data ^ np.uint8(0xA5), first, end) + shape)
+                order = np.argsort(row.astype(np.uint64) << np.uint64(40) | full_a >> np.uint64(24), kind="stable")
+                new = np.ones(len(order), dtype=bool)
+                new[1:] = np.any([x[order[1:]] != x[order[:-1]] for x in (row, full_a, full_b)], axis=0)
+                sizes = np.diff(np.append(np.flatnonzero(new), len(order)))
+                one, several = order[new], sizes > 1
+                place = (first - offsets[row]).astype(np.int32)
+                starts = pa.ListArray.from_arrays(
+                    pa.array(np.concatenate(([0], np.cumsum(sizes * several))), pa.int32()),
+                    pa.array(place[order[np.repeat(several, sizes)]]), mask=pa.array(~several))
                 yield pa.RecordBatch.from_arrays([
-                    pa.array(span_hashes(data, anchor, anchor + _shared_bytes(length)).view(np.int64)),
-                    pa.array(mix(span_hashes(data, first, end) + shape).view(np.int64)),
-                    pa.array(mix(span_hashes(data ^ np.uint8(0xA5), first, end) + shape).view(np.int64)),
-                    pa.array(ids[a:b][row]), pa.array((first - offsets[row]).astype(np.int32)),
-                    pa.array((anchor - first).astype(np.int32)), pa.array(strings.astype(np.int32))],
-                    [c.split()[0] for c in PHRASE.split(", ")])
+                    pa.array(span_hashes(data, anchor[one], anchor[one] + _shared_bytes(length)).view(np.int64)),
+                    pa.array(full_a[one].view(np.int64)), pa.array(full_b[one].view(np.int64)), pa.array(ids[a:b][row[one]]),
+                    pa.array(place[one]), pa.array((anchor - first)[one].astype(np.int32)),
+                    pa.array(strings[one].astype(np.int32)), starts], [c.split()[0] for c in PHRASE.split(", ")])
     return run
 
 
@@ -202,14 +212,16 @@ def repeated_spans(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
 
     texts = docs.filter(F.col(id_col).isNotNull()).select(F.col(id_col).cast("long").alias("id"), F.col(text_col).alias("text"))
     phrases = stored(texts.mapInArrow(_phrases(length), PHRASE), "phrases")
-    seen = phrases.groupBy("core").agg(F.count("*").alias("_n")).filter("_n > 1").select("core")
+    copies = F.coalesce(F.array_size("starts"), F.lit(1))
+    seen = phrases.groupBy("core").agg(F.sum(copies).alias("_n")).filter("_n > 1").select("core")
     repeated = stored(phrases.join(seen, "core", "left_semi"), "repeated")
     remove_own_folder(spark, f"{run}/phrases")
 
     kind = ["core", "full_a", "full_b"]
-    kinds = stored(repeated.groupBy(*kind).agg(F.count("*").alias("seen"), F.min(F.struct("id", "first", "before", "strings")).alias("one")), "kinds")
+    kinds = stored(repeated.groupBy(*kind).agg(F.sum(copies).alias("seen"), F.min(F.struct("id", "first", "before", "strings")).alias("one")), "kinds")
     spans = (repeated.join(kinds.filter("seen > 1").select(*kind), kind, "left_semi")
-             .select("id", F.col("first").alias("start"), (F.col("first") + F.col("strings") + (length - 1)).alias("end")))
+             .select("id", F.explode(F.coalesce("starts", F.array("first"))).alias("start"), "strings")
+             .select("id", "start", (F.col("start") + F.col("strings") + (length - 1)).alias("end")))
 
     shared = (kinds.groupBy("core").agg(F.count("*").alias("_kinds"), F.min("seen").alias("_least"))
               .filter("_kinds > 1 and _least = 1").select("core", (F.col("_kinds") > crowd).alias("crowded")))
