@@ -202,7 +202,10 @@ def _single_strings(length: int):
 
 def repeated_spans(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", length: int = 200,
                    crowd: int = 50_000) -> DataFrame:
-    """Byte ranges (``id``, ``start``, ``end``) covered by strings that start at least twice; they may overlap."""
+    """Byte ranges covered by strings that start at least twice: ``id`` and ``spans``, a list of (start, end).
+
+    A document has a row for each of its repeated phrases, with all places of that phrase. Ranges may overlap.
+    """
     spark = docs.sparkSession
     run = new_run_dir(spark, "repeated-passages")
 
@@ -220,8 +223,8 @@ def repeated_spans(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
     kind = ["core", "full_a", "full_b"]
     kinds = stored(repeated.groupBy(*kind).agg(F.sum(copies).alias("seen"), F.min(F.struct("id", "first", "before", "strings")).alias("one")), "kinds")
     spans = (repeated.join(kinds.filter("seen > 1").select(*kind), kind, "left_semi")
-             .select("id", F.explode(F.coalesce("starts", F.array("first"))).alias("start"), "strings")
-             .select("id", "start", (F.col("start") + F.col("strings") + (length - 1)).alias("end")))
+             .select("id", F.transform(F.coalesce("starts", F.array("first")), lambda start: F.struct(
+                 start.alias("start"), (start + F.col("strings") + (length - 1)).alias("end"))).alias("spans")))
 
     shared = (kinds.groupBy("core").agg(F.count("*").alias("_kinds"), F.min("seen").alias("_least"))
               .filter("_kinds > 1 and _least = 1").select("core", (F.col("_kinds") > crowd).alias("crowded")))
@@ -234,7 +237,7 @@ def repeated_spans(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
         _single_strings(length), "hash_a long, hash_b long, id long, start int, end int, once boolean")
     often = single.groupBy("hash_a", "hash_b").agg(F.count("*").alias("_n")).filter("_n > 1").drop("_n")
     crowded = single.filter("once").join(often, ["hash_a", "hash_b"], "left_semi").select("id", "start", "end")
-    return spans.unionByName(partly).unionByName(crowded)
+    return spans.unionByName(partly.unionByName(crowded).select("id", F.array(F.struct("start", "end")).alias("spans")))
 
 
 REPORT = "id long, n_bytes long, n_removed long, n_spans long, kept_sha256 string"
@@ -270,7 +273,7 @@ def remove_repeated(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
     The checksum is that of the remaining bytes; ``kept`` leaves out characters cut in half.
     """
     spans = (repeated_spans(docs, id_col, text_col, **options).groupBy("id")
-             .agg(F.collect_list(F.struct("start", "end")).alias("_spans")))
+             .agg(F.flatten(F.collect_list("spans")).alias("_spans")))
     texts = docs.filter(F.col(id_col).isNotNull()).select(F.col(id_col).cast("long").alias("id"), F.col(text_col).alias("text"))
     return (texts.join(spans, "id", "left").select("id", "text", "_spans")
             .mapInArrow(_remove(with_text), REPORT + ", kept string" * with_text).withColumnRenamed("id", id_col))
