@@ -111,8 +111,13 @@ def fit_tree(train: DataFrame, cols: Sequence[str], max_depth: int = 3, max_bins
 
 
 def fit_forest(train: DataFrame, cols: Sequence[str], trees: int = 100, max_depth: int | None = None,
-               max_bins: int = 256, seed: int = 42) -> Model:
-    """Random forest; ``max_depth=None`` means as deep as MLlib allows."""
+               max_bins: int = 256, seed: int = 42, fit_rows: int = 1_000_000) -> Model:
+    """Random forest; ``max_depth=None`` means as deep as MLlib allows.
+
+    Trees grow with the rows they are fitted on and are put together in the session's driver
+    process, so they are fitted on a random sample of about ``fit_rows`` rows where there are more.
+    """
+    train = train.sample(min(1.0, fit_rows / max(1, train.count())), seed)
     depth = MAX_TREE_DEPTH if max_depth is None else max_depth
     return RandomForestClassifier(featuresCol="vec", labelCol="label", numTrees=trees, maxDepth=depth,
                                   maxBins=max_bins, impurity="gini", seed=seed).fit(as_vector(train, cols))

@@ -11,6 +11,7 @@ single task.
 
 from __future__ import annotations
 
+import math
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, Window
@@ -23,7 +24,7 @@ def _bucket_count(df: DataFrame, buckets: int | None) -> int:
     if buckets:
         return buckets
     conf = df.sparkSession.conf.get("spark.sql.shuffle.partitions", str(DEFAULT_BUCKETS))
-    return max(2, min(1024, int(conf)))
+    return max(2, int(conf))
 
 
 def running_totals(df: DataFrame, order_col: str, sum_cols: Sequence[str],
@@ -38,14 +39,17 @@ def running_totals(df: DataFrame, order_col: str, sum_cols: Sequence[str],
     keys = list(keys)
     n = _bucket_count(df, buckets)
     probs = [i / n for i in range(1, n)]
-    bounds = df.agg(F.percentile_approx(F.col(order_col).cast("double"), probs, 10000)
-                    .alias("_bounds"))
-    v = F.col(order_col).cast("double")
+    v, past = F.col(order_col).cast("double"), (lambda b: b > v) if descending else (lambda b: b < v)
+    bounds = df.agg(F.percentile_approx(F.col(order_col).cast("double"), probs, 10000).alias("_bounds"))
     if descending:
-        bucket = F.size(F.filter(F.col("_bounds"), lambda b: b > v))
-    else:
-        bucket = F.size(F.filter(F.col("_bounds"), lambda b: b < v))
-    tagged = df.crossJoin(F.broadcast(bounds)).withColumn("_bk", bucket).drop("_bounds")
+        bounds = bounds.select(F.reverse("_bounds").alias("_bounds"))
+    # Each value is compared with the last boundary of every stretch, then within one stretch.
+    stretch = math.isqrt(n) + 1
+    bounds = bounds.withColumn("_lasts", F.filter("_bounds", lambda b, i: (i + 1) % stretch == 0))
+    tagged = (df.crossJoin(F.broadcast(bounds))
+              .withColumn("_bk", F.size(F.filter("_lasts", past)) * stretch)
+              .withColumn("_bk", F.col("_bk") + F.size(F.filter(F.slice("_bounds", F.col("_bk") + 1, F.lit(stretch)), past)))
+              .drop("_bounds", "_lasts"))
 
     per_bucket = tagged.groupBy(*keys, "_bk").agg(*[F.sum(c).alias(f"_bt_{c}") for c in sum_cols])
     by_bucket = Window.partitionBy(*keys).orderBy("_bk")

@@ -22,21 +22,11 @@ def sort_key(col: str, descending: bool = False, nulls: str = "sql") -> Column:
     return c.desc_nulls_last() if descending else c.asc_nulls_first()
 
 
-def sort_rows(df: DataFrame, keys: Sequence[Column | str]) -> DataFrame:
-    """Sort on several keys (use ``sort_key`` for direction and NULL placement)."""
-    return df.orderBy(*keys)
-
-
 def top_k(df: DataFrame, order: Sequence[Column | str], k: int) -> DataFrame:
     """First ``k`` rows of a sort; planned as a per-partition top-k plus a final merge."""
     return df.orderBy(*order).limit(k)
 
 
-def head_rows(df: DataFrame, n: int, order: Sequence[Column | str]) -> DataFrame:
-    """A repeatable preview: the first ``n`` rows by a key."""
-    return df.orderBy(*order).limit(n)
-
-
 def level_position(col: str | Column, levels: Sequence[str]) -> Column:
     """1-based position of the value in ``levels``; NULL for values not listed."""
     c = F.col(col) if isinstance(col, str) else col

@@ -29,12 +29,6 @@ def pivot_wide(df: DataFrame, ids: Sequence[str], names: str, values: Column,
     return wide
 
 
-def pivot_long(df: DataFrame, ids: Sequence[str], cols: Sequence[str], name: str,
-               value: str) -> DataFrame:
-    """Wide to long: one row per id and listed column."""
-    return df.unpivot(list(ids), list(cols), name, value)
-
-
 def unnest(df: DataFrame, col: str, name: str | None = None) -> DataFrame:
     """One row per element of an array column; NULL or empty arrays give no rows."""
     return df.withColumn(name or col, F.explode(col))

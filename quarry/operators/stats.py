@@ -18,13 +18,6 @@ def group_aggregate(df: DataFrame, keys: Sequence[str | Column], aggs: Mapping[s
     return df.groupBy(*keys).agg(*[expr.alias(name) for name, expr in aggs.items()])
 
 
-def conditional_rate(df: DataFrame, keys: Sequence[str | Column], cond: Column,
-                     name: str = "percent") -> DataFrame:
-    """Percentage of each group's rows for which ``cond`` is true."""
-    return df.groupBy(*keys).agg(
-        (F.count_if(cond) * F.lit(100.0) / F.count(F.lit(1))).alias(name))
-
-
 def group_median_sd(df: DataFrame, keys: Sequence[str], col: str,
                     names: tuple[str, str] = ("median", "sd"), approximate: bool = False) -> DataFrame:
     """Interpolated median and sample standard deviation per group (NULLs skipped).
@@ -39,26 +32,6 @@ def group_median_sd(df: DataFrame, keys: Sequence[str], col: str,
     return sd.join(med.drop("n"), list(keys), "left").select(*keys, names[0], names[1])
 
 
-def weighted_mean(value: Column | str, weight: Column | str) -> Column:
-    """``sum(value * weight) / sum(weight)``, NULL when the weights sum to 0."""
-    v = F.col(value) if isinstance(value, str) else value
-    w = F.col(weight) if isinstance(weight, str) else weight
-    return F.try_divide(F.sum(v * w), F.sum(w))
-
-
-def group_having(df: DataFrame, keys: Sequence[str], agg: Column, cond) -> DataFrame:
-    """Groups whose aggregate ``agg`` meets ``cond`` (a function of the aggregate column)."""
-    out = df.groupBy(*keys).agg(agg.alias("_agg"))
-    return out.filter(cond(F.col("_agg")))
-
-
-def nested_aggregate(df: DataFrame, inner_keys: Sequence[str | Column], inner: Mapping[str, Column],
-                     outer_keys: Sequence[str], outer: Mapping[str, Column]) -> DataFrame:
-    """Aggregate, then aggregate the result again at a coarser grain."""
-    first = group_aggregate(df, inner_keys, inner)
-    return group_aggregate(first, outer_keys, outer)
-
-
 def _long_from_row(agg_row: DataFrame, cols: Sequence[str], stats: Sequence[str],
                    name: str = "column") -> DataFrame:
     """Turn a one-row frame with ``<col>__<stat>`` columns into one row per column."""

@@ -11,7 +11,6 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from quarry.operators.ordered import average_rank_table
 
 
 def _order_cols(order: Sequence[str | Column]) -> list[Column]:
@@ -41,25 +40,6 @@ def share_of_group(df: DataFrame, keys: Sequence[str], col: str, name: str = "pe
     return df.withColumn(name, F.col(col) * F.lit(100.0) / total)
 
 
-def attach_group_total(df: DataFrame, keys: Sequence[str], agg: Column, name: str) -> DataFrame:
-    """Repeat a group aggregate (``F.sum(...)``, ``F.max(...)``, ...) on each of its rows."""
-    return df.withColumn(name, agg.over(Window.partitionBy(*keys)))
-
-
-def average_rank(df: DataFrame, col: str, descending: bool = True, name: str = "rank",
-                 keys: Sequence[str] = ()) -> DataFrame:
-    """Rank over the whole table (or per group); ties share the mean position; NULL stays NULL."""
-    ranks = average_rank_table(df, col, descending=descending, keys=keys).withColumnRenamed("rank", name)
-    return df.join(ranks, [*keys, col], "left")
-
-
-def next_value(df: DataFrame, keys: Sequence[str], order: Sequence[str | Column],
-               cols: Sequence[str], prefix: str = "next_") -> DataFrame:
-    """Values of ``cols`` from the following row of the same group (NULL on the last row)."""
-    w = Window.partitionBy(*keys).orderBy(*_order_cols(order))
-    return df.withColumns({prefix + c: F.lead(c).over(w) for c in cols})
-
-
 def run_ends(df: DataFrame, keys: Sequence[str], order: Sequence[str | Column], state: str) -> DataFrame:
     """Keep the last row of every run of equal ``state`` and each group's final row.
 

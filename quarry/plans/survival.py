@@ -15,6 +15,13 @@ from pyspark.sql import functions as F
 
 from quarry.operators import classify, metrics
 from quarry.operators.reshape import union_labelled
+from quarry.session import checkpoint_root
+
+
+def stored(df: DataFrame) -> DataFrame:
+    """The rows as a checkpoint in the session's shared folder, read again by every model."""
+    checkpoint_root(df.sparkSession)
+    return df.checkpoint()
 
 
 def split_scaled(features: DataFrame, key: str, feature: str, test_size: float = 0.3,
@@ -50,7 +57,7 @@ def scored_models(features: DataFrame, key: str, feature: str, test_size: float
                   seed: int = 42, boosted_rounds: int = 100) -> dict[str, DataFrame]:
     """Test rows scored by four models on one feature: logistic (on the scaled feature),
     a depth-3 tree, a 100-tree forest and boosted trees."""
-    scaled = split_scaled(features, key, feature, test_size, seed).cache()
+    scaled = stored(split_scaled(features, key, feature, test_size, seed))
     train = scaled.filter(F.col("split") == "train")
     test = scaled.filter(F.col("split") == "test")
     out = {"logistic": logistic_test_scores(scaled, key)}
@@ -85,7 +92,7 @@ def compare_models(features: DataFrame, key: str, feature: str, test_size: float
 def fitted_model_summary(features: DataFrame, key: str, feature_cols: Sequence[str], kind: str,
                          test_size: float = 0.3, seed: int = 42, **params) -> DataFrame:
     """Fit one tree model on the train rows; report its size and test metrics as (term, value)."""
-    split = classify.train_test_split(features, key, test_size, seed).cache()
+    split = stored(classify.train_test_split(features, key, test_size, seed))
     train = split.filter(F.col("split") == "train")
     test = split.filter(F.col("split") == "test")
     fit = {"tree": classify.fit_tree, "forest": classify.fit_forest, "boosted": classify.fit_boosted}[kind]
@@ -114,7 +121,7 @@ def multi_feature_forest(features: DataFrame, key: str, feature_cols: Sequence[s
                          test_size: float = 0.2, seed: int = 42, trees: int = 100,
                          max_depth: int = 5) -> DataFrame:
     """A forest on several features: accuracy, AUC, per-class metrics and importances as (metric, value)."""
-    split = classify.train_test_split(features, key, test_size, seed).cache()
+    split = stored(classify.train_test_split(features, key, test_size, seed))
     model = classify.fit_forest(split.filter(F.col("split") == "train"), list(feature_cols),
                                 trees=trees, max_depth=max_depth)
     scored = classify.score_rows(model, split.filter(F.col("split") == "test"), list(feature_cols))
