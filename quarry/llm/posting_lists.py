@@ -5,7 +5,9 @@
 2. Every vector is stored in the list of its nearest centroid and, near a boundary, in those of
    up to ``replicas`` centroids that are almost as near. Long lists are split into even parts.
 3. Centroids are searched by a neighbour graph held in memory; a query reads the lists whose
-   centroid is at most ``reach`` times as far as the nearest one.
+   centroid is at most ``reach`` times as far as the nearest one. Where the nearest list is too
+   short for k results, the distance that counts is that within which the lists hold enough
+   different vectors, so every query gets k results if there are as many candidates.
 4. The vectors of those lists are scored exactly, in double precision.
 
 The sample fits the centroids only: every vector is indexed and can be found. Zero, null and
@@ -82,26 +84,56 @@ class CentroidGraph:
         row, column = np.nonzero(distance <= distance.min(axis=1)[:, None] * reach)
         return row, column, distance[row, column]
 
+    def search_holding(self, points: np.ndarray, reach: float, held: np.ndarray, least: int) -> tuple[np.ndarray, np.ndarray]:
+        """(point, centroid) as in ``search``, widened until the centroids hold ``least`` vectors or are all there are.
 
-def _lists_of(graph, longest: float, reach: float, most: int | None):
-    """Map (id, vector) to a row per list; ``longest`` is None for queries, whose added component is 0."""
+        ``held`` counts the vectors of each centroid, every vector once.
+        """
+        row, column, distance = self.search(points, reach)
+        nearest = column[best_of_each(row, column, -distance, 1)]
+        short = np.flatnonzero(held[nearest] < least)
+        if not len(short):
+            return row, column
+        gaps = np.sqrt(squared_distances(points[short], self.centroids))
+        order = np.argsort(gaps, axis=1, kind="stable")
+        last = np.minimum((np.cumsum(held[order], axis=1) < least).sum(axis=1), len(held) - 1)
+        limit = gaps[np.arange(len(short)), order[np.arange(len(short)), last]] * reach
+        more, wider = np.nonzero(gaps <= limit[:, None])
+        kept = ~np.isin(row, short)
+        return np.concatenate((row[kept], short[more])), np.concatenate((column[kept], wider))
+
+
+def _by_list(graph: CentroidGraph, place):
+    """Map (id, vector) to a row per list; ``place`` gives (row, list, whether it is the row's first list)."""
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
             for at in range(0, len(batch), 500):
                 part = batch.iloc[at:at + 500]
-                points = np.array(part["vector"].tolist())
-                norms = (points * points).sum(axis=1)
-                added = np.zeros(len(points)) if longest is None else np.sqrt(np.maximum(0, longest - norms))
-                if longest is None:
-                    points = points * (graph.scale / np.sqrt(norms))[:, None]
-                row, column, distance = graph.search(np.column_stack((points, added)), reach)
-                if most:
-                    kept = best_of_each(row, column, -distance, most)
-                    row, column = row[kept], column[kept]
-                yield pd.DataFrame({"id": part["id"].to_numpy()[row], "vector": part["vector"].to_numpy()[row], "list": column})
+                row, column, first = place(graph, np.array(part["vector"].tolist()))
+                yield pd.DataFrame({"id": part["id"].to_numpy()[row], "vector": part["vector"].to_numpy()[row],
+                                    "list": column, "first": first})
     return run
 
 
+def _stored_in(longest: float, boundary: float, replicas: int):
+    """Lists that store a vector, the nearest first."""
+    def place(graph: CentroidGraph, points: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        added = np.sqrt(np.maximum(0, longest - (points * points).sum(axis=1)))
+        row, column, distance = graph.search(np.column_stack((points, added)), boundary)
+        kept = best_of_each(row, column, -distance, replicas)
+        return row[kept], column[kept], np.diff(row[kept], prepend=-1) > 0
+    return place
+
+
+def _read_by(longest: float, reach: float, held: np.ndarray, least: int):
+    """Lists that a query reads; its added component is 0."""
+    def place(graph: CentroidGraph, points: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        points = points * np.sqrt(longest / (points * points).sum(axis=1))[:, None]
+        row, column = graph.search_holding(np.column_stack((points, np.zeros(len(points)))), reach, held, least)
+        return row, column, np.zeros(len(row), dtype=bool)
+    return place
+
+
 def _score(k: int):
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
@@ -141,10 +173,9 @@ def nearest_neighbours(vectors: DataFrame, is_query: Column, k: int = 20, id_col
     fitted = np.array([r.vector for r in rows.orderBy(F.xxhash64("id")).limit(sample).select("vector").collect()])
     fitted = np.column_stack((fitted, np.sqrt(np.maximum(0, longest - (fitted ** 2).sum(axis=1)))))
     graph = CentroidGraph(fit_centroids(fitted, min(MOST_CENTROIDS, len(fitted), max(1, total // LIST_SIZE))))
-    graph.scale = float(np.sqrt(longest))
 
-    def lists(source: DataFrame, name: str, *options) -> DataFrame:
-        (source.mapInPandas(_lists_of(graph, *options), "id long, vector array<double>, list long")
+    def lists(source: DataFrame, name: str, place) -> DataFrame:
+        (source.mapInPandas(_by_list(graph, place), "id long, vector array<double>, list long, first boolean")
          .write.parquet(f"{run}/{name}-rows"))
         placed = spark.read.parquet(f"{run}/{name}-rows")
         parts = placed.groupBy("list").agg(F.ceil(F.count("*") / BLOCK).alias("_parts"))  # a row per centroid
@@ -152,8 +183,12 @@ def nearest_neighbours(vectors: DataFrame, is_query: Column, k: int = 20, id_col
         pack(placed.select("list", "part", "id", "vector")).write.parquet(f"{run}/{name}")
         return spark.read.parquet(f"{run}/{name}")
 
-    stored = lists(rows, "lists", longest, boundary, replicas)
-    asked = lists(moving(vectors.filter(is_query)), "queries", None, reach, None)
+    stored = lists(rows, "lists", _stored_in(longest, boundary, replicas))
+    held = np.zeros(len(graph.centroids), dtype=np.int64)
+    for r in spark.read.parquet(f"{run}/lists-rows").filter("first").groupBy("list").agg(F.count("*").alias("n")).collect():
+        held[r.list] = r.n
+    # One more than k, as a query may find itself.
+    asked = lists(moving(vectors.filter(is_query)), "queries", _read_by(longest, reach, held, k + 1))
     pairs = stored.select("list", "ids", "matrix").join(
         asked.select("list", F.col("ids").alias("query_ids"), F.col("matrix").alias("query_matrix")), "list")
     found = pairs.mapInPandas(_score(k), FOUND.format("double")).dropDuplicates(["query_id", "vec_id"])

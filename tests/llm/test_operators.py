@@ -173,6 +173,22 @@ def test_posting_lists_find_nearly_all_neighbours(spark):
     assert len(found) == len(want) and len(found & want) >= 0.9 * len(want)
 
 
+def test_posting_lists_fill_up_small_groups(spark, monkeypatch):
+    monkeypatch.setattr(posting_lists, "LIST_SIZE", 10)
+    rng = np.random.default_rng(4)
+    centres = rng.normal(size=(60, 24))
+    vectors = np.concatenate([c + 0.001 * rng.normal(size=(n, 24)) for c, n in zip(centres, [10] * 50 + [1] * 10, strict=True)])
+    table = spark.createDataFrame([(k, v.tolist()) for k, v in enumerate(vectors)], "vec_id long, embedding array<double>")
+    rows = posting_lists.nearest_neighbours(table, F.lit(True)).collect()
+    assert collections.Counter(r.query_id for r in rows) == dict.fromkeys(range(len(vectors)), 20)
+    scores = vectors @ vectors.T
+    np.fill_diagonal(scores, -np.inf)
+    want = {(q, int(i)) for q, best in enumerate(np.argsort(-scores, axis=1)[:, :20]) for i in best}
+    assert len({(r.query_id, r.vec_id) for r in rows} & want) >= 0.9 * len(want)
+    few = posting_lists.nearest_neighbours(table.filter("vec_id % 40 = 0"), F.lit(True)).collect()
+    assert collections.Counter(r.query_id for r in few) == dict.fromkeys(range(0, len(vectors), 40), 12)
+
+
 def test_quality_of_held_out_rows(spark, sf001):
     rows = quality.run_quality(spark, sf001).join(spark.read.parquet(f"{sf001}/labels.parquet"), "doc_id").filter("held_out").collect()
     good, bad = [r.score for r in rows if r.quality == 1], [r.score for r in rows if r.quality == 0]
