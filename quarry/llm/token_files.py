@@ -24,7 +24,7 @@ from quarry.llm.textbuf import SPACE, text_chunks
 from quarry.session import new_run_dir
 from quarry.sources.files import read_table
 
-CACHED_PIECES = 200_000
+CACHED_PIECES, CACHED_IDS = 200_000, 4_000_000
 STOP = np.isin(np.arange(256), list(b",.!?;:$%&*#|"))
 FILE_SCHEMA = "doc_id long, shard int, shard_start long, n_tokens long, ids array<int>"
 
@@ -34,7 +34,8 @@ class PieceEncoder:
 
     Byte-level BPE never joins text across a single space or line feed that stands between two
     visible characters, nor a letter and a stop after it. Texts are split before such spaces and
-    stops and around such line feeds, and the pieces' ids are joined again.
+    stops and around such line feeds, and the pieces' ids are joined again. A text that spells an
+    added token, such as an end mark, stays whole, as a cut could run through the token.
     """
 
     def __init__(self, tokenizer_file: str):
@@ -54,11 +55,10 @@ class PieceEncoder:
         """Ids of all pieces end to end and how many each has.
 
         Pieces are handed over a thousand at a time, with a special token as divider; where a
-        piece spells a special token itself, each is handed over alone.
+        piece spells an added token itself, each is handed over alone.
         """
         whole = "\n".join(pieces)
         alone = self.divider is None or any(t in whole for t in self.special)
-        self.tokenizer.encode_special_tokens = alone
         if alone:
             coded = [e.ids for e in self.tokenizer.encode_batch_fast(pieces, add_special_tokens=False)]
             sizes = np.fromiter(map(len, coded), dtype=np.int64, count=len(coded))
@@ -71,7 +71,7 @@ class PieceEncoder:
         return np.delete(ids, stops), np.diff(stops, prepend=-1) - 1
 
     def _numbers(self, pieces: list[str]) -> np.ndarray:
-        if len(self.known) > CACHED_PIECES:
+        if len(self.known) > CACHED_PIECES or len(self.ids) > CACHED_IDS:
             self._forget()
         new = [p for p in pieces if p not in self.known]
         if new:
@@ -91,6 +91,13 @@ class PieceEncoder:
             cut[1:-2] = (alone & (data[1:-1] == 0x20)) | line
             cut[2:-1] |= line
             cut[1:-1] |= letter & STOP[data[1:]]
+        raw = data.tobytes()
+        for token in map(str.encode, self.special):
+            at = raw.find(token)
+            while at >= 0:
+                row = np.searchsorted(offsets, at, side="right")
+                cut[offsets[row - 1]:offsets[row]] = False
+                at = raw.find(token, offsets[row])
         cut[offsets] = True
         cuts = np.flatnonzero(cut)
         lengths = np.zeros(len(offsets) - 1, dtype=np.int64)

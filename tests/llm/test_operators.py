@@ -112,7 +112,8 @@ def test_boundaries_need_the_least_padding(docs):
 def test_token_files_hold_the_tokenizers_ids(spark, docs):
     from tokenizers import Tokenizer
     file = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
-    extra = ["a  b \n c  d", "it's, we'll\n\nend \n", " 12,5 $$$ !! ñandú . x", "\n", "a\nb's"]
+    extra = ["a  b \n c  d", "it's, we'll\n\nend \n", " 12,5 $$$ !! ñandú . x", "\n", "a\nb's",
+             "one two.<|endoftext|> three, four<|endoftext|>", "half <|endoftext", "|> a mark", "<|endoftext|>"]
     texts = _texts() + extra
     path = f"{new_run_dir(spark, 'test')}/tokens"
     token_files.write_token_files(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string"), path, file, files=4)
@@ -122,6 +123,7 @@ def test_token_files_hold_the_tokenizers_ids(spark, docs):
         want = [*tokenizer.encode(text or "", add_special_tokens=False).ids, 0]
         assert (row.ids, row.start, row.n_tokens) == (want, at, len(want))
         at += len(want)
+    assert [list(r.ids).count(50256) for r in rows[-4:]] == [2, 0, 0, 1]
     sums = token_files.token_checksums(token_files.read_token_files(spark, path)).collect()
     assert {r.doc_id: r.ids_crc32 for r in sums} == {r.doc_id: zlib.crc32(np.array(r.ids, "<u4").tobytes()) for r in rows}
 
