@@ -277,10 +277,13 @@ def near_duplicate_groups(docs: DataFrame, id_col: str = "doc_id", text_col: str
 
 def drop_near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
                          width: int = 5, percent: int = 80) -> DataFrame:
-    """The documents without those whose group has a smaller id; columns stay as they are."""
+    """The documents without those whose group has a smaller id; columns stay as they are.
+
+    A row that is there several times stays once.
+    """
     kept = (near_duplicate_groups(docs, id_col, text_col, width, percent)
             .filter(F.col(id_col) == F.col("component_id")).select(id_col))
-    return docs.join(kept, id_col, "left_semi").select(*docs.columns)
+    return docs.join(kept, id_col, "left_semi").select(*docs.columns).dropDuplicates([id_col])
 
 
 def run_near_duplicates(spark: SparkSession, source_dir: str) -> DataFrame:

@@ -54,6 +54,13 @@ def test_near_duplicates_match_brute_force(docs):
     assert len(got) == len(sets)
 
 
+def test_repeated_rows_stay_once(spark):
+    rows = [(k, " ".join(f"w{k}x{i}" for i in range(80)), "a", "en", "z") for k in (1, 2, 2, 3)]
+    alone = near_duplicates.drop_near_duplicates(spark.createDataFrame(rows, DOCS).repartition(3))
+    kept = repeated_passages.drop_repeated_passages(alone).collect()
+    assert sorted(map(tuple, kept)) == sorted(set(rows))
+
+
 def test_linked_pairs_count_whole_sets():
     rng = np.random.default_rng(2)
     sets = [np.unique(rng.integers(0, 60, n).astype(np.uint64)) for n in (3, 40, 80, 200, 200)]
