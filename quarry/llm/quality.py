@@ -133,8 +133,9 @@ def score_quality(docs: DataFrame, labels: DataFrame, learn_from: Column | None
         found = train.filter(which).orderBy(F.xxhash64("id"), "id").limit(sample).select("measures").collect()
         return np.array([r.measures for r in found]).reshape(-1, len(MEASURES))
 
-    positives, unlabelled = rows("_good = 1"), rows("_good is null")
-    if not len(positives) or not len(unlabelled):
+    # The unlabelled set stands for all texts, so it is drawn from every row, whatever its label.
+    positives, unlabelled = rows("_good = 1"), rows("true")
+    if not len(positives):
         return measures.select(F.col("id").alias(id_col), F.lit(0.5).alias("score"))
     model = fit_quality(positives, unlabelled, prior=min(0.95, (good + 1) / (all_known + 2)))
     return measures.mapInArrow(_score(model), "id long, score double").withColumnRenamed("id", id_col)

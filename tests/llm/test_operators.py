@@ -205,6 +205,15 @@ def test_quality_of_held_out_rows(spark, sf001):
     assert np.mean([r.predicted == r.quality for r in rows]) > 0.85
 
 
+def test_quality_learns_when_every_row_has_a_label(spark):
+    rng = np.random.default_rng(5)
+    good = [" ".join(rng.choice(["the", "river", "was", "calm", "and", "we", "walked", "home."], 60)) for _ in range(40)]
+    bad = ["".join(rng.choice(list("#$%&*=|~ 0123"), 300)) for _ in range(40)]
+    texts = spark.createDataFrame(list(enumerate(good + bad)), "doc_id long, text string")
+    rows = quality.score_quality(texts, texts.select("doc_id", (F.col("doc_id") < 40).cast("int").alias("quality"))).collect()
+    assert min(r.score for r in rows if r.doc_id < 40) > 0.5 > max(r.score for r in rows if r.doc_id >= 40)
+
+
 def test_languages_use_all_evidence(spark):
     rng = np.random.default_rng(1)
     taught = [(" ".join("".join(rng.choice(list(letters), 4)) for _ in range(200)), lang)
