@@ -1,8 +1,7 @@
 """Packing documents into padded batches through length buckets of least padding.
 
-1. A grouped count gives the histogram of all document lengths. Lengths up to 256 are exact;
-   longer ones are rounded up to 128 steps per doubling, so the histogram stays below a few
-   thousand rows at any input size.
+1. A grouped count gives the histogram of all document lengths. Texts of W words in total have
+   at most about sqrt(2 W) different lengths, so it stays small.
 2. Dynamic programming over the histogram chooses the bucket boundaries with the least padding.
 3. Inside each bucket documents are numbered and cut into batches of ``budget`` padded words.
 
@@ -12,6 +11,9 @@ than the budget is a batch of its own. An empty input gives an empty result. Rep
 
 from __future__ import annotations
 
+from itertools import accumulate
+from math import inf
+
 import numpy as np
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -25,24 +27,31 @@ DOCS_PER_RUN = 50_000
 
 def best_boundaries(lengths: np.ndarray, counts: np.ndarray, buckets: int) -> list[int]:
     """Upper bucket boundaries, taken from ``lengths`` (ascending), that need the least padding."""
-    n = len(lengths)
-    docs = np.concatenate(([0.0], np.cumsum(counts, dtype=float)))
-    cost, cuts = np.concatenate(([0.0], np.full(n, np.inf))), []
+    n, lengths = len(lengths), lengths.tolist()
+    docs = [0, *accumulate(counts.tolist())]
+    cost, cuts = [0] + [inf] * n, []
     # cost[j]: least padded size of the first j lengths; a bucket i..j pads all of its documents to lengths[j-1].
+    # For each i that is a line over the padded length, so only the lower hull of the lines is searched.
     for _ in range(min(buckets, n)):
-        new, cut = np.full(n + 1, np.inf), np.zeros(n + 1, dtype=np.int64)
-        new[0] = 0
-        for j in range(1, n + 1):
-            options = cost[:j] + (docs[j] - docs[:j]) * lengths[j - 1]
-            cut[j] = np.argmin(options)
-            new[j] = options[cut[j]]
+        new, cut, hull, at = [0], [0], [], 0
+        for j, width in enumerate(lengths, 1):
+            i = j - 1
+            if cost[i] < inf:
+                while len(hull) - at > 1 and ((cost[i] - cost[hull[-2]]) * (docs[hull[-1]] - docs[hull[-2]])
+                                              <= (cost[hull[-1]] - cost[hull[-2]]) * (docs[i] - docs[hull[-2]])):
+                    hull.pop()
+                hull.append(i)
+            while len(hull) - at > 1 and cost[hull[at + 1]] - docs[hull[at + 1]] * width < cost[hull[at]] - docs[hull[at]] * width:
+                at += 1
+            new.append(cost[hull[at]] + (docs[j] - docs[hull[at]]) * width)
+            cut.append(hull[at])
         cost = new
         cuts.append(cut)
     bounds, j = [], n
     for cut in reversed(cuts):
         if j:
-            bounds.append(int(lengths[j - 1]))
-            j = int(cut[j])
+            bounds.append(lengths[j - 1])
+            j = cut[j]
     return bounds[::-1]
 
 
@@ -56,13 +65,11 @@ def length_batches(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
     spark = docs.sparkSession
     run = new_run_dir(spark, "length-batches")
     docs.select(F.col(id_col).alias("_id"), word_count(F.col(text_col)).alias("length"), *keep).write.parquet(f"{run}/lengths")
-    step = F.when(F.col("length") <= 256, F.lit(1)).otherwise(
-        F.pow(F.lit(2.0), F.ceil(F.log2(F.greatest("length", F.lit(2)))) - 8)).cast("long")
-    lengths = spark.read.parquet(f"{run}/lengths").withColumn("_up", F.ceil(F.col("length") / step) * step)
-    histogram = sorted(map(tuple, lengths.groupBy("_up").count().collect()))
+    lengths = spark.read.parquet(f"{run}/lengths")
+    histogram = sorted(map(tuple, lengths.groupBy("length").count().collect()))
     bounds = best_boundaries(*map(np.array, zip(*histogram, strict=True)), buckets) if histogram else [0]
 
-    bucket = F.aggregate(F.array(*map(F.lit, bounds)), F.lit(0), lambda n, b: n + (b < F.col("_up")).cast("int"))
+    bucket = F.aggregate(F.array(*map(F.lit, bounds)), F.lit(0), lambda n, b: n + (b < F.col("length")).cast("int"))
     runs = max(1, sum(n for _, n in histogram) // DOCS_PER_RUN)
     placed = (lengths.withColumn("bucket", bucket).withColumn("_run", F.pmod(F.xxhash64("_id"), F.lit(runs)))
               .withColumn("padded_length", F.element_at(F.array(*[F.lit(b).cast("long") for b in bounds]), F.col("bucket") + 1)))

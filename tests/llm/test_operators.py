@@ -116,6 +116,15 @@ def test_boundaries_need_the_least_padding(docs):
     assert all(r.length <= r.padded_length for r in rows)
 
 
+def test_long_texts_need_the_least_padding(spark):
+    sizes = [*range(257, 900, 37), 901, 901, 903]
+    texts = spark.createDataFrame([(k, "a " * n) for k, n in enumerate(sizes)], "doc_id long, text string")
+    rows = length_batches.length_batches(texts, buckets=3).collect()
+    least = min(sum(min(x for x in b if x >= n) for n in sizes) for b in itertools.product(sizes, sizes, [903]))
+    assert sum(r.padded_length for r in rows) == least
+    assert all(r.padded_length == max(o.length for o in rows if o.bucket == r.bucket) for r in rows)
+
+
 def test_token_files_hold_the_tokenizers_ids(spark, docs):
     from tokenizers import Tokenizer
     file = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
