@@ -4,7 +4,8 @@ The ids are a list column in dictionary encoding; ``doc_id``, ``n_tokens`` and p
 columns of their own, so metadata reads touch no tokens. Row groups and pages are kept small
 and carry page indexes, so a read of a few documents skips the rest.
 
-Null texts count as empty: such a document holds only the end id. Ids must be distinct.
+Null texts count as empty: such a document holds only the end id. Rows that share an id are kept and
+stand next to each other; rows without an id come first.
 """
 
 from __future__ import annotations
@@ -12,7 +13,6 @@ from __future__ import annotations
 import os
 import zlib
 from collections.abc import Iterator
-from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -25,6 +25,8 @@ from quarry.session import new_run_dir
 from quarry.sources.files import read_table
 
 CACHED_PIECES, CACHED_IDS = 200_000, 4_000_000
+CHUNK_BYTES, BATCH_ROWS = 512 << 10, 1000
+ARROW_ROWS = "spark.sql.execution.arrow.maxRecordsPerBatch"
 STOP = np.isin(np.arange(256), list(b",.!?;:$%&*#|"))
 FILE_SCHEMA = "doc_id long, shard int, shard_start long, n_tokens long, ids array<int>"
 
@@ -34,8 +36,10 @@ class PieceEncoder:
 
     Byte-level BPE never joins text across a single space or line feed that stands between two
     visible characters, nor a letter and a stop after it. Texts are split before such spaces and
-    stops and around such line feeds, and the pieces' ids are joined again. A text that spells an
-    added token, such as an end mark, stays whole, as a cut could run through the token.
+    stops and around such line feeds, and the pieces' ids are joined again. No cut follows a line
+    feed before a character beyond ASCII: it may be white space, which would join the line feed. A
+    text that spells an added token, such as an end mark, stays whole, as a cut could run through
+    the token.
     """
 
     def __init__(self, tokenizer_file: str):
@@ -51,22 +55,24 @@ class PieceEncoder:
         self.known: dict[str, int] = {}
         self.ids, self.ends = np.zeros(0, dtype=np.int32), np.zeros(1, dtype=np.int64)
 
+    def _ids(self, text: str) -> np.ndarray:
+        # A batch of one: only batches have the call that leaves out character offsets.
+        return np.array(self.tokenizer.encode_batch_fast([text], add_special_tokens=False)[0].ids, dtype=np.int32)
+
     def _encode_pieces(self, pieces: list[str]) -> tuple[np.ndarray, np.ndarray]:
         """Ids of all pieces end to end and how many each has.
 
         Pieces are handed over a thousand at a time, with a special token as divider; where a
-        piece spells an added token itself, each is handed over alone.
+        piece spells an added token itself, each is handed over alone. Each group's result becomes
+        an array at once, as the tokenizer's own result objects are many times larger.
         """
         whole = "\n".join(pieces)
         alone = self.divider is None or any(t in whole for t in self.special)
         if alone:
-            coded = [e.ids for e in self.tokenizer.encode_batch_fast(pieces, add_special_tokens=False)]
-            sizes = np.fromiter(map(len, coded), dtype=np.int64, count=len(coded))
-            return np.fromiter(chain.from_iterable(coded), dtype=np.int32, count=int(sizes.sum())), sizes
+            coded = [self._ids(p) for p in pieces]
+            return np.concatenate(coded), np.fromiter(map(len, coded), dtype=np.int64, count=len(coded))
         text, number = self.divider
-        joined = [text.join(pieces[k:k + 1000]) + text for k in range(0, len(pieces), 1000)]
-        ids = np.concatenate([np.array(e.ids, dtype=np.int32) for e in
-                              self.tokenizer.encode_batch_fast(joined, add_special_tokens=False)])
+        ids = np.concatenate([self._ids(text.join(pieces[k:k + 1000]) + text) for k in range(0, len(pieces), 1000)])
         stops = np.flatnonzero(ids == number)
         return np.delete(ids, stops), np.diff(stops, prepend=-1) - 1
 
@@ -89,7 +95,7 @@ class PieceEncoder:
             line = alone & (data[1:-1] == 0x0A)
             letter = (data[:-1] | 32) - np.uint8(97) < 26
             cut[1:-2] = (alone & (data[1:-1] == 0x20)) | line
-            cut[2:-1] |= line
+            cut[2:-1] |= line & (data[2:] < 0x80)
             cut[1:-1] |= letter & STOP[data[1:]]
         raw = data.tobytes()
         for token in map(str.encode, self.special):
@@ -118,7 +124,7 @@ def _encode(tokenizer_file: str, end_id: int):
         encoder, shard, written = None, TaskContext.get().partitionId(), 0
         for batch in batches:
             encoder = encoder or PieceEncoder(tokenizer_file)
-            for a, b, data, offsets in text_chunks(batch.column(1)):
+            for a, b, data, offsets in text_chunks(batch.column(1), CHUNK_BYTES):
                 tokens, bounds = encoder.encode(data, offsets, end_id)
                 yield pa.RecordBatch.from_arrays(
                     [batch.column(0).slice(a, b - a), pa.array(np.full(b - a, shard, dtype=np.int32)),
@@ -132,13 +138,21 @@ def _encode(tokenizer_file: str, end_id: int):
 def write_token_files(docs: DataFrame, path: str, tokenizer_file: str, end_id: int = 0, id_col: str = "doc_id",
                       text_col: str = "text", files: int | None = None, row_group_bytes: int = 16 << 20,
                       page_bytes: int = 256 << 10) -> None:
-    """Encode all texts and write them to ``path`` in id order, one range of ids per file."""
-    files = files or int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    (docs.select(F.col(id_col).cast("long").alias("doc_id"), F.col(text_col).alias("text"))
-     .repartitionByRange(files, "doc_id").sortWithinPartitions("doc_id")
-     .mapInArrow(_encode(tokenizer_file, end_id), FILE_SCHEMA)
-     .write.option("compression", "zstd").option("parquet.enable.dictionary", "true")
-     .option("parquet.block.size", row_group_bytes).option("parquet.page.size", page_bytes).parquet(path))
+    """Encode all texts and write them to ``path`` in id order, one range of ids per file.
+
+    Texts reach the tokenizer in small batches, which bounds the memory beside the tokenizer's own.
+    """
+    conf = docs.sparkSession.conf
+    files, usual_rows = files or int(conf.get("spark.sql.shuffle.partitions")), conf.get(ARROW_ROWS)
+    encoded = (docs.select(F.col(id_col).cast("long").alias("doc_id"), F.col(text_col).alias("text"))
+               .repartitionByRange(files, "doc_id").sortWithinPartitions("doc_id")
+               .mapInArrow(_encode(tokenizer_file, end_id), FILE_SCHEMA))
+    conf.set(ARROW_ROWS, str(min(BATCH_ROWS, int(usual_rows)) if int(usual_rows) > 0 else BATCH_ROWS))
+    try:
+        (encoded.write.option("compression", "zstd").option("parquet.enable.dictionary", "true")
+         .option("parquet.block.size", row_group_bytes).option("parquet.page.size", page_bytes).parquet(path))
+    finally:
+        conf.set(ARROW_ROWS, usual_rows)
 
 
 def read_token_files(spark: SparkSession, path: str) -> DataFrame:

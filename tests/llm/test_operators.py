@@ -144,6 +144,28 @@ def test_token_files_hold_the_tokenizers_ids(spark, docs):
     assert {r.doc_id: r.ids_crc32 for r in sums} == {r.doc_id: zlib.crc32(np.array(r.ids, "<u4").tobytes()) for r in rows}
 
 
+def test_pieces_join_to_the_ids_of_whole_texts():
+    from tokenizers import Tokenizer
+    file = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
+    rng, tokenizer = np.random.default_rng(12), Tokenizer.from_file(file)
+    parts = ["a", "Word", "é", "7", ".", "|", "'s", "...", *[" ", "\n", "\u00a0", "\t", "\r\n", "\u2028", "\u3000", "\x85", "\x1f", "\u200b"] * 2]
+    texts = ["a\n\u00a0\nb", *("".join(rng.choice(parts, rng.integers(1, 14))) for _ in range(20_000))]
+    data = np.frombuffer("".join(texts).encode(), dtype=np.uint8)
+    ids, bounds = token_files.PieceEncoder(file).encode(data, np.concatenate(([0], np.cumsum([len(t.encode()) for t in texts]))), 0)
+    whole = tokenizer.encode_batch(texts, add_special_tokens=False)
+    assert [t for t, e, a, b in zip(texts, whole, bounds[:-1], bounds[1:], strict=True) if [*e.ids, 0] != ids[a:b].tolist()] == []
+
+
+def test_token_files_of_odd_rows(spark):
+    file = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
+    table = spark.createDataFrame([(2, "b"), (None, "a"), (2, "b"), (1, None)], "doc_id long, text string")
+    for rows, sizes in ((table, [2, 1, 2, 2]), (table.limit(0), [])):
+        path = f"{new_run_dir(spark, 'test')}/tokens"
+        token_files.write_token_files(rows, path, file, files=2)
+        got = token_files.read_token_files(spark, path).orderBy("start").collect()
+        assert [r.n_tokens for r in got] == sizes and [r.start for r in got] == [sum(sizes[:k]) for k in range(len(sizes))]
+
+
 def test_archives_round_trip_with_revisits(spark):
     html = [None, "", "short", "short", "é" * 600, "é" * 600, "é" * 600, "y" * 1_200_000]
     pages = spark.createDataFrame([(k, f"http://a.example/{k}" if k else None, h) for k, h in enumerate(html)],
