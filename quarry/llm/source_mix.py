@@ -1,6 +1,7 @@
 """Mixing sources to target weights, by fixed-length word blocks and index permutations.
 
-1. The words of each source are laid end to end and cut into blocks of ``block_words``.
+1. The words of each source are laid end to end and cut into blocks of ``block_words``, or
+   shorter ones where a source is so small that whole blocks would miss its target.
 2. A source's target decides how many block slots it fills. Whole passes over a source take
    every block once; what is left of the target takes that many further blocks.
 3. The slots of each source are dealt over the output shards by a multinomial draw.
@@ -9,7 +10,8 @@
 
 Only one row per source and shard passes through the session's driver process; documents and
 blocks never do. All draws depend on ``seed`` and the data alone, so reruns agree.
-Null and empty texts have no words and fill no slot; null is a source of its own.
+Null and empty texts have no words and fill no slot; null is a source of its own. Rows that share
+an id are one document, and one of them counts.
 """
 
 from __future__ import annotations
@@ -26,7 +28,7 @@ from quarry.session import new_run_dir
 from quarry.sources.files import read_table
 
 WORD = r"[^\x20\x09-\x0D]+"
-DOCS_PER_RUN = 50_000
+DOCS_PER_RUN, LEAST_BLOCKS = 50_000, 100
 SPANS = "struct<first: long, words: long>"
 
 
@@ -89,12 +91,12 @@ def mix_sources(docs: DataFrame, weights: list[float], total_share: float = 1.5,
     holds ``total_share`` times all words; no source is taken more than ``max_repeats`` times.
     The mix has one row per part of a document in a block slot: ``shard``, ``slot``, ``turn``
     (how often the source was used up before), ``source_no``, ``block``, id, ``first`` (the
-    part's first word in its document) and ``words``. Ids must be distinct.
+    part's first word in its document) and ``words``.
     """
     spark = docs.sparkSession
     run = new_run_dir(spark, "source-mix")
     (docs.select(F.col(id_col).alias("_id"), F.col(source_col).alias("_source"), word_count(F.col(text_col)).alias("size"))
-     .write.parquet(f"{run}/sizes"))
+     .dropDuplicates(["_id"]).write.parquet(f"{run}/sizes"))
     sizes = spark.read.parquet(f"{run}/sizes")
     found = sizes.groupBy("_source").agg(F.sum("size").alias("words"), F.count("*").alias("docs")).collect()
     found.sort(key=lambda r: (r._source is None, r._source or ""))
@@ -102,20 +104,23 @@ def mix_sources(docs: DataFrame, weights: list[float], total_share: float = 1.5,
     weight = np.array([weights[k % len(weights)] for k in range(len(found))], dtype=float)
     targets = capped_shares(words, weight, total_share * words.sum(), max_repeats)
 
+    widths = (words // LEAST_BLOCKS).clip(1, block_words)
     rng, dealt = np.random.default_rng(seed), []
-    for k, (n, target) in enumerate(zip(words.tolist(), targets.tolist(), strict=True)):
-        blocks = -(-n // block_words)
+    for k, (n, target, width) in enumerate(zip(words.tolist(), targets.tolist(), widths.tolist(), strict=True)):
+        blocks = -(-n // width)
         if blocks:
-            slots = int(target // n) * blocks + min(blocks, round(target % n / block_words))
+            slots = int(target // n) * blocks + min(blocks, round(target % n / width))
             counts = rng.multinomial(slots, np.full(shards, 1 / shards))
             firsts = np.cumsum(counts) - counts
             key = int(rng.integers(1 << 40))
             dealt += [(k, s, int(a), int(c), blocks, key) for s, (a, c) in enumerate(zip(firsts, counts, strict=True)) if c]
-    table = spark.createDataFrame([(k, r._source, int(n), float(t)) for k, (r, n, t) in
-                                   enumerate(zip(found, words, targets, strict=True))],
-                                  f"source_no long, _key {sizes.schema['_source'].dataType.simpleString()}, source_size long, target double")
+    table = spark.createDataFrame([(k, r._source, int(n), float(t), int(w)) for k, (r, n, t, w) in
+                                   enumerate(zip(found, words, targets, widths, strict=True))],
+                                  f"source_no long, _key {sizes.schema['_source'].dataType.simpleString()}, source_size long, target double, width long")
+    # The rows here are few but become one per block. A stated number of partitions keeps them spread.
+    spread = int(spark.conf.get("spark.sql.shuffle.partitions"))
     slots = (spark.createDataFrame(dealt, "source_no long, shard long, first long, slots long, blocks long, key long")
-             .repartition("source_no", "shard")
+             .repartition(spread, "source_no", "shard")
              .mapInArrow(_slots, "source_no long, shard long, slot long, turn long, block long"))
 
     # A document's place among its source's words: places within runs of documents, plus the words of earlier runs.
@@ -130,11 +135,11 @@ def mix_sources(docs: DataFrame, weights: list[float], total_share: float = 1.5,
     at = (filled.withColumn("_at", F.sum("size").over(within.rowsBetween(Window.unboundedPreceding, 0)) - F.col("size"))
           .join(earlier, ["source_no", "_run"]).withColumn("_at", F.col("_at") + F.col("_before")))
     parts = (at.select("source_no", "_id", "_at", "size", F.explode(F.sequence(
-                 F.expr(f"_at div {block_words}"), F.expr(f"(_at + size - 1) div {block_words}"))).alias("block"))
-             .withColumn("first", F.greatest(F.lit(0), F.col("block") * block_words - F.col("_at")))
-             .withColumn("words", F.least("size", (F.col("block") + 1) * block_words - F.col("_at")) - F.col("first")))
+                 F.expr("_at div width"), F.expr("(_at + size - 1) div width"))).alias("block"), "width")
+             .withColumn("first", F.greatest(F.lit(0), F.col("block") * F.col("width") - F.col("_at")))
+             .withColumn("words", F.least("size", (F.col("block") + 1) * F.col("width") - F.col("_at")) - F.col("first")))
     mix = (parts.select("source_no", "block", F.col("_id").alias(id_col), "first", "words")
-           .join(slots, ["source_no", "block"]))
+           .join(slots.hint("merge"), ["source_no", "block"]))  # Spark would take the slots for a small table and broadcast them
     return placed.select(F.col("_id").alias(id_col), "size", "source_size", "target"), mix
 
 
@@ -146,14 +151,15 @@ def _cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             starts, ends, first = word_spans(data, offsets)
             for i in range(a, b):
                 at, pieces, last = first[i - a], [], None
-                for span in sorted((s["first"], s["words"]) for s in spans[i]):
+                size = first[i - a + 1] - at
+                for span in sorted((s["first"], min(s["words"], size - s["first"])) for s in spans[i] if s["first"] < size):
                     if last == span[0]:
                         pieces[-1][1] = span[0] + span[1]
                     else:
                         pieces.append([span[0], span[0] + span[1]])
                     last = span[0] + span[1]
-                n, whole = first[i - a + 1] - at, data[offsets[i - a]:offsets[i - a + 1]]
-                texts.append(whole.tobytes().decode() if pieces == [[0, n]] else "\n".join(
+                whole = data[offsets[i - a]:offsets[i - a + 1]]
+                texts.append(whole.tobytes().decode() if pieces == [[0, size]] else "\n".join(
                     data[starts[at + x]:ends[at + y - 1]].tobytes().decode() for x, y in pieces))
         yield pa.RecordBatch.from_arrays([pa.array(texts, pa.string()), *batch.columns[1:-1]], batch.schema.names[:-1])
 
@@ -167,7 +173,7 @@ def mixed_documents(docs: DataFrame, weights: list[float], id_col: str = "doc_id
     _, mix = mix_sources(docs, weights, id_col=id_col, text_col=text_col, **options)
     chosen = mix.groupBy(id_col, "turn").agg(F.collect_list(F.struct("first", "words")).alias("_spans")).drop("turn")
     rest = [c for c in docs.columns if c != text_col]
-    joined = docs.join(chosen, id_col).select(text_col, *rest, "_spans")
+    joined = docs.dropDuplicates([id_col]).join(chosen, id_col).select(text_col, *rest, "_spans")
     return joined.mapInArrow(_cut, docs.select(text_col, *rest).schema).select(*docs.columns)
 
 

@@ -98,6 +98,28 @@ def test_mix_meets_targets_and_caps_repeats(docs):
     assert mixed.agg(F.sum(source_mix.word_count(F.col("text")))).first()[0] == sum(taken.values())
 
 
+def test_mix_follows_weights_and_limits(spark, capfd):
+    """Targets against a plain calculation, also for a source of a few words and a repeated row."""
+    words = {"a": 40_000, "b": 60, "c": 3_000, None: 20_000}
+    rows = [(f"{s}{k}", " ".join(["w"] * (n // 20)), s) for s, n in words.items() for k in range(20)]
+    table = spark.createDataFrame([*rows, rows[0], ("none", None, "b"), ("", "", "d")], "doc_id string, text string, source string").repartition(3)
+    want, left, weights = {"d": 0.0}, 1.5 * sum(words.values()), {"a": 3, "b": 1, "c": 2, None: 1}  # d weighs 3 but has no words
+    while weights:
+        full = [s for s in weights if left * weights[s] / sum(weights.values()) > 2 * words[s]]
+        want |= {s: 2 * words[s] if full else left * weights[s] / sum(weights.values()) for s in full or weights}
+        left -= sum(2 * words[s] for s in full)
+        weights = {s: w for s, w in weights.items() if full and s not in full}
+    sizes, mix = source_mix.mix_sources(table, [3, 1, 2])
+    assert {r.source: r.target for r in sizes.join(table, "doc_id").collect()} == pytest.approx(want)
+    taken = {r.source: r.n for r in mix.join(table.distinct(), "doc_id").groupBy("source").agg(F.sum("words").alias("n")).collect()}
+    assert all(abs(taken[s] - want[s]) <= max(1, 0.02 * want[s]) for s in words)
+    mix.explain()
+    plan = capfd.readouterr().out
+    assert "SortMergeJoin [source_no" in plan
+    mixed = source_mix.mixed_documents(table, [3, 1, 2])
+    assert mixed.groupBy("doc_id").count().agg(F.max("count")).first()[0] == 2
+
+
 def test_permutation_covers_every_block():
     for n in (1, 2, 7, 64, 1000):
         got = source_mix.permuted(np.arange(n), np.full(n, n), np.full(n, 99))
