@@ -20,7 +20,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from quarry.llm.vector_blocks import best_of_each
+from quarry.llm.vector_blocks import best_of_each, matrix, search_parts
 from quarry.session import new_run_dir
 
 DIRECTIONS, RUN_ROWS, GROUP, SCORED_AT_ONCE = 8, 256, 8192, 1024
@@ -73,8 +73,9 @@ class _Anchors:
         self.floor = self.low.astype(float)
         self.best = np.zeros(0, dtype=np.int64), np.zeros(0, dtype=np.int64), np.zeros(0)
 
-    def meet(self, ids: np.ndarray, labels: np.ndarray, vectors: np.ndarray, angles: np.ndarray) -> None:
+    def meet(self, rows: pa.RecordBatch) -> None:
         """Score one run of rows where it can still matter."""
+        ids, labels, vectors, angles = _arrays(rows)
         norms = np.sqrt((vectors ** 2).sum(axis=1))
         least, most = score_bounds(self.angles, self.norms, angles.min(axis=0), angles.max(axis=0), norms.min(), norms.max())
         window = np.flatnonzero((most[self.anchor] >= self.floor) & (least[self.anchor] <= self.high))
@@ -100,33 +101,12 @@ class _Anchors:
 
 
 def _arrays(rows: pa.Table | pa.RecordBatch) -> tuple[np.ndarray, ...]:
-    whole = [rows[c].combine_chunks() if isinstance(rows, pa.Table) else rows[c] for c in ("id", "label", "vector", "angles")]
-    return whole[0].to_numpy(), whole[1].to_numpy(), *(c.flatten().to_numpy().reshape(len(c), -1) for c in whole[2:])
+    return rows["id"].to_numpy(), rows["label"].to_numpy(), matrix(rows["vector"]), matrix(rows["angles"])
 
 
 def _search(k: int, same_label: bool):
-    """Stream sorted parts, each its anchors first and then its rows."""
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        part, waiting, anchors = None, [], []
-        for batch in batches:
-            parts, is_row = batch["part"].to_numpy(), batch["is_row"].to_numpy(zero_copy_only=False)
-            cuts = np.flatnonzero((np.diff(parts) != 0) | (np.diff(is_row.astype(int)) != 0)) + 1
-            for a, b in zip([0, *cuts], [*cuts, len(parts)], strict=True):
-                if parts[a] != part:
-                    yield from (x.results() for x in anchors)
-                    part, waiting, anchors = parts[a], [], []
-                if not is_row[a]:
-                    waiting.append(batch.slice(a, b - a))
-                    continue
-                if waiting:
-                    table, waiting = pa.Table.from_batches(waiting), []
-                    anchors = [_Anchors(table.slice(i, SCORED_AT_ONCE), k, same_label) for i in range(0, len(table), SCORED_AT_ONCE)]
-                arrays = _arrays(batch.slice(a, b - a))
-                for i in range(0, b - a, RUN_ROWS):
-                    for some in anchors:
-                        some.meet(*(x[i:i + RUN_ROWS] for x in arrays))
-        yield from (x.results() for x in anchors)
-    return run
+    return search_parts(lambda anchors: [_Anchors(anchors.slice(i, SCORED_AT_ONCE), k, same_label)
+                                         for i in range(0, len(anchors), SCORED_AT_ONCE)], RUN_ROWS)
 
 
 def _best_rows(rows: DataFrame, anchors: DataFrame, count: int, k: int, same_label: bool) -> DataFrame:
@@ -168,8 +148,7 @@ def hard_negatives(vectors: DataFrame, is_anchor: Column, positives: int = 5, ne
 
     def with_angles(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            vector = batch["vector"]
-            angles = angles_to(vector.flatten().to_numpy().reshape(len(vector), -1), directions)
+            angles = angles_to(matrix(batch["vector"]), directions)
             lists = pa.ListArray.from_arrays(np.arange(0, angles.size + 1, angles.shape[1], dtype=np.int32), angles.reshape(-1))
             yield pa.RecordBatch.from_arrays([*batch.columns, lists], ["id", "label", "vector", "angles"])
 

@@ -3,12 +3,14 @@
 1. Centroids are fitted on a bounded sample of vectors. An added component makes all vectors
    equally long, so that the largest inner product is the smallest distance.
 2. Every vector is stored in the list of its nearest centroid and, near a boundary, in those of
-   up to ``replicas`` centroids that are almost as near. Long lists are split into even parts.
+   up to ``replicas`` centroids that are almost as near.
 3. Centroids are searched by a neighbour graph held in memory; a query reads the lists whose
    centroid is at most ``reach`` times as far as the nearest one. Where the nearest list is too
    short for k results, the distance that counts is that within which the lists hold enough
    different vectors, so every query gets k results if there are as many candidates.
-4. The vectors of those lists are scored exactly, in double precision.
+4. Lists are dealt to parts, near ones together and long ones over several. A query goes once to
+   each part that holds lists it reads; there the lists pass by, the query keeps its k best and
+   leaves the task once. Scores are exact, in double precision.
 
 The sample fits the centroids only: every vector is indexed and can be found. Zero, null and
 empty vectors and those with null or non-finite components take no part. Ids must be distinct
@@ -21,10 +23,11 @@ from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from quarry.llm.vector_blocks import BLOCK, FOUND, best_of_each, pack, ranked, unpack, usable_vectors
+from quarry.llm.vector_blocks import BLOCK, FOUND, best_of_each, matrix, ranked, search_parts, usable_vectors
 from quarry.session import new_run_dir
 from quarry.sources.files import read_table
 
@@ -134,30 +137,65 @@ def _read_by(longest: float, reach: float, held: np.ndarray, least: int):
     return place
 
 
-def _score(k: int):
-    def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for batch in batches:
-            for block in batch.itertuples():
-                ids, vectors = unpack(block.ids, block.matrix)
-                query_ids, queries = unpack(block.query_ids, block.query_matrix)
-                for at in range(0, len(queries), 256):
-                    own, some = query_ids[at:at + 256], queries[at:at + 256]
-                    rough = some @ vectors.T
-                    rough[own[:, None] == ids] = -np.inf
-                    floor = -np.partition(-rough, min(k, len(ids)) - 1, axis=1)[:, min(k, len(ids)) - 1]
-                    size = np.abs(rough, where=np.isfinite(rough), out=np.zeros_like(rough)).max(axis=1)
-                    q, c = np.nonzero((rough >= (floor - 1e-12 * size)[:, None]) & np.isfinite(rough))
-                    # Summed in one fixed order, so that equal vectors have equal scores.
-                    score = np.concatenate([np.einsum("ij,ij->i", some[q[i:i + 50_000]], vectors[c[i:i + 50_000]])
-                                            for i in range(0, len(q), 50_000)] or [np.zeros(0)])
-                    kept = best_of_each(q, ids[c], score, k)
-                    yield pd.DataFrame({"query_id": own[q[kept]], "vec_id": ids[c[kept]], "score": score[kept]})
-    return run
+class _Queries:
+    """Queries of one part with the lists they read and the best rows met so far."""
+
+    def __init__(self, rows: pa.Table, k: int):
+        self.k, self.ids, self.vectors = k, rows["id"].to_numpy(), matrix(rows["vector"])
+        lists = rows["lists"].combine_chunks()
+        readers = np.repeat(np.arange(len(self.ids)), np.diff(lists.offsets.to_numpy()))
+        order = np.argsort(lists.flatten().to_numpy(), kind="stable")
+        self.lists, self.readers = lists.flatten().to_numpy()[order], readers[order]
+        self.floor = np.full(len(self.ids), -np.inf)
+        self.best = np.zeros(0, dtype=np.int64), np.zeros(0, dtype=np.int64), np.zeros(0)
+
+    def meet(self, rows: pa.RecordBatch) -> None:
+        lists = rows["list"].to_numpy()
+        cuts = np.flatnonzero(np.diff(lists)) + 1
+        for a, b in zip([0, *cuts], [*cuts, len(lists)], strict=True):
+            asked = self.readers[slice(*np.searchsorted(self.lists, [lists[a], lists[a] + 1]))]
+            if len(asked):
+                self._score(asked, rows["id"].to_numpy()[a:b], matrix(rows["vector"].slice(a, b - a)))
+
+    def _score(self, asked: np.ndarray, ids: np.ndarray, vectors: np.ndarray) -> None:
+        rough = self.vectors[asked] @ vectors.T
+        # Rough sums only choose candidates; they are off by rounding.
+        slack = 1e-12 * np.abs(rough).max(axis=1)
+        few = min(self.k, len(ids) - 1)
+        best_here = -np.partition(-rough, few, axis=1)[:, few]  # one more than k, as the query may be among them
+        near = (rough >= (np.maximum(self.floor[asked], best_here) - slack)[:, None]) & (self.ids[asked][:, None] != ids)
+        q, row = np.nonzero(near)
+        # Summed in one fixed order, so that equal vectors have equal scores.
+        score = np.concatenate([np.einsum("ij,ij->i", self.vectors[asked[q[i:i + 50_000]]], vectors[row[i:i + 50_000]])
+                                for i in range(0, len(q), 50_000)] or [np.zeros(0)])
+        query, found, score = (np.concatenate(x) for x in zip(self.best, (asked[q], ids[row], score), strict=True))
+        _, once = np.unique(np.column_stack((query, found)), axis=0, return_index=True)  # boundary vectors lie in several lists
+        kept = once[best_of_each(query[once], found[once], score[once], self.k)]
+        self.best = query[kept], found[kept], score[kept]
+        full = np.bincount(self.best[0], minlength=len(self.ids)) >= self.k
+        lowest = np.full(len(self.ids), np.inf)
+        np.minimum.at(lowest, self.best[0], self.best[2])
+        self.floor = np.where(full, lowest, -np.inf)
+
+    def results(self) -> pa.RecordBatch:
+        return pa.RecordBatch.from_arrays([pa.array(self.ids[self.best[0]]), *map(pa.array, self.best[1:])], ["query_id", "vec_id", "score"])
+
+
+def deal_lists(centroids: np.ndarray, sizes: np.ndarray, parts: int) -> list[list[int]]:
+    """The parts that hold each list: near lists share one, a list above a part's even share has several."""
+    order = np.argmin(squared_distances(centroids, fit_centroids(centroids, max(1, min(parts, len(centroids))))), axis=1)
+    share, at, dealt = max(1.0, sizes.sum() / parts), 0.0, [[] for _ in sizes]
+    for k in np.argsort(order, kind="stable"):
+        first, at = at, at + sizes[k] / share
+        dealt[k] = list(range(min(int(first), parts - 1), min(int(np.ceil(max(at, first + 1e-9))), parts))) or [parts - 1]
+        if sizes[k] <= share:
+            dealt[k] = dealt[k][:1]
+    return dealt
 
 
 def nearest_neighbours(vectors: DataFrame, is_query: Column, k: int = 20, id_col: str = "vec_id",
                        vector_col: str = "embedding", replicas: int = 4, boundary: float = 1.05,
-                       reach: float = 1.15, sample: int = SAMPLE) -> DataFrame:
+                       reach: float = 1.1, sample: int = SAMPLE) -> DataFrame:
     """For each row with ``is_query``, the ``k`` nearest other rows found, by largest inner product.
 
     Returns ``query_id``, ``rank`` (from 1, ties to the smaller id), ``vec_id`` and ``score``.
@@ -174,25 +212,26 @@ def nearest_neighbours(vectors: DataFrame, is_query: Column, k: int = 20, id_col
     fitted = np.column_stack((fitted, np.sqrt(np.maximum(0, longest - (fitted ** 2).sum(axis=1)))))
     graph = CentroidGraph(fit_centroids(fitted, min(MOST_CENTROIDS, len(fitted), max(1, total // LIST_SIZE))))
 
-    def lists(source: DataFrame, name: str, place) -> DataFrame:
-        (source.mapInPandas(_by_list(graph, place), "id long, vector array<double>, list long, first boolean")
-         .write.parquet(f"{run}/{name}-rows"))
-        placed = spark.read.parquet(f"{run}/{name}-rows")
-        parts = placed.groupBy("list").agg(F.ceil(F.count("*") / BLOCK).alias("_parts"))  # a row per centroid
-        placed = placed.join(F.broadcast(parts), "list").withColumn("part", F.pmod(F.xxhash64("id"), "_parts"))
-        pack(placed.select("list", "part", "id", "vector")).write.parquet(f"{run}/{name}")
-        return spark.read.parquet(f"{run}/{name}")
-
-    stored = lists(rows, "lists", _stored_in(longest, boundary, replicas))
-    held = np.zeros(len(graph.centroids), dtype=np.int64)
-    for r in spark.read.parquet(f"{run}/lists-rows").filter("first").groupBy("list").agg(F.count("*").alias("n")).collect():
-        held[r.list] = r.n
+    def lists(source: DataFrame, place) -> DataFrame:
+        return source.mapInPandas(_by_list(graph, place), "id long, vector array<double>, list long, first boolean")
+
+    lists(rows, _stored_in(longest, boundary, replicas)).write.parquet(f"{run}/lists")
+    stored = spark.read.parquet(f"{run}/lists")
+    sizes, held = np.zeros((2, len(graph.centroids)), dtype=np.int64)
+    for r in stored.groupBy("list").agg(F.count("*").alias("n"), F.count_if("first").alias("once")).collect():  # a row per centroid
+        sizes[r.list], held[r.list] = r.n, r.once
+    parts = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    dealt = F.broadcast(spark.createDataFrame(list(enumerate(deal_lists(graph.centroids, sizes, parts))), "list long, parts array<int>"))
     # One more than k, as a query may find itself.
-    asked = lists(moving(vectors.filter(is_query)), "queries", _read_by(longest, reach, held, k + 1))
-    pairs = stored.select("list", "ids", "matrix").join(
-        asked.select("list", F.col("ids").alias("query_ids"), F.col("matrix").alias("query_matrix")), "list")
-    found = pairs.mapInPandas(_score(k), FOUND.format("double")).dropDuplicates(["query_id", "vec_id"])
-    return ranked(found, k)
+    asked = (lists(moving(vectors.filter(is_query)), _read_by(longest, reach, held, k + 1)).join(dealt, "list")
+             .select("id", "vector", "list", F.explode("parts").alias("part")).groupBy("part", "id")
+             .agg(F.any_value("vector").alias("vector"), F.collect_list("list").alias("lists")))
+    spread = stored.join(dealt, "list").withColumn("part", F.get("parts", F.pmod(F.xxhash64("id"), F.size("parts")).cast("int")))
+    both = (asked.withColumns({"list": F.lit(None).cast("long"), "is_row": F.lit(False)})
+            .unionByName(spread.select("part", "id", "vector", "list", F.lit(None).cast("array<long>").alias("lists"), F.lit(True).alias("is_row"))))
+    found = (both.repartition(parts, "part").sortWithinPartitions("part", "is_row", "list")
+             .mapInArrow(search_parts(lambda queries: [_Queries(queries, k)]), FOUND.format("double")))
+    return ranked(found.dropDuplicates(["query_id", "vec_id"]), k)
 
 
 def run_nearest_neighbours(spark: SparkSession, source_dir: str) -> DataFrame:

@@ -6,8 +6,11 @@ matrix product inside a task. Blocks are dealt by a hash of the id and stay near
 
 from __future__ import annotations
 
+from collections.abc import Callable, Iterator
+
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -53,3 +56,37 @@ def ranked(found: DataFrame, k: int) -> DataFrame:
     order = Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id")
     return (found.withColumn("rank", F.row_number().over(order)).filter(F.col("rank") <= k)
             .select("query_id", "rank", "vec_id", "score"))
+
+
+def matrix(vectors: pa.Array | pa.ChunkedArray) -> np.ndarray:
+    """A list column as a matrix with a row per vector."""
+    whole = vectors.combine_chunks() if isinstance(vectors, pa.ChunkedArray) else vectors
+    return whole.flatten().to_numpy().reshape(len(whole), -1)
+
+
+def search_parts(start: Callable[[pa.Table], list], at_once: int = 10_000):
+    """A task that streams vectors past queries, part by part, and returns each query's result once.
+
+    Rows come sorted by ``part``, queries before vectors (``is_row``). ``start`` turns the queries of
+    a part into searches with ``meet(batch)`` and ``results()``; these hold the best rows met so far,
+    so memory follows the queries of one part, however many vectors pass.
+    """
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        part, waiting, searches = None, [], []
+        for batch in batches:
+            parts, is_row = batch["part"].to_numpy(), batch["is_row"].to_numpy(zero_copy_only=False)
+            cuts = np.flatnonzero((np.diff(parts) != 0) | (np.diff(is_row.astype(int)) != 0)) + 1
+            for a, b in zip([0, *cuts], [*cuts, len(parts)], strict=True):
+                if parts[a] != part:
+                    yield from (search.results() for search in searches)
+                    part, waiting, searches = parts[a], [], []
+                if not is_row[a]:
+                    waiting.append(batch.slice(a, b - a))
+                    continue
+                if waiting:
+                    searches, waiting = start(pa.Table.from_batches(waiting)), []
+                for at in range(a, b, at_once) if searches else ():
+                    for search in searches:
+                        search.meet(batch.slice(at, min(at_once, b - at)))
+        yield from (search.results() for search in searches)
+    return run
