@@ -24,8 +24,8 @@ from quarry.llm.textbuf import SPACE, text_chunks
 from quarry.session import new_run_dir
 from quarry.sources.files import read_table
 
-CACHED_PIECES, CACHED_IDS = 200_000, 4_000_000
-CHUNK_BYTES, BATCH_ROWS = 512 << 10, 1000
+CACHED_PIECES, CACHED_IDS = 600_000, 4_000_000
+CHUNK_BYTES, BATCH_ROWS = 2 << 20, 1000
 ARROW_ROWS = "spark.sql.execution.arrow.maxRecordsPerBatch"
 STOP = np.isin(np.arange(256), list(b",.!?;:$%&*#|"))
 FILE_SCHEMA = "doc_id long, shard int, shard_start long, n_tokens long, ids array<int>"
@@ -49,12 +49,17 @@ class PieceEncoder:
         # A divider that takes white space beside it would change the pieces.
         plain = [t.content for t in self.tokenizer.get_added_tokens_decoder().values() if t.special and not (t.lstrip or t.rstrip or t.single_word)]
         self.special, self.divider = list(special), (plain[0], special[plain[0]]) if plain else None
-        self._forget()
-
-    def _forget(self) -> None:
         self.known: dict[str, int] = {}
         self.ids, self.ends = np.zeros(0, dtype=np.int32), np.zeros(1, dtype=np.int64)
 
+    def _trim(self) -> None:
+        """Forget the newest pieces beyond the limits; frequent ones were met early and stay."""
+        kept = min(CACHED_PIECES, int(np.searchsorted(self.ends, CACHED_IDS, side="right")) - 1)
+        while len(self.known) > kept:
+            self.known.popitem()
+        self.ends = self.ends[:len(self.known) + 1]
+        self.ids = self.ids[:self.ends[-1]]
+
     def _ids(self, text: str) -> np.ndarray:
         # A batch of one: only batches have the call that leaves out character offsets.
         return np.array(self.tokenizer.encode_batch_fast([text], add_special_tokens=False)[0].ids, dtype=np.int32)
@@ -77,8 +82,7 @@ class PieceEncoder:
         return np.delete(ids, stops), np.diff(stops, prepend=-1) - 1
 
     def _numbers(self, pieces: list[str]) -> np.ndarray:
-        if len(self.known) > CACHED_PIECES or len(self.ids) > CACHED_IDS:
-            self._forget()
+        self._trim()
         new = [p for p in pieces if p not in self.known]
         if new:
             ids, sizes = self._encode_pieces(new)
