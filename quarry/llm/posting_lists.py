@@ -182,9 +182,12 @@ class _Queries:
 
 
 def deal_lists(centroids: np.ndarray, sizes: np.ndarray, parts: int) -> list[list[int]]:
-    """The parts that hold each list: near lists share one, a list above a part's even share has several."""
+    """The parts that hold each list: near lists share one, a list above a part's even share has several.
+
+    A part holds a few lists' worth at least: scattered further, each query would return from more tasks.
+    """
     order = np.argmin(squared_distances(centroids, fit_centroids(centroids, max(1, min(parts, len(centroids))))), axis=1)
-    share, at, dealt = max(1.0, sizes.sum() / parts), 0.0, [[] for _ in sizes]
+    share, at, dealt = max(4.0 * LIST_SIZE, sizes.sum() / parts), 0.0, [[] for _ in sizes]
     for k in np.argsort(order, kind="stable"):
         first, at = at, at + sizes[k] / share
         dealt[k] = list(range(min(int(first), parts - 1), min(int(np.ceil(max(at, first + 1e-9))), parts))) or [parts - 1]
