@@ -73,15 +73,14 @@ def _score_groups(scored: DataFrame, label: str, score: str) -> DataFrame:
 def roc_curve(scored: DataFrame, label: str = "label", score: str = "score") -> DataFrame:
     """ROC points: a first row (NULL, 0, 0), then one row per distinct score, descending.
 
-    fpr and tpr count rows scoring at or above the threshold; they are NULL when
+    fpr and tpr count rows scoring at or above the threshold; both are NULL when
     the table has no negatives or no positives. Collinear points are kept.
     """
     groups = running_totals(_score_groups(scored, label, score), "score", ["pos", "neg"],
                             descending=True)
-    points = groups.select(
-        F.col("score").alias("threshold"),
-        F.try_divide((F.col("neg_before") + F.col("neg")).cast("double"), F.col("neg_total").cast("double")).alias("fpr"),
-        F.try_divide((F.col("pos_before") + F.col("pos")).cast("double"), F.col("pos_total").cast("double")).alias("tpr"))
+    both = (F.col("neg_total") > 0) & (F.col("pos_total") > 0)
+    share = lambda c: F.when(both, (F.col(f"{c}_before") + F.col(c)).cast("double") / F.col(f"{c}_total"))
+    points = groups.select(F.col("score").alias("threshold"), share("neg").alias("fpr"), share("pos").alias("tpr"))
     origin = scored.sparkSession.createDataFrame([(None, 0.0, 0.0)], "threshold double, fpr double, tpr double")
     return origin.unionByName(points).orderBy(F.col("threshold").desc_nulls_first())
 

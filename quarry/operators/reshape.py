@@ -41,24 +41,21 @@ def union_labelled(frames: Mapping[str, DataFrame], label: str) -> DataFrame:
 
 
 def compare_tables(a: DataFrame, b: DataFrame, lenient: bool = False) -> DataFrame:
-    """Rows by which two tables differ as multisets: ``side`` is ``left`` for rows of
-    ``a`` missing from ``b`` (with multiplicity) and ``right`` for the reverse.
+    """Distinct rows that two tables hold a different number of times, with ``left_rows`` and ``right_rows``.
 
-    NULLs compare equal. Strict mode requires the same column names and types in
-    the same order; lenient mode matches columns by case-insensitive name and
-    compares values cast to text.
+    Order does not matter and NULLs compare equal. Both tables are counted in one aggregate, so a row
+    repeated many times is one row before it moves. Strict mode requires the same column names and types
+    in the same order; lenient mode matches columns by case-insensitive name and compares values as text.
     """
     if lenient:
         bcols = {c.lower(): c for c in b.columns}
         missing = [c for c in a.columns if c.lower() not in bcols]
         if missing or len(a.columns) != len(b.columns):
             raise ValueError(f"tables do not have matching columns: {missing}")
-        a2 = a.select(*[F.col(c).cast("string").alias(c) for c in a.columns])
-        b2 = b.select(*[F.col(bcols[c.lower()]).cast("string").alias(c) for c in a.columns])
-    else:
-        if a.dtypes != b.dtypes:
-            raise ValueError(f"schemas differ: {a.dtypes} vs {b.dtypes}")
-        a2, b2 = a, b
-    left = a2.exceptAll(b2).select(F.lit("left").alias("side"), *a2.columns)
-    right = b2.exceptAll(a2).select(F.lit("right").alias("side"), *a2.columns)
-    return left.unionByName(right)
+        b = b.select(*[F.col(bcols[c.lower()]).cast("string").alias(c) for c in a.columns])
+        a = a.select(*[F.col(c).cast("string").alias(c) for c in a.columns])
+    elif a.dtypes != b.dtypes:
+        raise ValueError(f"schemas differ: {a.dtypes} vs {b.dtypes}")
+    both = a.withColumn("_left", F.lit(1)).unionByName(b.withColumn("_left", F.lit(0)))
+    return (both.groupBy(*a.columns).agg(F.sum("_left").alias("left_rows"), F.sum(1 - F.col("_left")).alias("right_rows"))
+            .filter("left_rows <> right_rows"))

@@ -18,7 +18,7 @@ from quarry.session import new_run_dir, remove_own_folder
 BUCKET = "_bucket"
 
 
-def _path_exists(spark: SparkSession, path: str) -> bool:
+def path_exists(spark: SparkSession, path: str) -> bool:
     jvm = spark.sparkContext._jvm
     hpath = jvm.org.apache.hadoop.fs.Path(path)
     fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
@@ -45,7 +45,7 @@ def touched_partitions(spark: SparkSession, path: str, batch: DataFrame, column:
 
     The partition values are named in the filter, so other partitions are not read.
     """
-    if not _path_exists(spark, path):
+    if not path_exists(spark, path):
         return None
     values = [r[0] for r in batch.select(column).distinct().collect()]
     return spark.read.parquet(path).filter(F.col(column).isin(values))

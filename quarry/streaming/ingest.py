@@ -16,7 +16,7 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
-from quarry.sources.merge import touched_partitions
+from quarry.sources.merge import path_exists, touched_partitions
 
 
 def append_new_rows(batch: DataFrame, path: str, keys: Sequence[str], part_col: str,
@@ -38,6 +38,11 @@ def append_new_rows(batch: DataFrame, path: str, keys: Sequence[str], part_col:
         rows.unpersist()
 
 
+def stored_rows(spark: SparkSession, path: str, like: DataFrame) -> DataFrame:
+    """The stored table with the columns of ``like``; an empty one if no row was ever stored."""
+    return spark.read.parquet(path).select(*like.columns) if path_exists(spark, path) else like.limit(0)
+
+
 def _is_file(spark: SparkSession, path: str) -> bool:
     jvm = spark.sparkContext._jvm
     hpath = jvm.org.apache.hadoop.fs.Path(path)

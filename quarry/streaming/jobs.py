@@ -11,7 +11,7 @@ from quarry.plans.forum import VOTES_SCHEMA, SPAM_VOTE, spam_posts_by_vote
 from quarry.session import job_dir
 from quarry.sources.files import read_table
 from quarry.sources.merge import merge_by_key
-from quarry.streaming.ingest import append_new_rows, run_stream
+from quarry.streaming.ingest import append_new_rows, run_stream, stored_rows
 
 SNAPSHOT_SCHEMA = StructType([
     StructField("player_tag", StringType()), StructField("name", StringType()),
@@ -40,7 +40,7 @@ def spam_posts_stream(spark: SparkSession, votes_source: str, posts: DataFrame,
 
     run_stream(spark, votes_source, VOTES_SCHEMA, sink, checkpoint,
                prepare=lambda s: s.filter(F.col("VoteTypeId") == SPAM_VOTE), **stream_options)
-    return spark.read.parquet(table).drop("_bucket")
+    return stored_rows(spark, table, spam_posts_by_vote(spark.createDataFrame([], VOTES_SCHEMA), posts, users))
 
 
 def snapshot_stream_ingest(spark: SparkSession, source: str, table: str, checkpoint: str,
@@ -53,7 +53,7 @@ def snapshot_stream_ingest(spark: SparkSession, source: str, table: str, checkpo
         append_new_rows(batch, table, ["player_tag", "date"], "_day", F.to_date("date"))
 
     run_stream(spark, source, SNAPSHOT_SCHEMA, sink, checkpoint, **stream_options)
-    return spark.read.parquet(table).drop("_day")
+    return stored_rows(spark, table, spark.createDataFrame([], SNAPSHOT_SCHEMA))
 
 
 def votes_upsert(spark: SparkSession, batch: DataFrame, table: str) -> DataFrame:

@@ -190,8 +190,8 @@ def test_pivot_fill_and_null_level(spark):
 def test_compare_tables_multiset_and_lenient(spark):
     a = spark.createDataFrame([(1, None), (1, None), (2, "x")], "k int, v string")
     b = spark.createDataFrame([(1, None), (3, "y")], "k int, v string")
-    got = sorted((r.side, r.k) for r in reshape.compare_tables(a, b).collect())
-    assert got == [("left", 1), ("left", 2), ("right", 3)]
+    assert sorted(map(tuple, reshape.compare_tables(a, b).collect())) == [(1, None, 2, 1), (2, "x", 1, 0), (3, "y", 0, 1)]
+    assert reshape.compare_tables(a, a).count() == 0
     c = spark.createDataFrame([("1", None), ("1", None), ("2", "x")], "K string, V string")
     assert reshape.compare_tables(a, c, lenient=True).count() == 0
     with pytest.raises(ValueError):
@@ -257,6 +257,12 @@ def test_roc_thresholds_descend_after_the_origin(spark):
     assert got == [None, *sorted((s for _, s in rows), reverse=True)]
 
 
+def test_roc_rates_need_both_classes(spark):
+    for label in (0, 1):
+        rows = metrics.roc_curve(spark.createDataFrame([(label, 0.2), (label, 0.7)], "label int, score double")).collect()
+        assert [tuple(r) for r in rows] == [(None, 0.0, 0.0), (0.7, None, None), (0.2, None, None)]
+
+
 def test_weekday_discount_is_exact_to_the_last_digits(spark):
     items = spark.createDataFrame([(1, 1, 1, "10.00", "0.10"), (1, 1, 2, "10.00", "0.15")],
                                   "order_id long, product_id long, quantity int, list_price string, discount string")
