@@ -10,8 +10,8 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 
-from quarry.plans import (forum, forum_activity, forum_upkeep, housing, indicators, player_groups, players, retail, shop,
-                          shop_sales)
+from quarry.plans import (comparable_sales, forum, forum_activity, forum_network, forum_upkeep, housing, indicators,
+                          player_groups, player_history, players, related_questions, retail, shop, shop_sales)
 from quarry.streaming import jobs as incremental
 
 Job = Callable[[SparkSession, str], DataFrame]
@@ -28,11 +28,14 @@ def jobs() -> dict[str, Job]:
         "bike_orders_clean": shop.bike_orders_clean,
         "bike_results_bundle": shop.bike_results_bundle,
         "spam_posts_stream": incremental.run_spam_posts_stream,
+        "spam_bursts_stream": incremental.run_spam_bursts_stream,
+        "win_streak_stream": incremental.run_win_streak_stream,
         "snapshot_stream_ingest": incremental.run_snapshot_stream_ingest,
         "forum_votes_upsert": incremental.run_forum_votes_upsert,
         "player_latest_upsert": incremental.run_player_latest_upsert,
     }
-    for module in (forum, forum_activity, forum_upkeep, housing, indicators, player_groups, players, retail, shop, shop_sales):
+    for module in (comparable_sales, forum, forum_activity, forum_network, forum_upkeep, housing, indicators, player_groups,
+                   player_history, players, related_questions, retail, shop, shop_sales):
         for attr in dir(module):
             if attr.startswith("run_"):
                 named.setdefault(attr[len("run_"):], getattr(module, attr))

@@ -48,7 +48,7 @@ def touched_partitions(spark: SparkSession, path: str, batch: DataFrame, column:
     if not path_exists(spark, path):
         return None
     values = [r[0] for r in batch.select(column).distinct().collect()]
-    return spark.read.parquet(path).filter(F.col(column).isin(values))
+    return spark.read.schema(batch.schema).parquet(path).filter(F.col(column).isin(values))
 
 
 def merge_by_key(spark: SparkSession, batch: DataFrame, path: str, keys: Sequence[str],

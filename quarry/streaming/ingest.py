@@ -40,7 +40,7 @@ def append_new_rows(batch: DataFrame, path: str, keys: Sequence[str], part_col:
 
 def stored_rows(spark: SparkSession, path: str, like: DataFrame) -> DataFrame:
     """The stored table with the columns of ``like``; an empty one if no row was ever stored."""
-    return spark.read.parquet(path).select(*like.columns) if path_exists(spark, path) else like.limit(0)
+    return spark.read.schema(like.schema).parquet(path).select(*like.columns) if path_exists(spark, path) else like.limit(0)
 
 
 def _is_file(spark: SparkSession, path: str) -> bool:

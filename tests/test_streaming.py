@@ -3,6 +3,7 @@ import uuid
 
 import numpy as np
 import pytest
+import pyarrow.compute as pc
 import pyarrow.parquet as pq
 from pyspark.sql import functions as F
 
@@ -103,3 +104,27 @@ def test_merge_takes_the_changed_vote_and_touches_one_partition(spark, scratch):
 
 def _files(folder):
     return {os.path.join(d, f) for d, _, names in os.walk(folder) for f in names if f.endswith(".parquet")}
+
+
+@pytest.mark.parametrize("tables", ["sf0.01", "odd"])
+def test_bursts_and_streaks_survive_restarts_and_late_rows(spark, data_root, scratch, tables):
+    folder, run = f"{data_root}/{tables}", f"{scratch}/{uuid.uuid4().hex}"
+    for name, stream, sql in (("forum_votes", jobs.spam_bursts_stream, jobs.SPAM_BURSTS_STREAM_SQL),
+                              ("player_snapshots", jobs.win_streak_stream, jobs.WIN_STREAK_STREAM_SQL)):
+        source = _split_files(f"{folder}/{name}.parquet", f"{run}/{name}", 4, 11)
+        stream(spark, source, f"{run}/{name}-t", f"{run}/{name}-c", stop_after_batches=2, max_files_per_trigger=1)
+        got = stream(spark, source, f"{run}/{name}-t", f"{run}/{name}-c", max_files_per_trigger=1)
+        assert assert_same_rows(got, sql, folder) > 0
+
+
+def test_streams_without_matching_rows_give_empty_tables(spark, sf001, scratch):
+    folder = f"{scratch}/{uuid.uuid4().hex}"
+    os.makedirs(folder)
+    votes = pq.read_table(f"{sf001}/forum_votes.parquet")
+    pq.write_table(votes.filter(pc.equal(votes["VoteTypeId"], 2)), f"{folder}/forum_votes.parquet")
+    pq.write_table(pq.read_table(f"{sf001}/player_snapshots.parquet").slice(0, 0), f"{folder}/player_snapshots.parquet")
+    for name in ("forum_posts", "forum_users"):
+        pq.write_table(pq.read_table(f"{sf001}/{name}.parquet"), f"{folder}/{name}.parquet")
+    for run in (jobs.run_spam_posts_stream, jobs.run_snapshot_stream_ingest, jobs.run_spam_bursts_stream, jobs.run_win_streak_stream):
+        none = run(spark, folder)
+        assert none.count() == 0 and none.dtypes == run(spark, sf001).dtypes
