@@ -10,6 +10,7 @@ from quarry.plans.forum import ANSWER, QUESTION
 from quarry.session import new_run_dir
 from quarry.sources.catalog import sql_over_frames
 from quarry.sources.files import read_table
+from quarry.sources.merge import merge_by_key
 
 
 def tag_response_report(posts: DataFrame) -> DataFrame:
@@ -72,15 +73,15 @@ def time_to_answer_curve(posts: DataFrame) -> DataFrame:
         "hour", "at_risk", "answered", F.when(closed > 0, 0.0).otherwise(F.exp(log)).alias("open_share"))
 
 
-def store_commenter_days(comments: DataFrame, path: str) -> None:
+def store_commenter_days(comments: DataFrame, path: str) -> DataFrame:
     """Store one summary per day: its comments and a mergeable sketch of who commented.
 
     Days held by ``comments`` replace their earlier summaries; other days stay. So a new day costs
-    its own comments only.
+    its own comments and the summaries of its year. Returns the stored summaries.
     """
-    (comments.groupBy(F.to_date("CreationDate").alias("day"))
-     .agg(F.count(F.lit(1)).alias("comments"), F.hll_sketch_agg("UserId", F.lit(14)).alias("users"))
-     .write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("day").parquet(path))
+    days = (comments.groupBy(F.to_date("CreationDate").alias("day"))
+            .agg(F.count(F.lit(1)).alias("comments"), F.hll_sketch_agg("UserId", F.lit(14)).alias("users")))
+    return merge_by_key(comments.sparkSession, days, path, ["day"], part=F.year("day"))
 
 
 def active_commenters(days: DataFrame) -> DataFrame:
@@ -118,8 +119,7 @@ def run_time_to_answer_curve(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def run_active_commenters(spark: SparkSession, source_dir: str) -> DataFrame:
     path = f"{new_run_dir(spark, 'commenters')}/days"
-    store_commenter_days(read_table(spark, source_dir, "forum_comments"), path)
-    return active_commenters(spark.read.parquet(path))
+    return active_commenters(store_commenter_days(read_table(spark, source_dir, "forum_comments"), path))
 
 
 def run_forum_sql(spark: SparkSession, source_dir: str, query: str = FREQUENT_COMMENTERS) -> DataFrame:

@@ -68,8 +68,8 @@ def test_commenters_are_counted_from_stored_days(spark, sf001, scratch):
     comments = spark.read.parquet(f"{sf001}/forum_comments.parquet")
     path, cut = f"{scratch}/commenter-days", dt.datetime(2020, 1, 1)
     for part in (comments.filter(F.col("CreationDate") < cut), comments.filter(F.col("CreationDate") >= cut)):
-        forum_activity.store_commenter_days(part, path)
-    got = {(r.period, r.start): (r.comments, r.users) for r in forum_activity.active_commenters(spark.read.parquet(path)).collect()}
+        days = forum_activity.store_commenter_days(part, path)
+    got = {(r.period, r.start): (r.comments, r.users) for r in forum_activity.active_commenters(days).collect()}
     want = {}
     for period in ("day", "week", "month"):
         start = F.date_trunc(period, "CreationDate").cast("date")
@@ -80,8 +80,7 @@ def test_commenters_are_counted_from_stored_days(spark, sf001, scratch):
 
 def test_days_without_named_commenters(spark, scratch):
     comments = spark.createDataFrame([(dt.datetime(2024, 1, 1, 5), None)], "CreationDate timestamp_ntz, UserId long")
-    forum_activity.store_commenter_days(comments, f"{scratch}/nameless-days")
-    rows = forum_activity.active_commenters(spark.read.parquet(f"{scratch}/nameless-days")).collect()
+    rows = forum_activity.active_commenters(forum_activity.store_commenter_days(comments, f"{scratch}/nameless-days")).collect()
     assert sorted(tuple(r) for r in rows) == [(p, dt.date(2024, 1, 1), 1, 0.0) for p in ("day", "month", "week")]
 
 
