@@ -1,4 +1,4 @@
-"""Run one named job over a folder of Parquet tables and write its result as Parquet.
+"""Run one named job over a folder of Parquet or CSV tables and write its result as Parquet.
 
 Usage: ``python -m quarry <job> <source_dir> <output_dir> [--set lo=100 --set hi=500]``, or
 ``python -m quarry --list``.
@@ -25,7 +25,7 @@ def parameter(text: str) -> tuple[str, object]:
 def main(argv: list[str] | None = None) -> None:
     parser = argparse.ArgumentParser(prog="quarry", description=__doc__)
     parser.add_argument("job", nargs="?", help="name of the job to run")
-    parser.add_argument("source_dir", nargs="?", help="folder holding <table>.parquet inputs")
+    parser.add_argument("source_dir", nargs="?", help="folder holding <table>.parquet or <table>.csv inputs")
     parser.add_argument("output_dir", nargs="?", help="folder to write the result to")
     parser.add_argument("--list", action="store_true", help="list the job names")
     parser.add_argument("--set", action="append", default=[], type=parameter, metavar="NAME=VALUE",

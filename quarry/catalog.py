@@ -1,4 +1,4 @@
-"""Named jobs: every ready-made analysis that reads a folder of Parquet tables.
+"""Named jobs: every ready-made analysis that reads a folder of Parquet or CSV tables.
 
 Each entry takes ``(spark, source_dir)`` and returns a DataFrame; report jobs also
 store their results as catalog tables.
@@ -11,7 +11,8 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame, SparkSession
 
 from quarry.plans import (comparable_sales, forum, forum_activity, forum_network, forum_upkeep, housing, indicators,
-                          player_groups, player_history, players, related_questions, retail, shop, shop_sales)
+                          player_groups, player_history, players, related_questions, retail, shop, shop_sales,
+                          survival)
 from quarry.streaming import jobs as incremental
 
 Job = Callable[[SparkSession, str], DataFrame]
@@ -22,6 +23,7 @@ def jobs() -> dict[str, Job]:
     named: dict[str, Job] = {
         "forum_dump_ingest": forum.ingest_forum_dump,
         "forum_report": forum.forum_report,
+        "forum_csv_report": forum.forum_csv_report,
         "house_report": housing.house_report,
         "country_report": indicators.country_report,
         "player_dashboard_refresh": players.player_dashboard_refresh,
@@ -35,7 +37,7 @@ def jobs() -> dict[str, Job]:
         "player_latest_upsert": incremental.run_player_latest_upsert,
     }
     for module in (comparable_sales, forum, forum_activity, forum_network, forum_upkeep, housing, indicators, player_groups,
-                   player_history, players, related_questions, retail, shop, shop_sales):
+                   player_history, players, related_questions, retail, shop, shop_sales, survival):
         for attr in dir(module):
             if attr.startswith("run_"):
                 named.setdefault(attr[len("run_"):], getattr(module, attr))

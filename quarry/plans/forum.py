@@ -7,6 +7,8 @@ duplicate.
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import (IntegerType, LongType, StringType, StructField, StructType,
@@ -16,7 +18,7 @@ from quarry.functions import format_date
 from quarry.operators.graph import connected_components
 from quarry.operators.stats import null_profile
 from quarry.sources.catalog import ingest_checked, save_table, stored_row_counts
-from quarry.sources.files import read_table
+from quarry.sources.files import load_csv, read_table
 
 SPAM_VOTE = 12
 DUPLICATE_LINK = 3
@@ -202,7 +204,25 @@ def _tables(spark: SparkSession, source_dir: str):
 
 def forum_report(spark: SparkSession, source_dir: str, k: int = 10, threshold: int = 100) -> DataFrame:
     """Run the five forum analyses and store each as a table named after it."""
-    users, posts, votes, links = _tables(spark, source_dir)
+    return store_forum_results(*_tables(spark, source_dir), k, threshold)
+
+
+def forum_csv_report(spark: SparkSession, source_dir: str, k: int = 10, threshold: int = 100) -> DataFrame:
+    """Load a folder of forum CSV files, store each as a table and run the five analyses on them.
+
+    Types are found from the values. Returns one row per table and column: its type, the table's rows
+    and the column's nulls.
+    """
+    tables = {name: save_table(load_csv(spark, f"{source_dir.rstrip('/')}/{name}.csv*"), name) for name in (*FORUM_SCHEMAS, "forum_comments")}
+    store_forum_results(*[tables[name] for name in ("forum_users", "forum_posts", "forum_votes", "post_links")], k, threshold)
+    profiles = [null_profile(table).select(F.lit(name).alias("table"), "column", "type", (F.col("non_null") + F.col("nulls")).alias("rows"), "nulls")
+                for name, table in tables.items()]
+    return reduce(DataFrame.unionByName, profiles)
+
+
+def store_forum_results(users: DataFrame, posts: DataFrame, votes: DataFrame, links: DataFrame, k: int = 10,
+                        threshold: int = 100) -> DataFrame:
+    """Store the five analyses of these tables under their names; one row per analysis with its rows."""
     results = {
         "monthly_signups": monthly_signups(users),
         "top_commented_answerers": top_commented_answerers(posts, users, k),
@@ -211,7 +231,7 @@ def forum_report(spark: SparkSession, source_dir: str, k: int = 10, threshold: i
         "duplicate_targets": duplicate_targets(links, posts),
     }
     stored = {name: save_table(df, name) for name, df in results.items()}
-    return stored_row_counts(spark, stored, "analysis")
+    return stored_row_counts(users.sparkSession, stored, "analysis")
 
 
 def run_monthly_signups(spark: SparkSession, source_dir: str) -> DataFrame:

@@ -7,15 +7,24 @@ test rows with ``quarry.operators.metrics``.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.ml import Model
+from pyspark.ml.classification import (DecisionTreeClassificationModel, GBTClassificationModel,
+                                       RandomForestClassificationModel)
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quarry.operators import classify, metrics
 from quarry.operators.reshape import union_labelled
+from quarry.operators.stats import violin_stats
 from quarry.session import checkpoint_root
+from quarry.sources.catalog import save_table, stored_row_counts
+from quarry.sources.files import read_table
+
+MODEL_KINDS = {"tree": DecisionTreeClassificationModel, "forest": RandomForestClassificationModel,
+               "boosted": GBTClassificationModel, "multi_feature_forest": RandomForestClassificationModel}
 
 
 def stored(df: DataFrame) -> DataFrame:
@@ -71,8 +80,13 @@ def scored_models(features: DataFrame, key: str, feature: str, test_size: float
 def single_feature_models(features: DataFrame, key: str, feature: str, test_size: float = 0.3,
                           seed: int = 42, boosted_rounds: int = 100) -> DataFrame:
     """Accuracy and AUC on the test rows of each of the four models (model, accuracy, auc)."""
+    return model_metrics(scored_models(features, key, feature, test_size, seed, boosted_rounds))
+
+
+def model_metrics(scored_by_model: Mapping[str, DataFrame]) -> DataFrame:
+    """Accuracy and AUC of each model's scored rows."""
     parts = []
-    for name, scored in scored_models(features, key, feature, test_size, seed, boosted_rounds).items():
+    for name, scored in scored_by_model.items():
         acc = metrics.accuracy(scored)
         auc = metrics.roc_auc(scored, score="probability")
         parts.append(acc.crossJoin(auc).select(F.lit(name).alias("model"), "accuracy", "auc"))
@@ -82,8 +96,13 @@ def single_feature_models(features: DataFrame, key: str, feature: str, test_size
 def compare_models(features: DataFrame, key: str, feature: str, test_size: float = 0.3,
                    seed: int = 42, boosted_rounds: int = 100) -> DataFrame:
     """ROC points and AUC of the four models on one shared test split, keyed by model."""
+    return model_curves(scored_models(features, key, feature, test_size, seed, boosted_rounds))
+
+
+def model_curves(scored_by_model: Mapping[str, DataFrame]) -> DataFrame:
+    """ROC points and AUC of each model's scored rows."""
     parts = {}
-    for name, scored in scored_models(features, key, feature, test_size, seed, boosted_rounds).items():
+    for name, scored in scored_by_model.items():
         curve = metrics.roc_curve(scored, score="probability")
         parts[name] = curve.crossJoin(metrics.roc_auc(scored, score="probability"))
     return union_labelled(parts, "model").select("model", "threshold", "fpr", "tpr", "auc")
@@ -125,6 +144,11 @@ def multi_feature_forest(features: DataFrame, key: str, feature_cols: Sequence[s
     model = classify.fit_forest(split.filter(F.col("split") == "train"), list(feature_cols),
                                 trees=trees, max_depth=max_depth)
     scored = classify.score_rows(model, split.filter(F.col("split") == "test"), list(feature_cols))
+    return forest_metrics(model, scored, feature_cols)
+
+
+def forest_metrics(model: Model, scored: DataFrame, feature_cols: Sequence[str]) -> DataFrame:
+    """Accuracy, AUC, per-class metrics and importances of a forest as (metric, value)."""
     acc = metrics.accuracy(scored).select(F.lit("accuracy").alias("metric"), F.col("accuracy").alias("value"))
     auc = metrics.roc_auc(scored, score="probability").select(F.lit("auc").alias("metric"),
                                                               F.col("auc").alias("value"))
@@ -135,3 +159,63 @@ def multi_feature_forest(features: DataFrame, key: str, feature_cols: Sequence[s
     imp = classify.feature_importance(model, list(feature_cols)).select(
         F.concat(F.lit("importance_"), F.col("feature")).alias("metric"), F.col("importance").alias("value"))
     return acc.unionByName(auc).unionByName(per_class).unionByName(imp)
+
+
+def score_stored(path: str, kind: str, rows: DataFrame, feature_cols: Sequence[str]) -> DataFrame:
+    """Score rows with a model that ``classifier_report`` stored under ``path``.
+
+    The logistic model is stored as its terms and scores the ``scaled`` feature.
+    """
+    if kind == "logistic":
+        terms = {r.term: r.value for r in rows.sparkSession.read.parquet(f"{path}/logistic").collect()}
+        return classify.logistic_scores(rows, terms.pop("intercept"), terms)
+    return classify.score_rows(MODEL_KINDS[kind].load(f"{path}/{kind}"), rows, list(feature_cols))
+
+
+def classifier_report(features: DataFrame, key: str, feature: str, feature_cols: Sequence[str], scored: DataFrame,
+                      path: str, seed: int = 42, boosted_rounds: int = 100) -> DataFrame:
+    """Train all classifiers, store them under ``path`` and every result as a table named after its analysis.
+
+    The four models on one feature share a 70/30 split, the forest on all of ``feature_cols`` has an 80/20
+    split. Each is fitted once, stored and loaded again, and all results come from the loaded models.
+    ``scored`` (label, prediction, score) is the table that the single metrics describe. Tables and models
+    of an earlier run are replaced. Returns one row per analysis with its rows.
+    """
+    spark = features.sparkSession
+    features = stored(features)
+    scaled, split = stored(split_scaled(features, key, feature, 0.3, seed)), stored(classify.train_test_split(features, key, 0.2, seed))
+    part = lambda rows, name: rows.filter(F.col("split") == name)
+    logistic_terms(scaled).write.mode("overwrite").parquet(f"{path}/logistic")
+    for name, fit in _fitters(boosted_rounds).items():
+        fit(part(scaled, "train"), [feature]).write().overwrite().save(f"{path}/{name}")
+    (classify.fit_forest(part(split, "train"), list(feature_cols), trees=100, max_depth=5)
+     .write().overwrite().save(f"{path}/multi_feature_forest"))
+    by_model = {name: score_stored(path, name, part(scaled, "test"), [feature]).select(key, "label", "probability", "prediction")
+                for name in ("logistic", *_fitters(boosted_rounds))}
+    forest = RandomForestClassificationModel.load(f"{path}/multi_feature_forest")
+    results = {
+        "classifier_features": features,
+        "train_test_split": scaled.select(key, "label", "split"),
+        "standard_scale": scaled.select(key, "split", feature, "scaled"),
+        "score_rows": by_model["logistic"],
+        "accuracy": metrics.accuracy(scored),
+        "confusion_matrix": metrics.confusion_matrix(scored),
+        "classification_report": metrics.classification_report(scored),
+        "roc_curve": metrics.roc_curve(scored),
+        "roc_auc": metrics.roc_auc(scored),
+        "feature_violin_by_label": violin_stats(features, feature, ["label"]),
+        "single_feature_models": model_metrics(by_model),
+        "multi_feature_forest": forest_metrics(forest, classify.score_rows(forest, part(split, "test"), list(feature_cols)), feature_cols),
+        "compare_models": model_curves(by_model),
+    }
+    return stored_row_counts(spark, {name: save_table(df, name) for name, df in results.items()})
+
+
+def run_fit_classifier(spark: SparkSession, source_dir: str, table: str, key: str, label: str, features: Sequence[str],
+                       kind: str = "forest", **params) -> DataFrame:
+    """Fit a ``tree``, ``forest`` or ``boosted`` classifier on numeric columns of a table of the folder.
+
+    Rows with a missing value are left out. Returns the model's size, test metrics and importances.
+    """
+    rows = classify.prepare_features(read_table(spark, source_dir, table), key, label, list(features))
+    return fitted_model_summary(rows, key, list(features), kind, **params)

@@ -55,6 +55,13 @@ def checkpoint_root(spark: SparkSession) -> str:
     return sc.getCheckpointDir().rstrip("/")
 
 
+def path_exists(spark: SparkSession, path: str) -> bool:
+    """Whether any file or folder matches ``path``, which may hold wildcards."""
+    hpath = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    found = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).globStatus(hpath)
+    return found is not None and len(found) > 0
+
+
 def job_dir(spark: SparkSession, job: str, source: str) -> str:
     """The lasting folder of one job over one source, the same in every session.
 

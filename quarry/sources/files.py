@@ -8,19 +8,25 @@ from collections.abc import Iterable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StringType, StructType, TimestampNTZType, TimestampType
+from pyspark.sql.types import StringType, StructField, StructType, TimestampNTZType, TimestampType
+
+from quarry.session import path_exists
 
 TIMESTAMP_TEXT = "yyyy-MM-dd'T'HH:mm:ss.SSSSSS"
+SPACED_TIMESTAMP = "yyyy-MM-dd HH:mm:ss.SSSSSS"
 
 
 def read_table(spark: SparkSession, source_dir: str, name: str,
                columns: Iterable[str] | None = None) -> DataFrame:
-    """Read the Parquet table ``<source_dir>/<name>.parquet``.
+    """Read the table ``<source_dir>/<name>.parquet``, or ``<name>.csv`` if only that is there.
 
-    Selecting ``columns`` here only documents intent: Catalyst prunes the scan to
-    the columns a plan uses either way.
+    CSV may be a file or a folder of files, plain or compressed (``<name>.csv.gz``); its types are
+    found from its values. Selecting ``columns`` here only documents intent: Catalyst prunes the scan
+    to the columns a plan uses either way.
     """
-    df = spark.read.parquet(f"{source_dir.rstrip('/')}/{name}.parquet")
+    path = f"{source_dir.rstrip('/')}/{name}"
+    only_csv = not path_exists(spark, f"{path}.parquet") and path_exists(spark, f"{path}.csv*")
+    df = load_csv(spark, f"{path}.csv*") if only_csv else spark.read.parquet(f"{path}.parquet")
     return df.select(*columns) if columns else df
 
 
@@ -58,7 +64,40 @@ def csv_gzip_scan(spark: SparkSession, path: str, schema: StructType | str | Non
     return csv_scan(spark, path, schema=schema, null_value=null_value, multi_line=True)
 
 
-def write_csv(df: DataFrame, path: str, compression: str = "none") -> None:
+def column_types(raw: DataFrame) -> dict[str, str]:
+    """The type of every text column, found from all its values in one pass.
+
+    ``bigint`` if all are whole numbers within 64 bits, ``double`` if some have a fraction,
+    ``timestamp_ntz`` if all read like 2024-05-01 09:30:00.000000, else ``string``. Plus signs and
+    leading zeros make text, as a number would lose them. NULLs don't count.
+    """
+    whole, fraction = r"^(0|-?[1-9][0-9]*)\z", r"^-?(0|[1-9][0-9]*)(\.[0-9]+)?\z"
+    flags = []
+    for k, name in enumerate(raw.columns):
+        c = F.col(f"`{name}`")
+        fits = F.regexp_substr(c, F.lit("^[^.]*")).try_cast("bigint").isNotNull()
+        time = c.rlike(r"^\d{4}-\d\d-\d\d \d\d:\d\d:\d\d\.\d{6}\z") & c.try_cast("timestamp_ntz").isNotNull()
+        kinds = (c.rlike(whole) & fits, c.rlike(fraction) & ~c.isin("-0") & fits, time)
+        flags += [F.bool_and(F.when(c.isNotNull(), flag)).alias(f"{kind}{k}") for kind, flag in zip(("bigint", "double", "timestamp_ntz"), kinds, strict=True)]
+    found = raw.agg(*flags).first()
+    return {name: next((kind for kind in ("bigint", "double", "timestamp_ntz") if found[f"{kind}{k}"]), "string")
+            for k, name in enumerate(raw.columns)}
+
+
+def load_csv(spark: SparkSession, path: str) -> DataFrame:
+    """Read CSV with a header, in the form that ``write_csv`` writes, with types found from the values.
+
+    No value changes: an unquoted empty field is NULL, a quoted one is empty text, and line breaks
+    inside text stay.
+    """
+    header = spark.read.option("header", True).option("quote", '"').option("escape", '"').option("lineSep", "\r\n").option("multiLine", True)
+    names = header.csv(path).columns
+    raw = read_csv_export(spark, path, StructType([StructField(name, StringType()) for name in names]))
+    types = column_types(raw)
+    return raw.select(*[F.col(f"`{name}`").cast(types[name]).alias(name) for name in names])
+
+
+def write_csv(df: DataFrame, path: str, compression: str = "none", timestamps: str = TIMESTAMP_TEXT) -> None:
     """Write CSV files that keep every value: NULL is an empty field, text is always quoted.
 
     Each file starts with a header line. Records end with CR LF, quotes inside text are doubled
@@ -71,7 +110,7 @@ def write_csv(df: DataFrame, path: str, compression: str = "none") -> None:
         if isinstance(kind, StringType):
             return quoted(F.col(name))
         if isinstance(kind, (TimestampType, TimestampNTZType)):
-            return F.date_format(name, TIMESTAMP_TEXT)
+            return F.date_format(name, timestamps)
         return F.col(name).cast("string")
 
     line = F.concat_ws(",", *[F.coalesce(field(f.name, f.dataType), F.lit("")) for f in df.schema.fields])

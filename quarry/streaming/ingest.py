@@ -16,7 +16,8 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
-from quarry.sources.merge import path_exists, touched_partitions
+from quarry.session import path_exists
+from quarry.sources.merge import touched_partitions
 
 
 def append_new_rows(batch: DataFrame, path: str, keys: Sequence[str], part_col: str,
