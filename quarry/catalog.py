@@ -11,8 +11,8 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame, SparkSession
 
 from quarry.plans import (comparable_sales, forum, forum_activity, forum_network, forum_upkeep, housing, indicators,
-                          player_groups, player_history, players, related_questions, retail, shop, shop_sales,
-                          survival)
+                          player_groups, player_history, players, related_questions, retail, search_posts, shop,
+                          shop_records, shop_sales, survival)
 from quarry.streaming import jobs as incremental
 
 Job = Callable[[SparkSession, str], DataFrame]
@@ -37,7 +37,7 @@ def jobs() -> dict[str, Job]:
         "player_latest_upsert": incremental.run_player_latest_upsert,
     }
     for module in (comparable_sales, forum, forum_activity, forum_network, forum_upkeep, housing, indicators, player_groups,
-                   player_history, players, related_questions, retail, shop, shop_sales, survival):
+                   player_history, players, related_questions, retail, search_posts, shop, shop_records, shop_sales, survival):
         for attr in dir(module):
             if attr.startswith("run_"):
                 named.setdefault(attr[len("run_"):], getattr(module, attr))

@@ -6,7 +6,7 @@ import math
 import numpy as np
 import pytest
 
-from quarry.plans import comparable_sales, related_questions
+from quarry.plans import comparable_sales, related_questions, search_posts
 from tests.oracle import assert_same_rows
 
 
@@ -61,3 +61,40 @@ def test_comparables_in_empty_regions_and_across_the_date_line(spark):
     got = [(r.id, r.date, r.comparable_id, r.comparable_date, r.distance_m) for r in comparable_sales.comparable_sales(table).collect()]
     assert sorted(got) == sorted(want)
     assert comparable_sales.comparable_sales(table.limit(0)).count() == 0
+
+
+@pytest.mark.parametrize("tables", ["sf0.01", "odd"])
+def test_search_matches_a_full_scan(spark, data_root, tables):
+    folder = f"{data_root}/{tables}"
+    assert assert_same_rows(search_posts.run_search_posts(spark, folder), search_posts.SEARCH_POSTS_SQL, folder) > 0
+
+
+@pytest.mark.parametrize("rounds", [(1, 2, None), (None,)])
+def test_common_words_change_no_ranking(spark, scratch, monkeypatch, rounds):
+    """Looking up few terms first gives the same hits as looking up all."""
+    monkeypatch.setattr(search_posts, "LOOKED_UP", rounds)
+    rng = np.random.default_rng(4)
+    chance = 1 / np.arange(1, 61)
+    texts = [" ".join(f"w{x}" for x in rng.choice(60, rng.integers(1, 40), p=chance / chance.sum())) for _ in range(400)]
+    table = spark.createDataFrame([*enumerate(texts), (900, None), (901, "")], "id long, text string")
+    searches = [(1000 + k, " ".join(f"w{x}" for x in rng.choice(60, 5))) for k in range(60)] + [(3, texts[3]), (2000, "unknown"), (2001, None)]
+    held = [t.split() for t in texts]
+    mean, n = sum(map(len, held)) / 402, {w: sum(w in h for h in held) for w in {w for h in held for w in h}}
+    want = {}
+    for s, text in searches:
+        scores = []
+        for i, h in enumerate(held):
+            shared = set((text or "").split()) & set(h)
+            if shared and i != s:
+                scores.append((-round(sum(math.log(1 + (402 - n[w] + 0.5) / (n[w] + 0.5)) * 2.2 * h.count(w) / (
+                    h.count(w) + 0.3 + 0.9 * len(h) / mean) for w in shared), 6), i))
+        want |= {(s, rank + 1): (i, -score) for rank, (score, i) in enumerate(sorted(scores)[:10])}
+    path = f"{scratch}/search-{len(rounds)}"
+    rows = search_posts.search(spark.createDataFrame(searches, "search_id long, text string"), search_posts.text_index(table, path), path).collect()
+    got = {(r.search_id, r["rank"]): (r.id, r.score) for r in rows}
+    assert got.keys() == want.keys() and all(got[k] == pytest.approx(v, abs=2e-6) for k, v in want.items())
+
+
+def test_search_finds_nothing_in_nothing(spark, scratch):
+    none = spark.createDataFrame([], "Id long, Title string, Body string")
+    assert search_posts.search_posts(none, spark.createDataFrame([(1, "a")], "search_id long, text string")).count() == 0
