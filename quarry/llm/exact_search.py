@@ -1,10 +1,10 @@
 """Exact top-k search by inner product with columnar branch and bound.
 
-Vectors lie in blocks in vertical layout, one dimension after another. For a group of queries
-the products are summed a few dimensions at a time. After each step the mass that is still to
+All vectors pass by each group of queries, turned into vertical layout, one dimension after another.
+The products are summed a few dimensions at a time. After each step the mass that is still to
 come bounds every candidate's final score (Cauchy-Schwarz on the remaining dimensions), and
-candidates that cannot reach any query's current k-th score are compacted away. All vectors are
-searched for all queries, block by block; no result depends on the bounds.
+candidates that cannot reach any query's current k-th score are compacted away. That score is the
+best of all vectors met before, so later ones are left early. No result depends on the bounds.
 
 Vectors that are null, empty or hold null or non-finite components take no part. Ids must be
 distinct and vectors of one length. Fewer than k candidates give as many results.
@@ -12,18 +12,16 @@ distinct and vectors of one length. Fewer than k candidates give as many results
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-
 import numpy as np
-import pandas as pd
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from quarry.llm.vector_blocks import BLOCK, FOUND, best_of_each, pack, ranked, unpack, usable_vectors
+from quarry.llm.vector_blocks import FOUND, best_of_each, deal_parts, matrix, ranked, search_parts, usable_vectors
 from quarry.session import new_run_dir
 from quarry.sources.files import read_table
 
-QUERY_GROUP, COLUMNS, DIMENSIONS = 64, 1024, 16
+GROUP, AT_ONCE, COLUMNS, DIMENSIONS = 16_384, 64, 1024, 16
 
 
 def remaining_mass(vectors: np.ndarray) -> np.ndarray:
@@ -32,70 +30,56 @@ def remaining_mass(vectors: np.ndarray) -> np.ndarray:
     return np.sqrt(squares[:, ::DIMENSIONS]).T
 
 
-def top_k(query_ids: np.ndarray, queries: np.ndarray, ids: np.ndarray, columns: np.ndarray,
-          k: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """The ``k`` best candidates of each query as (query number, id, score); ``columns`` is vertical."""
-    best = (np.zeros(0, dtype=np.int64), np.zeros(0, dtype=np.int64), np.zeros(0))
-    floor = np.full(len(queries), -np.inf)
-    ahead_q, ahead_c = remaining_mass(queries), remaining_mass(columns.T)
-    for start in range(0, len(ids), COLUMNS):
-        alive = np.arange(start, min(start + COLUMNS, len(ids)))
-        score = np.zeros((len(queries), len(alive)))
+class _Queries:
+    """Some queries and the ``k`` best candidates met so far, as (query number, id, score)."""
+
+    def __init__(self, rows: pa.Table, k: int):
+        self.k, self.ids, self.vectors = k, rows["id"].to_numpy(), matrix(rows["vector"])
+        self.ahead = remaining_mass(self.vectors)
+        self.best = np.zeros(0, dtype=np.int64), np.zeros(0, dtype=np.int64), np.zeros(0)
+        self.floor = np.full(len(self.ids), -np.inf)
+
+    def meet(self, rows: pa.RecordBatch) -> None:
+        ids, vectors = rows["id"].to_numpy(), matrix(rows["vector"])
+        columns, ahead = np.ascontiguousarray(vectors.T), remaining_mass(vectors)
+        alive, score = np.arange(len(ids)), np.zeros((len(self.ids), len(ids)))
         for step, at in enumerate(range(0, len(columns), DIMENSIONS)):
-            if at and np.isfinite(floor).all():
-                reach = score + np.outer(ahead_q[step], ahead_c[step, alive]) * (1 + 1e-9)
-                keep = (reach >= floor[:, None]).any(axis=0)
+            if at and np.isfinite(self.floor).all():
+                reach = score + np.outer(self.ahead[step], ahead[step, alive]) * (1 + 1e-9)
+                keep = (reach >= self.floor[:, None]).any(axis=0)
                 alive, score = alive[keep], score[:, keep]
-            score += queries[:, at:at + DIMENSIONS] @ columns[at:at + DIMENSIONS, alive]
-        q, c = np.nonzero((score >= floor[:, None]) & (query_ids[:, None] != ids[alive]))
-        best = tuple(np.concatenate(x) for x in zip(best, (q, ids[alive[c]], score[q, c]), strict=True))
-        kept = best_of_each(*best, k)
-        best = tuple(x[kept] for x in best)
-        full = np.bincount(best[0], minlength=len(queries)) >= k
-        lowest = np.full(len(queries), np.inf)
-        np.minimum.at(lowest, best[0], best[2])
-        floor = np.where(full, lowest, -np.inf)
-    return best
-
-
-def _search(k: int):
-    def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for batch in batches:
-            for row in batch.itertuples():
-                ids, vectors = unpack(row.ids, row.matrix)
-                query_ids, queries = unpack(row.query_ids, row.query_matrix)
-                columns = np.ascontiguousarray(vectors.T)
-                for at in range(0, len(queries), QUERY_GROUP):
-                    own = query_ids[at:at + QUERY_GROUP]
-                    q, found, score = top_k(own, queries[at:at + QUERY_GROUP], ids, columns, k)
-                    yield pd.DataFrame({"query_id": own[q], "vec_id": found, "score": score.astype(np.int64)})
-    return run
+            score += self.vectors[:, at:at + DIMENSIONS] @ columns[at:at + DIMENSIONS, alive]
+        q, c = np.nonzero((score >= self.floor[:, None]) & (self.ids[:, None] != ids[alive]))
+        if not len(q):
+            return
+        best = tuple(np.concatenate(x) for x in zip(self.best, (q, ids[alive[c]], score[q, c]), strict=True))
+        kept = best_of_each(*best, self.k)
+        self.best = tuple(x[kept] for x in best)
+        full = np.bincount(self.best[0], minlength=len(self.ids)) >= self.k
+        lowest = np.full(len(self.ids), np.inf)
+        np.minimum.at(lowest, self.best[0], self.best[2])
+        self.floor = np.where(full, lowest, -np.inf)
+
+    def results(self) -> pa.RecordBatch:
+        query, found, score = self.best
+        return pa.RecordBatch.from_arrays([pa.array(self.ids[query]), pa.array(found), pa.array(score.astype(np.int64))],
+                                          ["query_id", "vec_id", "score"])
 
 
 def exact_top_k(vectors: DataFrame, is_query: Column, k: int = 20, id_col: str = "vec_id",
                 vector_col: str = "embedding", scale: int = 64) -> DataFrame:
     """For each row with ``is_query``, its ``k`` highest integer inner products with all other rows.
 
-    Components are turned into floor(``scale`` * x); sums must stay below 2**53. Returns
+    ``is_query`` is a condition on the id. Components are turned into floor(``scale`` * x); sums must stay below 2**53. Returns
     ``query_id``, ``rank`` (from 1, ties to the smaller id), ``vec_id`` and ``score``.
     """
-    spark = vectors.sparkSession
-    run = new_run_dir(spark, "exact-search")
-    whole = usable_vectors(vectors, id_col, vector_col)
-    queries = usable_vectors(vectors.filter(is_query), id_col, vector_col)
-
-    def blocks(rows: DataFrame, name: str) -> tuple[DataFrame, int]:
-        n = max(1, -(-rows.count() // BLOCK))
-        levels = F.transform("vector", lambda x: F.floor(x * scale).cast("double"))
-        pack(rows.select(F.pmod(F.xxhash64("id"), F.lit(n)).alias("list"), F.lit(0).cast("long").alias("part"), "id",
-                         levels.alias("vector"))).write.parquet(f"{run}/{name}")
-        return spark.read.parquet(f"{run}/{name}"), n
-
-    stored, _ = blocks(whole, "vectors")
-    asked, n = blocks(queries, "queries")
-    pairs = (stored.select("ids", "matrix", F.explode(F.sequence(F.lit(0).cast("long"), F.lit(n - 1).cast("long"))).alias("list"))
-             .join(asked.select("list", F.col("ids").alias("query_ids"), F.col("matrix").alias("query_matrix")), "list"))
-    return ranked(pairs.repartition(F.xxhash64("ids", "list")).mapInPandas(_search(k), FOUND.format("long")), k)
+    spark, path = vectors.sparkSession, f"{new_run_dir(vectors.sparkSession, 'exact-search')}/levels"
+    levels = F.transform("vector", lambda x: F.floor(x * scale).cast("double"))
+    usable_vectors(vectors, id_col, vector_col).select("id", levels.alias("vector")).write.parquet(path)
+    rows = spark.read.parquet(path)
+    asked = rows.withColumnRenamed("id", id_col).filter(is_query).withColumnRenamed(id_col, "id")
+    start = lambda queries: [_Queries(queries.slice(i, AT_ONCE), k) for i in range(0, len(queries), AT_ONCE)]
+    return ranked(deal_parts(asked, rows, asked.count(), GROUP).mapInArrow(search_parts(start, COLUMNS), FOUND.format("long")), k)
 
 
 def run_exact_search(spark: SparkSession, source_dir: str) -> DataFrame:

@@ -20,11 +20,10 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from quarry.llm.vector_blocks import best_of_each, matrix, search_parts
+from quarry.llm.vector_blocks import best_of_each, deal_parts, matrix, search_parts
 from quarry.session import new_run_dir
 
 DIRECTIONS, RUN_ROWS, GROUP, SCORED_AT_ONCE = 8, 256, 8192, 1024
-SHARDS = 16  # parts into which the rows of a group of anchors are dealt
 STORED = "id long, label long, vector array<double>, angles array<double>"
 FOUND = "anchor_id long, mark long, id long, score long"
 ROUNDING = 1e-7  # radians; an arc cosine near 0 or pi is off by up to the root of the machine precision
@@ -111,16 +110,8 @@ def _search(k: int, same_label: bool):
 
 def _best_rows(rows: DataFrame, anchors: DataFrame, count: int, k: int, same_label: bool) -> DataFrame:
     """The ``k`` best rows of every window of the ``count`` anchors, ranked from 1 as ``rank``."""
-    groups = max(1, -(-count // GROUP))
-    group = F.pmod(F.xxhash64("id"), F.lit(groups))
-    every = lambda n: F.explode(F.sequence(F.lit(0).cast("long"), F.lit(n - 1).cast("long")))
-    asked = anchors.withColumn("shard", every(SHARDS)).withColumn("part", group * SHARDS + F.col("shard")).withColumn("is_row", F.lit(False))
-    met = rows.withColumn("group", every(groups)).withColumn("part", F.col("group") * SHARDS + F.pmod(F.xxhash64("id"), F.lit(SHARDS)))
-    met = met.withColumns({"is_row": F.lit(True), "windows": F.lit(None).cast(anchors.schema["windows"].dataType)})
-    columns = ["part", "is_row", "id", "label", "vector", "angles", "windows"]
-    found = (asked.select(columns).unionByName(met.select(columns)).repartition(groups * SHARDS, "part")
-             .sortWithinPartitions("part", "is_row", "label", F.array_position("angles", F.array_min("angles")), F.array_min("angles"))
-             .mapInArrow(_search(k, same_label), FOUND))
+    nearest = (F.array_position("angles", F.array_min("angles")), F.array_min("angles"))
+    found = deal_parts(anchors, rows, count, GROUP, ("label", *nearest)).mapInArrow(_search(k, same_label), FOUND)
     order = Window.partitionBy("anchor_id", "mark").orderBy(F.desc("score"), "id")
     return found.withColumn("rank", F.row_number().over(order)).filter(F.col("rank") <= k)
 

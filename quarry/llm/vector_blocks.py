@@ -1,21 +1,19 @@
-"""Vectors packed into blocks: one row holds the ids and the matrix of some thousand vectors.
+"""Vector searches as streams: groups of queries stay in a task while the vectors pass by.
 
-Searches join blocks with blocks, so the rows that move are few and every comparison is a
-matrix product inside a task. Blocks are dealt by a hash of the id and stay near one size.
+Every comparison is a matrix product inside a task. Each query keeps its best rows and leaves the
+task once, so the rows that move follow the queries and the vectors, not their pairs.
 """
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Iterator, Sequence
 
 import numpy as np
-import pandas as pd
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 BLOCK = 8192
-PACKED = "list long, part long, ids binary, matrix binary"
 FOUND = "query_id long, vec_id long, score {}"
 
 
@@ -27,22 +25,6 @@ def usable_vectors(df: DataFrame, id_col: str, vector_col: str) -> DataFrame:
         F.col(id_col).cast("long").alias("id"), vector.alias("vector"))
 
 
-def pack(rows: DataFrame) -> DataFrame:
-    """Pack rows (list, part, id, vector) into one row per (list, part), one vector after another."""
-    def one(group: pd.DataFrame) -> pd.DataFrame:
-        group = group.sort_values("id")
-        matrix = np.array(group["vector"].tolist(), dtype=np.float64)
-        return pd.DataFrame({"list": group["list"].iloc[:1], "part": group["part"].iloc[:1],
-                             "ids": [group["id"].to_numpy(np.int64).tobytes()], "matrix": [matrix.tobytes()]})
-    return rows.groupBy("list", "part").applyInPandas(one, PACKED)
-
-
-def unpack(ids: bytes, matrix: bytes) -> tuple[np.ndarray, np.ndarray]:
-    """Ids and matrix (a row per vector) of a packed block."""
-    ids = np.frombuffer(ids, dtype=np.int64)
-    return ids, np.frombuffer(matrix, dtype=np.float64).reshape(len(ids), -1)
-
-
 def best_of_each(query: np.ndarray, ids: np.ndarray, scores: np.ndarray, k: int) -> np.ndarray:
     """Positions of the ``k`` highest scores of each query, ties to smaller ids."""
     order = np.lexsort((ids, -scores, query))
@@ -90,3 +72,20 @@ def search_parts(start: Callable[[pa.Table], list], at_once: int = 10_000):
                         search.meet(batch.slice(at, min(at_once, b - at)))
         yield from (search.results() for search in searches)
     return run
+
+
+def deal_parts(queries: DataFrame, rows: DataFrame, count: int, group: int, order: Sequence[Column | str] = (),
+               shards: int = 16) -> DataFrame:
+    """Bring all ``rows`` past each group of ``queries``, as ``search_parts`` reads them.
+
+    The ``count`` queries are dealt to groups of about ``group`` and the rows to ``shards`` parts per
+    group, by hashes of their ``id``. Rows pass in the given order.
+    """
+    groups = max(1, -(-count // group))
+    every = lambda n: F.explode(F.sequence(F.lit(0).cast("long"), F.lit(n - 1).cast("long")))
+    asked = (queries.withColumn("shard", every(shards)).withColumn("part", F.pmod(F.xxhash64("id"), F.lit(groups)) * shards + F.col("shard"))
+             .drop("shard").withColumn("is_row", F.lit(False)))
+    met = (rows.withColumn("group", every(groups)).withColumn("part", F.col("group") * shards + F.pmod(F.xxhash64("id"), F.lit(shards)))
+           .drop("group").withColumn("is_row", F.lit(True)))
+    return (asked.unionByName(met, allowMissingColumns=True).repartition(groups * shards, "part")
+            .sortWithinPartitions("part", "is_row", *order))
