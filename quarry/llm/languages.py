@@ -20,6 +20,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from quarry.functions import regex_capture
 from quarry.llm.textbuf import LOWER, text_chunks
 from quarry.session import new_run_dir
 from quarry.sources.files import read_table
@@ -148,8 +149,8 @@ def run_languages(spark: SparkSession, source_dir: str) -> DataFrame:
     """
     docs = read_table(spark, source_dir, "documents")
     pages = read_table(spark, source_dir, "pages").select(
-        F.lit(None).cast("long").alias("doc_id"), "page_id", F.regexp_extract("url", r"^[a-z+]+://([^/:?#]+)", 1).alias("host"),
-        F.regexp_extract("html", r"(?i)<html[^>]*\slang=[\"']?([A-Za-z-]+)", 1).alias("declared"),
+        F.lit(None).cast("long").alias("doc_id"), "page_id", regex_capture("url", r"^[a-z+]+://([^/:?#]+)").alias("host"),
+        regex_capture("html", r"(?i)<html[^>]*\slang=[\"']?([A-Za-z-]+)").alias("declared"),
         F.regexp_replace("html", HIDDEN_PARTS, " ").alias("text"))
     texts = docs.select("doc_id", F.lit(None).cast("long").alias("page_id"), F.col("source").alias("host"),
                         F.lit(None).cast("string").alias("declared"), "text").unionByName(pages)

@@ -7,7 +7,7 @@ import numpy as np
 import pytest
 
 import corpus_pipeline
-from quarry.llm import languages, length_batches, near_duplicates, quality, repeated_passages, source_mix, toxicity
+from quarry.llm import length_batches, near_duplicates, quality, repeated_passages, source_mix, toxicity
 
 CLASHES = ["id", "text_a", "score", "size", "length", "bucket", "batch", "slot", "padded_length", "component_id", "kept", "rep", "block", "words", "first",
            "shard", "turn", "target", "measures", "language", "confidence", "text_log", "n_bytes", "label", "quality", "_id", "_source"]
