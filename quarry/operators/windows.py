@@ -40,26 +40,6 @@ def share_of_group(df: DataFrame, keys: Sequence[str], col: str, name: str = "pe
     return df.withColumn(name, F.col(col) * F.lit(100.0) / total)
 
 
-def run_ends(df: DataFrame, keys: Sequence[str], order: Sequence[str | Column], state: str) -> DataFrame:
-    """Keep the last row of every run of equal ``state`` and each group's final row.
-
-    Comparing with a NULL state counts as no change.
-    """
-    w = Window.partitionBy(*keys).orderBy(*_order_cols(order))
-    nxt = F.lead(state).over(w)
-    is_last = F.lead(F.lit(1)).over(w).isNull()
-    ends = df.withColumn("_end", is_last | F.coalesce(nxt != F.col(state), F.lit(False)))
-    return ends.filter(F.col("_end")).drop("_end")
-
-
-def counter_deltas(df: DataFrame, keys: Sequence[str], order: Sequence[str | Column],
-                   cols: Sequence[str], names: Sequence[str] | None = None) -> DataFrame:
-    """Turn cumulative counters into increments since the previous row (the first from 0)."""
-    w = Window.partitionBy(*keys).orderBy(*_order_cols(order))
-    names = list(names or cols)
-    return df.withColumns({n: F.col(c) - F.lag(c, 1, 0).over(w) for c, n in zip(cols, names)})
-
-
 def neighbour_values(df: DataFrame, keys: Sequence[str], order_col: str, cols: Sequence[str],
                      chunk: Column, direction: str = "next", prefix: str = "next_") -> DataFrame:
     """Values of ``cols`` from the next (or previous) row of the same key, by ``order_col``.

@@ -1,13 +1,13 @@
 """Reading inputs, storing named results and merging deliveries into stored tables."""
 
-from quarry.sources.files import (csv_gzip_scan, csv_scan, inline_lookup, read_table,
+from quarry.sources.files import (csv_scan, inline_lookup, read_table,
                                   read_tables)
 from quarry.sources.catalog import (ingest_checked, save_results, save_table,
                                     sql_over_frames, stored_row_counts)
 from quarry.sources.merge import merge_by_key
 
 __all__ = [
-    "csv_gzip_scan", "csv_scan", "inline_lookup", "read_table", "read_tables",
+    "csv_scan", "inline_lookup", "read_table", "read_tables",
     "ingest_checked", "save_results", "save_table", "sql_over_frames", "stored_row_counts",
     "merge_by_key",
 ]

@@ -54,16 +54,6 @@ def csv_scan(spark: SparkSession, path: str, schema: StructType | str | None = N
     return reader.csv(path)
 
 
-def csv_gzip_scan(spark: SparkSession, path: str, schema: StructType | str | None = None,
-                  null_value: str | None = None) -> DataFrame:
-    """Read gzip-compressed CSV; free-text columns may span lines.
-
-    A gzip file is not splittable, so each file is read by one task: convert large
-    inputs to Parquet once and query the Parquet copy.
-    """
-    return csv_scan(spark, path, schema=schema, null_value=null_value, multi_line=True)
-
-
 def column_types(raw: DataFrame) -> dict[str, str]:
     """The type of every text column, found from all its values in one pass.
 

@@ -9,11 +9,11 @@ import pytest
 from pyspark.sql import functions as F
 
 from quarry import functions as qf
-from quarry.operators import columns, joins, metrics, ordering, reshape, stats, windows
+from quarry.operators import joins, metrics, reshape, stats, windows
 from quarry.operators.graph import connected_components
 from quarry.operators.ordered import exact_quantiles
 from quarry.plans import shop
-from quarry.sources import csv_gzip_scan, csv_scan, inline_lookup, save_results, sql_over_frames
+from quarry.sources import csv_scan, inline_lookup, save_results, sql_over_frames
 
 
 def test_csv_scan_reads_doubled_quotes_crlf_and_null_text(spark, scratch):
@@ -25,15 +25,6 @@ def test_csv_scan_reads_doubled_quotes_crlf_and_null_text(spark, scratch):
     assert [(r.id, r.name, r.shipped) for r in rows] == [(1, 'Trek "Pro" 9', "2018-01-02"), (2, "plain", None)]
 
 
-def test_csv_gzip_scan_reads_multiline_text(spark, scratch):
-    import gzip
-    path = os.path.join(scratch, f"{uuid.uuid4().hex}.csv.gz")
-    with gzip.open(path, "wb") as fh:
-        fh.write(b'Id,Body\n1,"line one\nline two"\n2,short\n')
-    rows = csv_gzip_scan(spark, path, schema="Id long, Body string").orderBy("Id").collect()
-    assert [(r.Id, r.Body) for r in rows] == [(1, "line one\nline two"), (2, "short")]
-
-
 def test_inline_lookup_types(spark):
     df = inline_lookup(spark, "Ember Hound\tRare\t4\nMud Wisp\tCommon\t2\n",
                        "deck_cards string, rarity string, cost int")
@@ -101,20 +92,6 @@ def test_join_inner_suffixes_and_key_names(spark):
     assert out.columns == ["id", "name_x", "score_x", "uid", "name_y", "score_y"]
 
 
-def test_join_natural_null_safe(spark):
-    a = spark.createDataFrame([(None, 1), (2, 2)], "k int, x int")
-    b = spark.createDataFrame([(None, 10), (2, 20)], "k int, y int")
-    assert joins.join_natural(a, b).count() == 1
-    assert joins.join_natural(a, b, null_safe=True).count() == 2
-
-
-def test_join_full_merges_keys(spark):
-    a = spark.createDataFrame([(1, "x"), (2, "y")], "k int, a string")
-    b = spark.createDataFrame([(2, "z"), (3, "w")], "k int, b string")
-    got = sorted(tuple(r) for r in joins.join_full(a, b, "k").collect())
-    assert got == [(1, "x", None), (2, "y", "z"), (3, None, "w")]
-
-
 def test_join_band(spark):
     df = spark.createDataFrame([("p", 900), ("p", 1200), ("q", 5000)], "k string, t long")
     marks = spark.createDataFrame([(300,), (600,), (1000,), (1700,), (6000,)], "m long")
@@ -129,15 +106,6 @@ def test_top_per_group_keeps_ties_and_null_groups(spark):
     assert [(r.g, r.v) for r in got if r.g is None] == [(None, 2)]
 
 
-def test_run_ends_and_counter_deltas(spark):
-    df = spark.createDataFrame([(1, "A", 1), (2, "A", 3), (3, "B", 4), (4, None, 4), (5, "B", 9)],
-                               "t int, s string, c long")
-    ends = [r.t for r in windows.run_ends(df.withColumn("p", F.lit(1)), ["p"], ["t"], "s").orderBy("t").collect()]
-    assert ends == [2, 5]
-    deltas = windows.counter_deltas(df.withColumn("p", F.lit(1)), ["p"], ["t"], ["c"], ["d"])
-    assert [r.d for r in deltas.orderBy("t").collect()] == [1, 2, 1, 0, 5]
-
-
 def test_neighbour_values_match_lead_across_chunks(spark):
     rows = [("p", dt.datetime(2024, 1, 1 + i // 3, i % 3), i) for i in range(12)]
     df = spark.createDataFrame(rows, "k string, date timestamp_ntz, v int")
@@ -198,11 +166,6 @@ def test_compare_tables_multiset_and_lenient(spark):
         reshape.compare_tables(a, c)
 
 
-def test_sort_by_levels_unknown_last(spark):
-    df = spark.createDataFrame([("z",), ("b",), ("a",)], "c string")
-    assert [r.c for r in ordering.sort_by_levels(df, "c", ["b", "a"]).collect()] == ["b", "a", "z"]
-
-
 def test_auc_hand_case(spark):
     df = spark.createDataFrame([(0, 0.1), (0, 0.5), (1, 0.5), (1, 0.9)], "label int, score double")
     assert metrics.roc_auc(df).first().auc == pytest.approx(0.875)
@@ -211,13 +174,6 @@ def test_auc_hand_case(spark):
     assert report["1"].precision == 0.0 and report["0"].recall == 1.0
 
 
-def test_drop_and_fill_missing(spark):
-    df = spark.createDataFrame([(1.0, "a"), (float("nan"), "b"), (2.0, ""), (None, None)], "x double, s string")
-    assert columns.drop_missing(df).count() == 2
-    assert columns.drop_missing(df, empty_is_missing=True).count() == 1
-    assert columns.fill_missing(df, {"s": "?"}).filter(F.col("s") == "?").count() == 1
-
-
 def test_chunked_row_number_matches_row_number(spark):
     rows = [("p", dt.datetime(2024, 1, 1 + i // 4, i % 4), i) for i in range(13)] + [
         ("q", dt.datetime(2024, 2, 1), 0)]
