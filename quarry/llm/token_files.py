@@ -13,6 +13,7 @@ from __future__ import annotations
 import os
 import zlib
 from collections.abc import Iterator
+from itertools import repeat
 
 import numpy as np
 import pyarrow as pa
@@ -83,19 +84,23 @@ class PieceEncoder:
 
     def _numbers(self, pieces: list[str]) -> np.ndarray:
         self._trim()
-        new = [p for p in pieces if p not in self.known]
-        if new:
+        numbers = np.fromiter(map(self.known.get, pieces, repeat(-1)), dtype=np.int64, count=len(pieces))
+        unknown = np.flatnonzero(numbers < 0)
+        if len(unknown):
+            new, first = [pieces[i] for i in unknown.tolist()], len(self.known)
             ids, sizes = self._encode_pieces(new)
-            self.known.update(zip(new, range(len(self.ends) - 1, len(self.ends) - 1 + len(new)), strict=True))
+            numbers[unknown] = np.arange(first, first + len(new))
+            self.known.update(zip(new, range(first, first + len(new)), strict=True))
             self.ends = np.concatenate((self.ends, self.ends[-1] + np.cumsum(sizes)))
             self.ids = np.concatenate((self.ids, ids))
-        return np.fromiter(map(self.known.__getitem__, pieces), dtype=np.int64, count=len(pieces))
+        return numbers
 
     def encode(self, data: np.ndarray, offsets: np.ndarray, end_id: int) -> tuple[np.ndarray, np.ndarray]:
         """Ids of all documents end to end, each closed by ``end_id``, and their offsets."""
         cut = np.zeros(len(data) + 1, dtype=bool)
         if len(data) > 2:
-            alone = SPACE[data[1:-1]] & ~SPACE[data[:-2]] & ~SPACE[data[2:]]
+            space = SPACE[data]
+            alone = space[1:-1] & ~(space[:-2] | space[2:])
             line = alone & (data[1:-1] == 0x0A)
             letter = (data[:-1] | 32) - np.uint8(97) < 26
             cut[1:-2] = (alone & (data[1:-1] == 0x20)) | line
@@ -118,7 +123,7 @@ class PieceEncoder:
         number = self._numbers(pieces.dictionary.to_numpy(zero_copy_only=False).tolist())[pieces.indices.to_numpy()]
         first, sizes = self.ends[number], self.ends[number + 1] - self.ends[number]
         done = np.concatenate(([0], np.cumsum(sizes)))
-        tokens = self.ids[np.repeat(first - done[:-1], sizes) + np.arange(done[-1])]
+        tokens = self.ids[np.repeat((first - done[:-1]).astype(np.int32), sizes) + np.arange(done[-1], dtype=np.int32)]
         bounds = done[np.searchsorted(cuts, offsets)]
         return np.insert(tokens, bounds[1:], end_id), bounds + np.arange(len(offsets))
 
