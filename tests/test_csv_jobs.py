@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 from quarry.__main__ import main
 from quarry.operators import classify
 from quarry.plans import forum, survival
+from quarry.sources.catalog import save_table
 from quarry.sources.files import SPACED_TIMESTAMP, column_types, load_csv, read_table, write_csv
 
 
@@ -44,6 +45,15 @@ def test_forum_report_of_csv_files(spark, sf001, csv_dir):
     assert stored == {name: sorted(map(str, spark.table(name).collect())) for name in stored} and all(stored.values())
 
 
+def test_tables_of_another_session_stay(spark):
+    """Without a shared metastore, a session only sees the folder that another one left or is writing."""
+    folder = spark.catalog.getDatabase(spark.catalog.currentDatabase()).locationUri + "/stored_elsewhere"
+    spark.range(3).write.parquet(folder)
+    for n in (5, 4):
+        assert save_table(spark.range(n), "stored_elsewhere").count() == spark.table("stored_elsewhere").count() == n
+    assert spark.read.parquet(folder).count() == 3
+
+
 def test_command_line_reads_csv_and_fits_a_forest(spark, sf001, csv_dir, scratch, monkeypatch):
     monkeypatch.setattr("quarry.__main__.build_session", lambda name: spark)
     main(["monthly_signups", csv_dir, f"{scratch}/signups"])
