@@ -28,6 +28,13 @@ def test_similar_sets_lose_no_pair(spark, similarity):
     assert len(rows) == len(want) and {(r.a, r.b, r.shared) for r in rows} == want
 
 
+def test_index_of_sets_is_made_in_many_tasks(spark, capsys):
+    """The stored sets fit one file, while the index made from them is many times larger."""
+    table = spark.createDataFrame([(k, [str(x) for x in range(k % 7, k % 7 + 9)]) for k in range(50)], "id long, features array<string>")
+    related_questions.similar_sets(table, 0.15).explain()
+    assert "REPARTITION_BY_NUM" in capsys.readouterr().out
+
+
 def test_title_signs_and_tags(spark):
     posts = spark.createDataFrame([(1, 1, "How TO run: run?", "<run><a b>"), (2, 1, None, None), (3, 2, "How", "<run>")],
                                   "Id long, PostTypeId int, Title string, Tags string")
