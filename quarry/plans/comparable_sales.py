@@ -1,9 +1,10 @@
 """Comparable sales: the nearest earlier sales of other houses, found on grids of growing cells.
 
-Each sale first looks into its own grid cell and the eight around it. Everything outside is farther
-away than the sale's distance to that block's edge; once the k-th nearest earlier sale lies within,
-the answer is final. The other sales, in thinly settled places or early in the record, look again on
-a grid of larger cells, up to the whole globe. No sale is compared with all others.
+Every sale is listed in the four cells nearest to it, so each cell knows all sales within half its width
+of any point in it. A sale looks into its own cell; once ``k`` earlier sales lie within that distance, the
+answer is final. The other sales, in thinly settled places or early in the record, look again on a grid of
+larger cells, up to the whole globe. The first cells are so small that few sales share one, so no sale is
+compared with all others, and partners too far away to count are dropped where they are met.
 """
 
 from __future__ import annotations
@@ -18,8 +19,9 @@ from quarry.session import new_run_dir
 from quarry.sources.files import read_table
 
 EARTH_RADIUS = 6_371_000.0
-FINEST, COARSEST, STEP = 16, 2, 2  # cells are 360 / 2**level degrees wide: 600 m, then 4 times that and so on
-FEW = 50
+FINEST, COARSEST = 24, 2  # cells are 360 / 2**level degrees wide: from 2 m to 90 degrees
+SHARED = 8  # sales in the first cell of a sale, on average
+FEW, SENT = 50, 50_000  # early sales that others look at; sales that are sent to all tasks
 
 
 def distance(lat: Column, long: Column, other_lat: Column, other_long: Column) -> Column:
@@ -29,13 +31,24 @@ def distance(lat: Column, long: Column, other_lat: Column, other_long: Column) -
     return F.lit(2 * EARTH_RADIUS) * F.asin(F.sqrt(F.least(F.lit(1.0), chord)))
 
 
-def _nearest(pairs: DataFrame, k: int) -> DataFrame:
-    """The ``k`` nearest partners of each sale and those as near as the last of them; ``_kth`` is its distance."""
-    own = Window.partitionBy("sale")
-    return (pairs.filter((F.col("o_id") != F.col("id")) & (F.col("o_date") < F.col("date")))
-            .withColumn("distance_m", F.round(distance(F.col("lat"), F.col("long"), F.col("o_lat"), F.col("o_long"))).cast("bigint"))
-            .withColumn("_rank", F.rank().over(own.orderBy("distance_m"))).filter(F.col("_rank") <= k)
-            .withColumn("_kth", F.when(F.count(F.lit(1)).over(own) >= k, F.max("distance_m").over(own))))
+def _nearest(pairs: DataFrame, k: int, within: Column | None = None, cell: tuple[str, ...] = ()) -> DataFrame:
+    """The ``k`` nearest partners of each sale, or those ``within`` a distance, and those as near as the last of them.
+
+    ``cell`` names columns that are the same for all partners of a sale.
+    """
+    earlier = (pairs.filter((F.col("o_id") != F.col("id")) & (F.col("o_date") < F.col("date")))
+               .withColumn("distance_m", F.round(distance(F.col("lat"), F.col("long"), F.col("o_lat"), F.col("o_long"))).cast("bigint")))
+    near = earlier if within is None else earlier.filter(F.col("distance_m") < within)
+    return near.withColumn("_rank", F.rank().over(Window.partitionBy(*cell, "sale").orderBy("distance_m"))).filter(F.col("_rank") <= k)
+
+
+def _first_level(sales: DataFrame) -> int:
+    """The finest grid on which a sale shares its cell with ``SHARED`` others on average, or the finest of all."""
+    cell = lambda c, edge, level: F.floor((F.col(c) + edge) * F.pow(F.lit(2.0), level) / 360)
+    counts = (sales.select("lat", "long", F.explode(F.sequence(F.lit(COARSEST + 1), F.lit(FINEST))).alias("level"))
+              .groupBy("level", cell("lat", 90, F.col("level")).alias("row"), cell("long", 180, F.col("level")).alias("column")).agg(F.count(F.lit(1)).alias("n")))
+    full = counts.groupBy("level").agg((F.sum(F.col("n") * F.col("n")) / F.sum("n")).alias("shared")).filter(F.col("shared") >= SHARED)
+    return full.agg(F.max("level")).first()[0] or COARSEST + 1
 
 
 def comparable_sales(houses: DataFrame, k: int = 5) -> DataFrame:
@@ -58,28 +71,36 @@ def comparable_sales(houses: DataFrame, k: int = 5) -> DataFrame:
     first = sales.filter(F.col("earlier") < FEW).orderBy("date", "sale").limit(FEW)
     first = first.select(*[F.col(c).alias(f"o_{c}") for c in ("id", "date", "price", "lat", "long")])
     found = [_nearest(sales.filter(F.col("earlier").between(1, FEW)).select(columns).join(F.broadcast(first)), k).select(result)]
-    sales.filter(F.col("earlier") > FEW).select(columns).write.parquet(f"{run}/open-{FINEST}")
-    for level in range(FINEST, COARSEST - 1, -STEP):
+    level = _first_level(sales)
+    sales.filter(F.col("earlier") > FEW).select(columns).write.parquet(f"{run}/open-{level}")
+    while True:
         waiting = spark.read.parquet(f"{run}/open-{level}")
-        if not waiting.limit(1).count():
+        count = waiting.count()
+        if not count:
+            break
+        width, around, whole = 360 / 2 ** level, 2 ** level, level == COARSEST
+        if whole:
+            found.append(_nearest(others.join(F.broadcast(waiting) if count <= SENT else waiting), k).select(result))
             break
-        width, around = 360 / 2 ** level, 2 ** level
-        cell = lambda c, edge: F.floor((F.col(c) + edge) / width)
-        near = F.array(*[F.lit(x) for x in (-1, 0, 1)])
-        whole = level == COARSEST  # cells of 90 degrees: one block holds the globe
-        asked = (waiting.withColumns({"row": F.lit(0), "column": F.lit(0)}) if whole else
-                 waiting.withColumn("row", F.explode(F.transform(near, lambda d: cell("lat", 90) + d)))
-                 .withColumn("column", F.explode(F.transform(near, lambda d: F.pmod(cell("long", 180) + d, F.lit(around))))))
-        placed = others.withColumns({"row": F.lit(0), "column": F.lit(0)} if whole else
-                                    {"row": cell("o_lat", 90), "column": F.pmod(cell("o_long", 180), F.lit(around))})
-        # Beyond the block a point differs by a cell's width in latitude or in longitude.
-        safe = F.lit(float("inf")) if whole else F.lit(EARTH_RADIUS) * F.least(
-            F.lit(math.radians(width)), F.asin(F.cos(F.radians("lat")) * math.sin(math.radians(width))))
-        met = _nearest(asked.join(placed, ["row", "column"]), k).withColumn("_done", F.lit(whole) | (F.col("_kth") < F.floor(safe) - 1))
-        met.write.parquet(f"{run}/met-{level}")
-        met = spark.read.parquet(f"{run}/met-{level}").filter("_done")
-        found.append(met.select(result))
-        waiting.join(met, "sale", "left_anti").write.parquet(f"{run}/open-{level - STEP}")
+        place = lambda c, edge, back=0.0: F.floor((F.col(c) + edge) / width - back)
+        asked = waiting.withColumns({"row": place("lat", 90), "column": F.pmod(place("long", 180), F.lit(around))})
+        both = lambda first: F.explode(F.array(first, first + 1))
+        placed = (others.withColumn("row", both(place("o_lat", 90, 0.5))).withColumn("column", both(place("o_long", 180, 0.5)))
+                  .withColumn("column", F.pmod("column", F.lit(around))))
+        # What a cell does not list differs from its sales by half a cell's width in latitude or in longitude.
+        half = math.radians(width / 2)
+        safe = F.floor(F.lit(EARTH_RADIUS) * F.least(F.lit(half), F.asin(F.cos(F.radians("lat")) * math.sin(half)))) - 1
+        asked = asked.withColumn("within", safe)
+        apart = F.abs(F.col("o_long") - F.col("long"))
+        beside = ((F.abs(F.col("o_lat") - F.col("lat")) <= width / 2) & (F.least(apart, 360 - apart) <= width / 2 + 1e-9))
+        pairs = placed.join(F.broadcast(asked) if count <= SENT else asked, ["row", "column"]).filter(beside)
+        met = _nearest(pairs, k, F.col("within"), ("row", "column"))
+        met.select("sale", *result).write.parquet(f"{run}/met-{level}")
+        met = spark.read.parquet(f"{run}/met-{level}")
+        done = met.groupBy("sale").agg(F.count(F.lit(1)).alias("_n")).filter(F.col("_n") >= k).select("sale")
+        found.append(met.join(done, "sale", "left_semi").drop("sale"))
+        level = COARSEST if level == COARSEST + 1 else max(level - (1 if count > 1000 else 2), COARSEST + 1)
+        waiting.join(done, "sale", "left_anti").write.parquet(f"{run}/open-{level}")
     return reduce(DataFrame.unionByName, found)
 
 

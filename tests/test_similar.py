@@ -70,6 +70,19 @@ def test_comparables_in_empty_regions_and_across_the_date_line(spark):
     assert comparable_sales.comparable_sales(table.limit(0)).count() == 0
 
 
+def test_crowded_places_get_small_cells(spark):
+    """Of 3,000 sales within some 600 m, each is compared with the few nearest ones only."""
+    rng = np.random.default_rng(2)
+    rows = [(k, f"2014{1 + k % 12:02d}01T000000", float(k), 47 + float(a), -122 + float(b)) for k, (a, b) in enumerate(rng.random((3000, 2)) * 0.005)]
+    table = spark.createDataFrame(rows, "id long, date string, price double, lat double, long double")
+    width = 360 / 2 ** comparable_sales._first_level(table)
+    assert 3000 * (width / 0.005) ** 2 < 4 * comparable_sales.SHARED
+    want = {(a[0], b[0]) for a in rows[::301] for d in [sorted((math.hypot(a[3] - b[3], (a[4] - b[4]) * math.cos(math.radians(a[3]))), b[0], b) for b in rows if b[1] < a[1])]
+            for _, _, b in d[:3]}
+    got = {(r.id, r.comparable_id) for r in comparable_sales.comparable_sales(table).collect()}
+    assert want and want <= got
+
+
 @pytest.mark.parametrize("tables", ["sf0.01", "odd"])
 def test_search_matches_a_full_scan(spark, data_root, tables):
     folder = f"{data_root}/{tables}"
