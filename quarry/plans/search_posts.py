@@ -1,16 +1,24 @@
 """Ranked text search over posts with an inverted index and BM25 scores.
 
-What a term adds to a post's score does not depend on the search, so the index stores it per term and
-post. A search first looks up its most telling terms only. Once ten posts score more on these than all
-its other terms together could add, no post without a telling term can rank; the others' share is then
-added for the posts still in question alone. So the long lists of common words are matched with a few
-posts, not with every search. Searches that stay open look up more terms, in the end all.
+The index is a set of segments. Each lists, for some thousand texts, the texts that hold a term and how
+often. Segments are dealt to parts that fit a task, and every part is searched on its own, so only the
+best hits of each part leave a task, never the scores of all texts that share a term with a search.
+
+Within a part a search first looks up its most telling terms only. Once ten texts score more on these
+than all its other terms together could add, no text without a telling term can rank; the others' share
+is then added for the texts still in question alone. So the long lists of common words are matched with
+a few texts, not with every search. Searches that stay open look up more terms, in the end all.
 """
 
 from __future__ import annotations
 
-from functools import reduce
+import itertools
+from collections.abc import Iterator
 
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
+from pyspark import TaskContext
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -18,9 +26,11 @@ from quarry.plans.forum import DUPLICATE_LINK
 from quarry.session import new_run_dir
 from quarry.sources.files import read_table
 
-TERM, MARKUP = r"[\p{L}\p{M}\p{N}]+", "<[^>]*>"
+TERM, BETWEEN, MARKUP = r"[\p{L}\p{M}\p{N}]+", r"[^\p{L}\p{M}\p{N}]+", "<[^>]*>"
 LOOKED_UP = (2, 6, None)  # terms per search in each round; None is all
 ROUNDING = 2e-6
+PART, GROUP = 4_000_000, 200_000  # pairs of term and text in a part of the index; searches that pass it in one task
+SEGMENT = "place int, texts long, pairs long, holders binary, times binary, ids array<long>, sizes array<int>, terms array<string>, held array<int>"
 
 
 def terms(text: Column) -> Column:
@@ -28,51 +38,144 @@ def terms(text: Column) -> Column:
     return F.regexp_extract_all(F.lower(text), F.lit(TERM), F.lit(0))
 
 
+def _packed(numbers: np.ndarray) -> bytes:
+    """Numbers from 0 in the smallest type that holds them all."""
+    return numbers.astype(np.min_scalar_type(numbers.max(initial=0))).tobytes()
+
+
+def _unpacked(packed: bytes, count: int) -> np.ndarray:
+    return np.frombuffer(packed, f"u{len(packed) // max(1, count) or 1}").astype(np.int64)
+
+
+def _segments(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """One segment per batch of rows (id, texts, terms), terms with blanks between: each term is ``held`` by so many ``holders``, places in ``ids``."""
+    for place, batch in enumerate(batches, TaskContext.get().partitionId()):
+        split, n = pc.split_pattern(batch["terms"], " "), len(batch)
+        filled = pc.not_equal(split.flatten(), "")
+        words, text = split.flatten().filter(filled).dictionary_encode(), pc.list_parent_indices(split).filter(filled).to_numpy()
+        pairs, times = np.unique(words.indices.to_numpy().astype(np.int64) * n + text, return_counts=True)
+        lists = {"ids": batch["id"].cast(pa.int64()), "sizes": pa.array(np.bincount(text, minlength=n), pa.int32()), "terms": words.dictionary,
+                 "held": pa.array(np.bincount(pairs // n, minlength=len(words.dictionary)), pa.int32())}
+        single = {"place": pa.array([place], pa.int32()), "texts": pa.array([pc.sum(batch["texts"]).as_py()], pa.int64()),
+                  "pairs": pa.array([len(pairs)], pa.int64()), "holders": pa.array([_packed(pairs % n)]), "times": pa.array([_packed(times)])}
+        yield pa.RecordBatch.from_pydict(single | {name: pa.ListArray.from_arrays([0, len(x)], x) for name, x in lists.items()})
+
+
 def text_index(texts: DataFrame, path: str) -> DataFrame:
-    """Index rows (id, text): store and return (term, id, gain), what each term adds to a text's score."""
+    """Index rows (id, text): store and return the segments. Texts with the same id count as one text."""
     spark = texts.sparkSession
-    (texts.select("id", F.explode(terms(F.col("text"))).alias("term")).groupBy("id", "term").agg(F.count(F.lit(1)).alias("f"))
-     .write.parquet(f"{path}/counts"))
-    counts, n = spark.read.parquet(f"{path}/counts"), texts.count()
-    sizes = counts.groupBy("id").agg(F.sum("f").alias("size"))
-    held = counts.groupBy("term").agg(F.count(F.lit(1)).alias("n"))
-    mean = (counts.agg(F.sum("f")).scalar())
-    length = F.col("size") * F.lit(n) / mean
-    rarity = F.ln(1 + (F.lit(n) - F.col("n") + 0.5) / (F.col("n") + 0.5))
-    (counts.join(sizes, "id").join(held, "term")
-     .select("term", "id", (rarity * 2.2 * F.col("f") / (F.col("f") + 0.3 + 0.9 * length)).alias("gain")).write.parquet(f"{path}/index"))
+    texts.groupBy(F.col("id").alias("_id")).count().filter("count > 1").write.parquet(f"{path}/repeated")
+    repeated = spark.read.parquet(f"{path}/repeated")
+    same = F.col("id").eqNullSafe(F.col("_id"))
+    single = texts.join(repeated, same, "left_anti").select("id", F.lit(1).cast("long").alias("texts"), "text")
+    joined = (texts.join(repeated, same, "left_semi").groupBy("id")
+              .agg(F.count(F.lit(1)).alias("texts"), F.concat_ws(" ", F.collect_list("text")).alias("text")))
+    (single.unionByName(joined).select("id", "texts", F.regexp_replace(F.lower("text"), BETWEEN, " ").alias("terms"))
+     .mapInArrow(_segments, SEGMENT).write.parquet(f"{path}/index"))
     return spark.read.parquet(f"{path}/index")
 
 
+class _Part:
+    """Some segments as one index: per term its texts and their gains, but for the term's rarity."""
+
+    def __init__(self, segments: pa.Table, mean: float):
+        flat = {name: pc.list_flatten(segments[name]).combine_chunks() for name in ("ids", "sizes", "terms", "held")}
+        words, held = flat["terms"].dictionary_encode(), flat["held"].to_numpy()
+        self.ids, self.words = flat["ids"].fill_null(0).to_numpy(), words.dictionary
+        before = np.cumsum([0, *pc.list_value_length(segments["ids"]).to_pylist()])
+        packed = list(zip(*(segments[name].to_pylist() for name in ("pairs", "holders", "times")), strict=True))
+        holders = np.concatenate([_unpacked(x, count) + start for (count, x, _), start in zip(packed, before[:-1], strict=True)])
+        times = np.concatenate([_unpacked(x, count) for count, _, x in packed])
+        term = np.repeat(words.indices.to_numpy(), held)
+        order = np.argsort(term, kind="stable")
+        self.holders, times = holders[order], times[order]
+        self.gains = 2.2 * times / (times + 0.3 + 0.9 / mean * flat["sizes"].to_numpy()[self.holders])
+        self.starts = np.searchsorted(term[order], np.arange(len(self.words) + 1))
+        self.most = np.maximum.reduceat(self.gains, self.starts[:-1])
+        self.gains *= flat["ids"].is_valid().to_numpy(zero_copy_only=False)[self.holders]  # a text without an id is no hit
+
+    def search(self, asked: pa.RecordBatch, k: int, rounds: tuple) -> pa.RecordBatch:
+        """The ``k`` best texts of the part for each row (search_id, words, rarities)."""
+        word, row = pc.index_in(asked["words"].flatten(), self.words), pc.list_parent_indices(asked["words"]).to_numpy()
+        here = word.is_valid().to_numpy(zero_copy_only=False)
+        word, row, searches = word.fill_null(0).to_numpy()[here], row[here], asked["search_id"].to_numpy()
+        rarity = np.zeros(len(self.words))
+        rarity[word] = asked["rarities"].flatten().to_numpy()[here]
+        self.added, most = self.gains * np.repeat(rarity, np.diff(self.starts)), self.most * rarity
+        order = np.lexsort((-most[word], row))
+        word, row = word[order], row[order]
+        first = np.flatnonzero(np.diff(row, prepend=-1))
+        found = [(np.zeros(0, "int64"), np.zeros(0))] + [
+            self._best(searches[row[a]], word[a:b], most[word[a:b]], k, rounds) for a, b in itertools.pairwise([*first, len(row)])]
+        ids, scores = (np.concatenate(x) for x in zip(*found, strict=True))
+        whose = np.repeat(searches[row[first]], [len(x) for x, _ in found[1:]])
+        return pa.RecordBatch.from_arrays([pa.array(whose), pa.array(ids), pa.array(scores)], ["search_id", "id", "score"])
+
+    def _best(self, search: int, words: np.ndarray, most: np.ndarray, k: int, rounds: tuple) -> tuple[np.ndarray, np.ndarray]:
+        """Ids and scores for terms given by number, most telling first, with the most that each adds to a score."""
+        rest = [*np.cumsum(most[::-1])[::-1], 0.0]
+        lists = [slice(a, b) for a, b in zip(self.starts[words].tolist(), self.starts[words + 1].tolist(), strict=True)]
+        for upto in rounds:
+            upto = len(words) if upto is None else min(upto, len(words))
+            if upto < len(words) and rest[0] < 5 * rest[upto]:
+                continue  # the other terms could add too much to leave them out
+            scores = np.bincount(np.concatenate([self.holders[x] for x in lists[:upto]]), np.concatenate([self.added[x] for x in lists[:upto]]))
+            # The texts of one term are distinct. Of its k + 1 best, at least k are not the search's own.
+            some = [self.holders[x] for x in lists[:upto] if x.stop - x.start > k][:3]
+            floor = max((np.partition(scores[x], -k - 1)[-k - 1] for x in some), default=0.0)
+            if upto == len(words) or floor > rest[upto] + ROUNDING:
+                break
+        found = np.flatnonzero(scores > max(0.0, floor - rest[upto] - ROUNDING))
+        found = found[self.ids[found] != search]
+        reached = scores[found]
+        for x in lists[upto:]:
+            at = np.minimum(x.start + np.searchsorted(self.holders[x], found), x.stop - 1)
+            reached += np.where(self.holders[at] == found, self.added[at], 0)
+        ids, reached = self.ids[found], np.round(reached, 6)
+        order = np.lexsort((ids, -reached))[:k]
+        return ids[order], reached[order]
+
+
+def _search_part(k: int, mean: float, rounds: tuple):
+    """A task that gets the segments of one part, then searches (search_id, words, rarities), and returns the part's best hits."""
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        segments, part = [], None
+        for batch in batches:
+            asks = batch["search_id"].is_valid()
+            if pc.any(pc.invert(asks)).as_py():
+                segments.append(batch.filter(pc.invert(asks)))
+            asked = batch.filter(asks)
+            if (not segments and part is None) or not len(asked):
+                continue
+            if part is None:
+                part, segments = _Part(pa.Table.from_batches(segments), mean), []
+            yield part.search(asked, k, rounds)
+    return run
+
+
 def search(searches: DataFrame, index: DataFrame, path: str, k: int = 10) -> DataFrame:
     """The ``k`` best texts per row (search_id, text): search_id, rank, id and score (six decimals).
 
     Ties go to the smaller id. A text with the search's own id is no hit, nor is one without any of its terms.
     """
     spark = searches.sparkSession
-    most = index.groupBy("term").agg(F.max("gain").alias("most"))
-    place = Window.partitionBy("search_id").orderBy(F.desc("most"), "term")
-    (searches.select("search_id", F.explode(F.array_distinct(terms(F.col("text")))).alias("term")).join(most, "term")
-     .withColumn("place", F.row_number().over(place)).write.parquet(f"{path}/asked"))
-    asked, found = spark.read.parquet(f"{path}/asked"), []
-    for turn, upto in enumerate(LOOKED_UP):
-        early = F.lit(True) if upto is None else F.col("place") <= upto
-        (asked.filter(early).join(index, "term").filter(F.col("id") != F.col("search_id"))
-         .groupBy("search_id", "id").agg(F.sum("gain").alias("score")).write.parquet(f"{path}/scores-{turn}"))
-        scores = spark.read.parquet(f"{path}/scores-{turn}")
-        best = scores.withColumn("_n", F.row_number().over(Window.partitionBy("search_id").orderBy(F.desc("score")))).filter(F.col("_n") <= k)
-        floor = best.groupBy("search_id").agg(F.when(F.count(F.lit(1)) == k, F.min("score")).otherwise(float("-inf")).alias("floor"))
-        rest = asked.groupBy("search_id").agg(F.coalesce(F.sum(F.when(~early, F.col("most"))), F.lit(0.0)).alias("rest"))
-        (rest.join(floor, "search_id").filter((F.col("rest") == 0) | (F.col("floor") > F.col("rest") + ROUNDING)).write.parquet(f"{path}/closed-{turn}"))
-        closed = spark.read.parquet(f"{path}/closed-{turn}")
-        likely = scores.join(closed, "search_id").filter(F.col("score") + F.col("rest") >= F.col("floor") - ROUNDING).select("search_id", "id", "score")
-        added = (likely.select("search_id", "id").join(asked.filter(~early).select("search_id", "term"), "search_id")
-                 .join(index, ["term", "id"]).select("search_id", "id", F.col("gain").alias("score")))
-        found.append(likely.unionByName(added))
-        asked = asked.join(closed, "search_id", "left_anti")
-    total = reduce(DataFrame.unionByName, found).groupBy("search_id", "id").agg(F.round(F.sum("score"), 6).alias("score"))
+    total = lambda values: F.sum(F.aggregate(values, F.lit(0).cast("long"), lambda a, x: a + x))
+    n, size, pairs = (x or 0 for x in index.agg(F.sum("texts"), total("sizes"), F.sum("pairs")).first())
+    held = (index.select(F.explode(F.arrays_zip("terms", "held")).alias("t")).groupBy(F.col("t.terms").alias("term"))
+            .agg(F.sum("t.held").alias("n")))
+    rarity = F.ln(1 + (F.lit(n) - F.col("n") + 0.5) / (F.col("n") + 0.5))
+    asked = searches.select("search_id", F.explode(terms(F.col("text"))).alias("term")).distinct().join(held, "term")
+    (asked.groupBy("search_id").agg(F.collect_list(F.struct("term", rarity.alias("rarity"))).alias("t"))
+     .select("search_id", F.col("t.term").alias("words"), F.col("t.rarity").alias("rarities")).write.parquet(f"{path}/asked"))
+    asked = spark.read.parquet(f"{path}/asked")
+    parts, groups = max(1, -(-pairs // PART)), max(1, -(-asked.count() // GROUP))
+    every = lambda count: F.explode(F.sequence(F.lit(0), F.lit(count - 1)))
+    passing = asked.withColumn("part", every(parts)).withColumn("part", (F.col("part") * groups + F.pmod(F.xxhash64("search_id"), F.lit(groups))).cast("int"))
+    dealt = index.drop("texts").withColumn("group", every(groups)).select("*", (F.col("place") % parts * groups + F.col("group")).alias("part")).drop("group")
+    hits = (dealt.unionByName(passing, allowMissingColumns=True).repartitionById(parts * groups, "part")
+            .sortWithinPartitions(F.col("search_id").isNotNull()).mapInArrow(_search_part(k, size / max(1, n), LOOKED_UP), "search_id long, id long, score double"))
     order = Window.partitionBy("search_id").orderBy(F.desc("score"), "id")
-    return total.withColumn("rank", F.row_number().over(order)).filter(F.col("rank") <= k).select("search_id", "rank", "id", "score")
+    return hits.withColumn("rank", F.row_number().over(order)).filter(F.col("rank") <= k).select("search_id", "rank", "id", "score")
 
 
 def search_posts(posts: DataFrame, searches: DataFrame, k: int = 10) -> DataFrame:

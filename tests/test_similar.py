@@ -2,6 +2,7 @@
 
 import itertools
 import math
+import os
 
 import numpy as np
 import pytest
@@ -115,6 +116,32 @@ def test_common_words_change_no_ranking(spark, scratch, monkeypatch, rounds):
     assert got.keys() == want.keys() and all(got[k] == pytest.approx(v, abs=2e-6) for k, v in want.items())
 
 
+def test_search_stores_no_row_per_search_and_text(spark, scratch):
+    """All searches share a word with all texts, so rows for their pairs would be far more than both."""
+    texts = spark.createDataFrame([(k, f"shared w{k % 97} v{k % 89}") for k in range(2000)], "id long, text string")
+    searches = spark.createDataFrame([(k, f"shared w{k}") for k in range(90)], "search_id long, text string")
+    path = f"{scratch}/search-stored"
+    assert search_posts.search(searches, search_posts.text_index(texts, path), path).count() == 900
+    assert sum(spark.read.parquet(f"{path}/{folder}").count() for folder in os.listdir(path)) < 2090
+
+
+def test_parts_may_lack_the_words_or_hold_none(spark, scratch, monkeypatch):
+    monkeypatch.setattr(search_posts, "PART", 1)
+    monkeypatch.setattr(search_posts, "GROUP", 1)
+    texts = spark.createDataFrame([(1, "a b"), (2, "c"), (3, ""), (4, None), (5, "b a"), (6, "c d e")], "id long, text string").repartition(6, "id")
+    path = f"{scratch}/search-parts"
+    searches = spark.createDataFrame([(5, "a"), (8, "b"), (9, "d x")], "search_id long, text string")
+    rows = search_posts.search(searches, search_posts.text_index(texts, path), path).collect()
+    assert sorted((r.search_id, r["rank"], r.id) for r in rows) == [(5, 1, 1), (8, 1, 1), (8, 2, 5), (9, 1, 6)]
+
+
+def test_texts_with_one_id_count_as_one(spark, scratch):
+    texts = spark.createDataFrame([(1, "a b"), (1, "a"), (2, "a a b"), (None, "a"), (3, "c")], "id long, text string")
+    path = f"{scratch}/search-repeated"
+    rows = search_posts.search(spark.createDataFrame([(9, "a")], "search_id long, text string"), search_posts.text_index(texts, path), path).collect()
+    assert [r.id for r in rows] == [1, 2] and rows[0].score == rows[1].score
+
+
 def test_search_finds_nothing_in_nothing(spark, scratch):
     none = spark.createDataFrame([], "Id long, Title string, Body string")
     assert search_posts.search_posts(none, spark.createDataFrame([(1, "a")], "search_id long, text string")).count() == 0
